@@ -83,3 +83,14 @@ def canonical_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def enriched_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched trips over the legacy and modern tables in ``data_dir``."""
     return enrich_trips(canonical_from_tables(spark, data_dir))
+
+
+def canonical_with_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical trips with a ``source`` column: 'legacy' or 'modern'."""
+    from pyspark.sql import functions as F
+
+    from spokes.operators.harmonize import harmonize_legacy, harmonize_modern
+
+    legacy = harmonize_legacy(read_legacy(spark, data_dir)).withColumn("source", F.lit("legacy"))
+    modern = harmonize_modern(read_modern(spark, data_dir)).withColumn("source", F.lit("modern"))
+    return legacy.unionByName(modern)
