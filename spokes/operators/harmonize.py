@@ -8,6 +8,7 @@ typed inputs, so no shuffle is involved and repeats are kept.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -29,13 +30,13 @@ def _id_text(column: str):
     return F.col(column).cast("string")
 
 
-def harmonize_legacy(legacy: DataFrame) -> DataFrame:
+def harmonize_legacy(legacy: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Legacy rows -> canonical trips.
 
     Renames columns, fills the fixed rideable type and NULL coordinates,
     keeps ``usertype`` unchanged as ``member_casual`` and reads the printed
     duration (commas removed) without ever recomputing it from the times.
-    ``bikeid`` is dropped.
+    ``bikeid`` is dropped; columns named in ``keep`` follow unchanged.
     """
     return legacy.select(
         _id_text("trip_id").alias("ride_id"),
@@ -54,15 +55,16 @@ def harmonize_legacy(legacy: DataFrame) -> DataFrame:
         F.col("gender").cast("string").alias("gender"),
         F.col("birthyear").cast("int").alias("birthyear"),
         parse_printed_number(F.col("tripduration").cast("string")).alias("tripduration"),
+        *keep,
     )
 
 
-def harmonize_modern(modern: DataFrame) -> DataFrame:
+def harmonize_modern(modern: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Modern rows -> canonical trips, with duration from start and end.
 
     The duration is whole seconds on the wall clock between the parsed
     start and end (no time-zone shift), negative when the ride ends first,
-    NULL when either time does not parse.
+    NULL when either time does not parse. Columns in ``keep`` follow.
     """
     started = parse_wallclock("started_at")
     ended = parse_wallclock("ended_at")
@@ -83,6 +85,7 @@ def harmonize_modern(modern: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("gender"),
         F.lit(None).cast("int").alias("birthyear"),
         wallclock_seconds(started, ended).alias("tripduration"),
+        *keep,
     )
 
 
@@ -140,22 +143,22 @@ def canonical_trips(legacy: DataFrame, modern: DataFrame) -> DataFrame:
     return stack_trips(harmonize_legacy(legacy), harmonize_modern(modern))
 
 
-def typed_legacy(text_rows: DataFrame) -> DataFrame:
+def _typed(text_rows: DataFrame, schema, keep: Sequence[str]) -> DataFrame:
+    return text_rows.select(*[
+        (F.col(f.name) if f.dataType.typeName() == "string"
+         else F.col(f.name).try_cast(f.dataType)).alias(f.name)
+        for f in schema.fields
+    ], *keep)
+
+
+def typed_legacy(text_rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Cast legacy columns read as text (CSV) to the legacy table's types.
 
     Unreadable numbers become NULL; text columns are kept as written.
     """
-    return text_rows.select(*[
-        (F.col(f.name) if f.dataType.typeName() == "string"
-         else F.col(f.name).try_cast(f.dataType)).alias(f.name)
-        for f in LEGACY_SCHEMA.fields
-    ])
+    return _typed(text_rows, LEGACY_SCHEMA, keep)
 
 
-def typed_modern(text_rows: DataFrame) -> DataFrame:
+def typed_modern(text_rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Cast modern columns read as text (CSV) to the modern table's types."""
-    return text_rows.select(*[
-        (F.col(f.name) if f.dataType.typeName() == "string"
-         else F.col(f.name).try_cast(f.dataType)).alias(f.name)
-        for f in MODERN_SCHEMA.fields
-    ])
+    return _typed(text_rows, MODERN_SCHEMA, keep)
