@@ -76,3 +76,21 @@ def great_circle_km(lat1, lng1, lat2, lng2) -> Column:
     h = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
     h = F.least(F.lit(1.0), F.greatest(F.lit(0.0), h))
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(h))
+
+
+def wallclock_instant(wallclock: Column | str) -> Column:
+    """A timestamp-without-zone as the instant whose UTC reading is that
+    wall-clock time.
+
+    Event-time operators (watermarks, time windows) need instants; mapping
+    through UTC keeps whole-hour windows on whole wall-clock hours and keeps
+    gaps in wall-clock seconds, whatever the session time zone.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_seconds(F.timestamp_diff("SECOND", epoch, _col(wallclock)))
+
+
+def instant_wallclock(instant: Column | str) -> Column:
+    """Inverse of ``wallclock_instant``: back to a timestamp without zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("SECOND", F.unix_seconds(_col(instant)), epoch)

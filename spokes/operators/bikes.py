@@ -39,13 +39,16 @@ def bike_relocations(legacy: DataFrame) -> DataFrame:
     previous ended: the bike was moved between them.
 
     Exact repeated raw rows count once. Each bike's trips are ordered by
-    start, ride id text, then end; ``lag`` over that per-bike window pairs
+    start, ride id text, then end (then station ids, so rows that still
+    tie would give identical pairs); ``lag`` over that per-bike window pairs
     each trip with its predecessor (a sort within each bike's partition,
     which spills to disk rather than failing for a very busy bike).
     """
     t = (legacy_bike_trips(legacy.dropDuplicates(list(LEGACY_COLUMNS)))
          .where(F.col("bikeid").isNotNull() & F.col("started_at").isNotNull()))
-    w = Window.partitionBy("bikeid").orderBy("started_at", "ride_id", F.col("ended_at").asc_nulls_first())
+    w = Window.partitionBy("bikeid").orderBy(
+        "started_at", "ride_id", F.col("ended_at").asc_nulls_first(),
+        F.col("start_station_id").asc_nulls_first(), F.col("end_station_id").asc_nulls_first())
     paired = t.select(
         "bikeid",
         F.lag("ride_id").over(w).alias("prior_ride_id"),

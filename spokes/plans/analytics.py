@@ -413,7 +413,8 @@ BIKE_RELOCATIONS_SQL = ENRICHED_TRIPS_SQL + _LEGACY_BIKE_SQL.replace(
     lag(end_station_id) OVER w AS from_station_id, start_station_id AS to_station_id,
     lag(ended_at) OVER w AS prev_end, started_at
   FROM bt WHERE bikeid IS NOT NULL AND started_at IS NOT NULL
-  WINDOW w AS (PARTITION BY bikeid ORDER BY started_at, ride_id, ended_at NULLS FIRST)
+  WINDOW w AS (PARTITION BY bikeid ORDER BY started_at, ride_id, ended_at NULLS FIRST,
+                                 start_station_id NULLS FIRST, end_station_id NULLS FIRST)
 )
 SELECT bikeid, prior_ride_id, next_ride_id, from_station_id, to_station_id,
        date_diff('second', prev_end, started_at) AS gap_seconds
