@@ -17,6 +17,8 @@ from spokes.sources import archives as A
 from spokes.streaming.changelog import run_to_end
 
 TRIP_FOLDER = "trips"
+# Columns of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 SUMMARY_FOLDER = "load_summary"
 
 
@@ -33,7 +35,7 @@ def _relative(path_col, landing_dir: str):
 def run_archive_ingest(spark: SparkSession, landing_dir: str, work_dir: str,
                        max_files_per_trigger: int | None = None) -> None:
     """Ingest every zip that has landed and not been ingested yet."""
-    reader = (spark.readStream.format("binaryFile")
+    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
               .option("pathGlobFilter", "*.zip")
               .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
