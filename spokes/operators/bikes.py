@@ -39,26 +39,46 @@ def bike_relocations(legacy: DataFrame) -> DataFrame:
     previous ended: the bike was moved between them.
 
     Exact repeated raw rows count once. Each bike's trips are ordered by
-    start, ride id text, then end (then station ids, so rows that still
-    tie would give identical pairs); ``lag`` over that per-bike window pairs
-    each trip with its predecessor (a sort within each bike's partition,
-    which spills to disk rather than failing for a very busy bike).
+    start, ride id text, then end (then station ids, so rows that still tie
+    give identical pairs).
+
+    The pairing is split so that no task holds a bike's whole history:
+    within each (bike, start day) a window pairs consecutive trips; the
+    first trip of a bike-day takes its predecessor from the last trip of
+    the bike's previous active day, found by a per-bike window over one
+    summary row per bike-day (bounded by days, not trips).
     """
     t = (legacy_bike_trips(legacy.dropDuplicates(list(LEGACY_COLUMNS)))
-         .where(F.col("bikeid").isNotNull() & F.col("started_at").isNotNull()))
-    w = Window.partitionBy("bikeid").orderBy(
-        "started_at", "ride_id", F.col("ended_at").asc_nulls_first(),
-        F.col("start_station_id").asc_nulls_first(), F.col("end_station_id").asc_nulls_first())
-    paired = t.select(
-        "bikeid",
-        F.lag("ride_id").over(w).alias("prior_ride_id"),
-        F.col("ride_id").alias("next_ride_id"),
-        F.lag("end_station_id").over(w).alias("from_station_id"),
-        F.col("start_station_id").alias("to_station_id"),
-        F.lag("ended_at").over(w).alias("_prev_end"),
-        "started_at",
+         .where(F.col("bikeid").isNotNull() & F.col("started_at").isNotNull())
+         .withColumn("_day", F.to_date("started_at")))
+    order = [F.col("started_at").asc(), F.col("ride_id").asc(), F.col("ended_at").asc_nulls_first(),
+             F.col("start_station_id").asc_nulls_first(), F.col("end_station_id").asc_nulls_first()]
+    in_day = Window.partitionBy("bikeid", "_day").orderBy(*order)
+    numbered = t.select(
+        "bikeid", "_day", "ride_id", "started_at", "start_station_id",
+        F.row_number().over(in_day).alias("_n"),
+        F.lag("ride_id").over(in_day).alias("prior_ride_id"),
+        F.lag("end_station_id").over(in_day).alias("from_station_id"),
+        F.lag("ended_at").over(in_day).alias("_prev_end"),
     )
-    return (paired.where(F.col("from_station_id").isNotNull() & F.col("to_station_id").isNotNull()
-                         & (F.col("from_station_id") != F.col("to_station_id")))
-            .select("bikeid", "prior_ride_id", "next_ride_id", "from_station_id", "to_station_id",
+    # The last trip of each bike-day under the same order; NULLs sort first
+    # inside the ordering struct, as in the window order above.
+    rank_key = F.struct("started_at", "ride_id", "ended_at", "start_station_id", "end_station_id")
+    day_last = (t.groupBy("bikeid", "_day")
+                .agg(F.max_by(F.struct("ride_id", "end_station_id", "ended_at"), rank_key).alias("_last")))
+    by_day = Window.partitionBy("bikeid").orderBy("_day")
+    carried = day_last.select("bikeid", "_day", F.lag("_last").over(by_day).alias("_prev"))
+    firsts = (numbered.where(F.col("_n") == 1).drop("prior_ride_id", "from_station_id", "_prev_end")
+              .join(carried, ["bikeid", "_day"])
+              .select("bikeid", "ride_id", "started_at", "start_station_id",
+                      F.col("_prev.ride_id").alias("prior_ride_id"),
+                      F.col("_prev.end_station_id").alias("from_station_id"),
+                      F.col("_prev.ended_at").alias("_prev_end")))
+    rest = numbered.where(F.col("_n") > 1).select(
+        "bikeid", "ride_id", "started_at", "start_station_id", "prior_ride_id", "from_station_id", "_prev_end")
+    paired = firsts.unionByName(rest)
+    return (paired.where(F.col("from_station_id").isNotNull() & F.col("start_station_id").isNotNull()
+                         & (F.col("from_station_id") != F.col("start_station_id")))
+            .select("bikeid", "prior_ride_id", F.col("ride_id").alias("next_ride_id"), "from_station_id",
+                    F.col("start_station_id").alias("to_station_id"),
                     F.timestamp_diff("SECOND", F.col("_prev_end"), F.col("started_at")).alias("gap_seconds")))

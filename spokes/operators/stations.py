@@ -194,3 +194,25 @@ def station_capacity_pressure(trips: DataFrame, stations: DataFrame) -> DataFram
 def with_month_share(counts: DataFrame, count_col: str, keys) -> DataFrame:
     """Share of ``count_col`` within each group of ``keys`` (aggregated rows)."""
     return counts.withColumn("share", F.col(count_col) / F.sum(count_col).over(Window.partitionBy(*keys)))
+
+
+def rebalancing_needs(trips: DataFrame) -> DataFrame:
+    """Typical hourly imbalance of each station, for planning bike moves.
+
+    Per (station, hour of day): departures (trips starting there in that
+    hour), arrivals (trips ending there in that hour) over the whole data,
+    and the mean daily net outflow = (departures - arrivals) / the number
+    of distinct start dates in the data. Positive values mean the station
+    empties in that hour and needs bikes brought in beforehand.
+    """
+    days = trips.select(F.count_distinct("start_date")).scalar()
+    ends = trips.select(F.explode(F.array(
+        F.struct(F.col("start_station_id").alias("station_id"), F.hour("started_at").alias("hour"),
+                 F.lit(1).alias("dep"), F.lit(0).alias("arr")),
+        F.struct(F.col("end_station_id").alias("station_id"), F.hour("ended_at").alias("hour"),
+                 F.lit(0).alias("dep"), F.lit(1).alias("arr")),
+    )).alias("e")).select("e.*").where(F.col("station_id").isNotNull() & F.col("hour").isNotNull())
+    return (ends.groupBy("station_id", "hour")
+            .agg(F.sum("dep").cast("bigint").alias("departures"), F.sum("arr").cast("bigint").alias("arrivals"))
+            .withColumn("avg_daily_net_outflow", (F.col("departures") - F.col("arrivals")) / days))
+

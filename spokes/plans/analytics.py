@@ -420,3 +420,22 @@ SELECT bikeid, prior_ride_id, next_ride_id, from_station_id, to_station_id,
        date_diff('second', prev_end, started_at) AS gap_seconds
 FROM o WHERE from_station_id IS NOT NULL AND to_station_id IS NOT NULL AND from_station_id <> to_station_id
 """
+
+
+def station_rebalancing_needs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean daily net outflow of each station by hour of day."""
+    return S.rebalancing_needs(enriched_from_tables(spark, data_dir))
+
+
+STATION_REBALANCING_NEEDS_SQL = ENRICHED_TRIPS_SQL + """
+, ends AS (
+  SELECT start_station_id AS station_id, CAST(hour(started_at) AS INTEGER) AS hour, 1 AS dep, 0 AS arr
+  FROM enriched
+  UNION ALL
+  SELECT end_station_id, CAST(hour(ended_at) AS INTEGER), 0, 1 FROM enriched
+), days AS (SELECT count(DISTINCT start_date) AS n FROM enriched)
+SELECT station_id, hour, CAST(sum(dep) AS BIGINT) AS departures, CAST(sum(arr) AS BIGINT) AS arrivals,
+       CAST(sum(dep) - sum(arr) AS DOUBLE) / (SELECT n FROM days) AS avg_daily_net_outflow
+FROM ends WHERE station_id IS NOT NULL AND hour IS NOT NULL GROUP BY 1, 2
+"""
+

@@ -49,6 +49,23 @@ def write_reports(spark: SparkSession, trips: DataFrame, out_dir: str, stage_dir
     return spark.createDataFrame(rows, RUN_SUMMARY_SCHEMA)
 
 
+def run_reports_from_raw(spark: SparkSession, raw_tables, out_dir: str) -> DataFrame:
+    """Run-all over raw tables of either layout (e.g. one per CSV file).
+
+    Each table is mapped by the layout its column names reveal, the mapped
+    tables are stacked (an unknown layout is rejected, naming its missing
+    columns), enriched, and the six reports written. With no tables it
+    writes nothing and returns an empty summary.
+    """
+    from spokes.operators.harmonize import harmonize, stack_trips
+
+    tables = list(raw_tables)
+    if not tables:
+        return spark.createDataFrame([], RUN_SUMMARY_SCHEMA)
+    trips = enrich_trips(stack_trips(*[harmonize(t) for t in tables]))
+    return write_reports(spark, trips, out_dir, f"{out_dir}/_stage")
+
+
 def run_reports_from_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Harmonize, stack and enrich both trip tables, then write the six reports."""
     return write_reports(spark, enriched_from_tables(spark, data_dir), out_dir, f"{out_dir}/_stage")

@@ -32,3 +32,17 @@ def read_legacy_csv(spark: SparkSession, paths) -> DataFrame:
 
 def read_modern_csv(spark: SparkSession, paths) -> DataFrame:
     return read_trip_csv(spark, paths, MODERN_SCHEMA)
+
+
+def read_csv_inferred(spark: SparkSession, paths) -> DataFrame:
+    """Headed CSV files of unknown layout, column types inferred.
+
+    Inference costs an extra pass over the files; use it to explore a new
+    drop, and ``read_trip_csv`` with a declared layout for production
+    loads. Layout detection then works on the column names
+    (``spokes.operators.harmonize.harmonize``).
+    """
+    return (spark.read.option("header", True).option("inferSchema", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(paths))

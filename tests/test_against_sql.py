@@ -28,7 +28,7 @@ SQL_JOBS = [
     (analytics, "station_name_variants"), (analytics, "unknown_station_ids"),
     (analytics, "fill_legacy_coordinates"), (analytics, "trip_distance_stats"),
     (analytics, "station_capacity_pressure"), (analytics, "bike_utilization"),
-    (analytics, "bike_relocations"),
+    (analytics, "bike_relocations"), (analytics, "station_rebalancing_needs"),
     (quality, "trip_quality_report"), (quality, "quarantine_bad_trips"),
     (quality, "duplicate_trips"), (quality, "dedup_trips"),
     (jobs, "publish_trip_table"), (jobs, "save_report_csv"),

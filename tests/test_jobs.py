@@ -73,3 +73,31 @@ def test_published_table_reads_back_exactly(spark):
     table = spark.read.parquet(job_folder(spark, "publish_trip_table", data_dir) + "/trips")
     assert normalize(table.select(*ENRICHED_COLUMNS).collect()) == normalize(
         core.enrich_trips(spark, data_dir).collect())
+
+
+def test_inferred_csv_harmonizes_like_the_table(spark, scratch):
+    from spokes.operators.harmonize import harmonize
+    from spokes.sources.csv_files import read_csv_inferred
+    from spokes.sources.tables import read_modern
+
+    data_dir = scale_dir("sf0.001")
+    folder = os.path.join(scratch, "modern_csv")
+    (read_modern(spark, data_dir).write.option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(folder))
+    got = harmonize(read_csv_inferred(spark, folder))
+    want = core.harmonize_modern(spark, data_dir)
+    assert normalize(got.collect()) == normalize(
+        want.selectExpr(*[f"nullif({c}, '') AS {c}" if t == "string" else c
+                          for c, t in want.dtypes]).collect())
+
+
+def test_run_all_over_raw_tables(spark, scratch):
+    from spokes.sources.tables import read_legacy, read_modern
+
+    data_dir = scale_dir("sf0.001")
+    assert jobs.run_reports_from_raw(spark, [], os.path.join(scratch, "none")).count() == 0
+    out = os.path.join(scratch, "raw")
+    got = {r.report: r.rows for r in jobs.run_reports_from_raw(
+        spark, [read_legacy(spark, data_dir), read_modern(spark, data_dir)], out).collect()}
+    trips = core.enrich_trips(spark, data_dir)
+    assert got == {name: build(trips).count() for name, build in R.REPORTS.items()}
