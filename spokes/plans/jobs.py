@@ -34,17 +34,26 @@ def write_reports(spark: SparkSession, trips: DataFrame, out_dir: str, stage_dir
     ``out_dir/<report>``; returns (report, rows).
 
     The trips are first written once, pruned to the columns the reports
-    read, under ``stage_dir``: the six reports then read that compact
-    table instead of re-parsing the sources six times, and a lost executor
-    only costs re-reading files rather than recomputing the ingest.
-    Every write replaces its folder, so a rerun gives identical reports.
+    read and partitioned by start date, under ``stage_dir``: the six
+    reports then read that compact table instead of re-parsing the sources
+    six times, the trailing-dates report reads only its fifteen date
+    partitions (its cutoff becomes a runtime partition filter), and a lost
+    executor only costs re-reading files rather than recomputing the
+    ingest. Every write replaces its folder, so a rerun gives identical
+    reports.
     """
     staged_path = f"{stage_dir}/report_trips"
-    trips.select(*REPORT_COLUMNS).write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
+    narrow = trips.select(*REPORT_COLUMNS)
+    publish_partitioned(narrow, staged_path, "start_date")
+    # Declared schema: an empty input leaves no data files to infer it from.
+    return report_folders(spark, spark.read.schema(narrow.schema).parquet(staged_path), out_dir)
+
+
+def report_folders(spark: SparkSession, trips: DataFrame, out_dir: str) -> DataFrame:
+    """Save the six reports of ``trips`` under ``out_dir``; (report, rows)."""
     rows = []
     for name, build in REPORTS.items():
-        n = save_report(build(staged), f"{out_dir}/{name}")
+        n = save_report(build(trips), f"{out_dir}/{name}")
         rows.append((name, n))
     return spark.createDataFrame(rows, RUN_SUMMARY_SCHEMA)
 
@@ -71,6 +80,13 @@ def run_reports_from_tables(spark: SparkSession, data_dir: str, out_dir: str) ->
     return write_reports(spark, enriched_from_tables(spark, data_dir), out_dir, f"{out_dir}/_stage")
 
 
+def run_reports_from_published(spark: SparkSession, table_path: str, out_dir: str) -> DataFrame:
+    """The six reports over a trip table written by ``publish_partitioned``
+    (partitioned by start date): no staging needed, and date filters prune
+    partitions."""
+    return report_folders(spark, spark.read.parquet(table_path), out_dir)
+
+
 def reports_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run-all over the trip tables, into this job's folder in the shared work area."""
     return run_reports_from_tables(spark, data_dir, job_folder(spark, "reports_from_tables", data_dir))
@@ -103,8 +119,9 @@ def reports_from_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write enriched trips partitioned by start date; rows per partition."""
     path = job_folder(spark, "publish_trip_table", data_dir) + "/trips"
-    publish_partitioned(enriched_from_tables(spark, data_dir), path, "start_date")
-    return (spark.read.parquet(path).groupBy("start_date")
+    trips = enriched_from_tables(spark, data_dir)
+    publish_partitioned(trips, path, "start_date")
+    return (spark.read.schema(trips.schema).parquet(path).groupBy("start_date")
             .agg(F.count(F.lit(1)).alias("rows")))
 
 

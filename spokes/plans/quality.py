@@ -35,25 +35,29 @@ UNION ALL SELECT 'repeated_row', (SELECT count(*) FROM canonical) - (SELECT coun
 """
 
 
-def split_quarantine(trips: DataFrame, out_dir: str) -> tuple[str, str]:
+def split_quarantine(spark: SparkSession, trips: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write clean trips and quarantined trips (with ``reason``) under ``out_dir``.
 
     One pass tags every row and writes it into a ``quality`` partition
     ('clean' or 'quarantine'), so the input is read once and the two
     tables are the two partition folders. The write replaces earlier
-    contents, so a rerun leaves no duplicates. Returns the two table paths.
+    contents, so a rerun leaves no duplicates. Returns the two tables as
+    read back (a partition filter selects each folder).
     """
     tagged = Q.tag_quarantine(trips).withColumn(
         "quality", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine")))
     tagged.write.mode("overwrite").partitionBy("quality").parquet(out_dir)
-    return f"{out_dir}/quality=clean", f"{out_dir}/quality=quarantine"
+    back = spark.read.schema(tagged.schema).parquet(out_dir)
+    clean = back.where(F.col("quality") == "clean").drop("quality", "reason")
+    quarantined = back.where(F.col("quality") == "quarantine").drop("quality")
+    return clean, quarantined
 
 
 def quarantine_bad_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined trips (source, ride_id, reason); clean ones are written beside them."""
     out = job_folder(spark, "quarantine_bad_trips", data_dir)
-    _, quarantine_path = split_quarantine(canonical_with_source(spark, data_dir), out)
-    return spark.read.parquet(quarantine_path).select("source", "ride_id", "reason")
+    _, quarantined = split_quarantine(spark, canonical_with_source(spark, data_dir), out)
+    return quarantined.select("source", "ride_id", "reason")
 
 
 QUARANTINE_BAD_TRIPS_SQL = ENRICHED_TRIPS_SQL + """

@@ -101,3 +101,28 @@ def test_run_all_over_raw_tables(spark, scratch):
         spark, [read_legacy(spark, data_dir), read_modern(spark, data_dir)], out).collect()}
     trips = core.enrich_trips(spark, data_dir)
     assert got == {name: build(trips).count() for name, build in R.REPORTS.items()}
+
+
+def test_reports_from_published_table(spark, scratch):
+    from spokes.sinks.writers import publish_partitioned
+
+    data_dir = scale_dir("sf0.001")
+    trips = core.enrich_trips(spark, data_dir)
+    table = os.path.join(scratch, "published")
+    publish_partitioned(trips, table, "start_date")
+    got = {r.report: r.rows for r in jobs.run_reports_from_published(spark, table, os.path.join(scratch, "out")).collect()}
+    assert got == {name: build(trips).count() for name, build in R.REPORTS.items()}
+
+
+def test_quarantine_split_is_complete(spark, scratch):
+    from spokes.plans.common import canonical_with_source
+    from spokes.plans.quality import split_quarantine
+
+    data_dir = scale_dir("odd")
+    trips = canonical_with_source(spark, data_dir)
+    clean, quarantined = split_quarantine(spark, trips, os.path.join(scratch, "q"))
+    assert clean.count() + quarantined.count() == trips.count()
+    assert normalize(clean.unionByName(quarantined.drop("reason")).collect()) == normalize(trips.collect())
+    empty = trips.limit(0)
+    c, q = split_quarantine(spark, empty, os.path.join(scratch, "q_empty"))
+    assert c.count() == 0 and q.count() == 0
