@@ -49,12 +49,21 @@ def write_reports(spark: SparkSession, trips: DataFrame, out_dir: str, stage_dir
     return report_folders(spark, spark.read.schema(narrow.schema).parquet(staged_path), out_dir)
 
 
-def report_folders(spark: SparkSession, trips: DataFrame, out_dir: str) -> DataFrame:
-    """Save the six reports of ``trips`` under ``out_dir``; (report, rows)."""
-    rows = []
-    for name, build in REPORTS.items():
-        n = save_report(build(trips), f"{out_dir}/{name}")
-        rows.append((name, n))
+def report_folders(spark: SparkSession, trips: DataFrame, out_dir: str, parallel: int = 6) -> DataFrame:
+    """Save the six reports of ``trips`` under ``out_dir``; (report, rows).
+
+    The six writes are submitted from ``parallel`` driver threads: each is
+    an independent Spark job whose last stages are small, so running them
+    side by side keeps the executors busy instead of idling between jobs.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(item):
+        name, build = item
+        return name, save_report(build(trips), f"{out_dir}/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        rows = list(pool.map(write, REPORTS.items()))
     return spark.createDataFrame(rows, RUN_SUMMARY_SCHEMA)
 
 
