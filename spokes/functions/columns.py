@@ -31,12 +31,20 @@ def parse_wallclock(text: Column | str) -> Column:
     return F.when(text.rlike(WALLCLOCK_PATTERN), text.try_cast("timestamp_ntz"))
 
 
-def wallclock_seconds(start: Column | str, end: Column | str) -> Column:
-    """Whole seconds from ``start`` to ``end`` on the wall clock, as a double.
+def wallclock_seconds(start: Column | str, end: Column | str, source_zone: str | None = None) -> Column:
+    """Whole seconds from ``start`` to ``end``, as a double.
 
+    By default the wall-clock difference: 01:50 to 03:10 is 4800 s on any
+    night. With ``source_zone`` (the zone the times were recorded in), both
+    are first converted to UTC, giving the elapsed time across a clock
+    change (1200 s for that ride on a spring-forward night in Chicago).
     Negative when ``end`` precedes ``start``; NULL if either is NULL.
     """
-    return F.timestamp_diff("SECOND", _col(start), _col(end)).cast("double")
+    s, e = _col(start), _col(end)
+    if source_zone is not None:
+        s = F.convert_timezone(F.lit(source_zone), F.lit("UTC"), s)
+        e = F.convert_timezone(F.lit(source_zone), F.lit("UTC"), e)
+    return F.timestamp_diff("SECOND", s, e).cast("double")
 
 
 def parse_printed_number(text: Column | str) -> Column:

@@ -59,12 +59,14 @@ def harmonize_legacy(legacy: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def harmonize_modern(modern: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def harmonize_modern(modern: DataFrame, keep: Sequence[str] = (), source_zone: str | None = None) -> DataFrame:
     """Modern rows -> canonical trips, with duration from start and end.
 
     The duration is whole seconds on the wall clock between the parsed
     start and end (no time-zone shift), negative when the ride ends first,
-    NULL when either time does not parse. Columns in ``keep`` follow.
+    NULL when either time does not parse. With ``source_zone`` it is the
+    elapsed time instead (see ``wallclock_seconds``). Columns in ``keep``
+    follow.
     """
     started = parse_wallclock("started_at")
     ended = parse_wallclock("ended_at")
@@ -84,14 +86,14 @@ def harmonize_modern(modern: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         F.col("member_casual"),
         F.lit(None).cast("string").alias("gender"),
         F.lit(None).cast("int").alias("birthyear"),
-        wallclock_seconds(started, ended).alias("tripduration"),
+        wallclock_seconds(started, ended, source_zone).alias("tripduration"),
         *keep,
     )
 
 
-def trip_duration(modern: DataFrame) -> DataFrame:
-    """ride_id and wall-clock duration in seconds for each modern ride."""
-    return harmonize_modern(modern).select("ride_id", "tripduration")
+def trip_duration(modern: DataFrame, source_zone: str | None = None) -> DataFrame:
+    """ride_id and duration in seconds for each modern ride (wall clock by default)."""
+    return harmonize_modern(modern, source_zone=source_zone).select("ride_id", "tripduration")
 
 
 def detect_layout(columns) -> str:

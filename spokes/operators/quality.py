@@ -56,40 +56,46 @@ def _count_if(cond):
 def trip_quality_report(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Rows breaking each rule (a row can break several); every rule listed.
 
-    One pass counts the row-level rules; station ids are checked against
-    the broadcast directory by left joins; repeated rows are counted as
-    rows minus distinct rows by a separate grouped count.
+    Every rule is a function of the canonical row, so the trips are counted
+    once per distinct canonical row (the one shuffle the repeated-row rule
+    needs anyway) and each rule's count is the sum of the multiplicities of
+    the distinct rows breaking it. Station ids are checked on those
+    distinct rows against the broadcast directory.
     """
+    from spokes.operators.enrich import REFERENCE_YEAR
+
+    rows = trips.groupBy(*CANONICAL_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     known = broadcast_if_small(stations.select("station_id").where(F.col("station_id").isNotNull()).distinct())
     ks = known.select(F.col("station_id").alias("_ks"))
     ke = known.select(F.col("station_id").alias("_ke"))
     sid = F.col("start_station_id")
     eid = F.col("end_station_id")
-    flagged = (trips
+    flagged = (rows
                .join(ks, sid.try_cast("bigint") == F.col("_ks"), "left")
                .join(ke, eid.try_cast("bigint") == F.col("_ke"), "left"))
     unknown = ((sid.isNotNull() & F.col("_ks").isNull()) | (eid.isNotNull() & F.col("_ke").isNull()))
     d = F.col("tripduration")
-    age = F.col("age")
+    age = F.lit(REFERENCE_YEAR) - F.col("birthyear")
+    n = F.col("_n")
+
+    def weighted(cond):
+        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("bigint")
+
     counts = flagged.agg(
-        _count_if(F.col("started_at").isNull()).alias("start_unparsed"),
-        _count_if(F.col("ended_at").isNull()).alias("end_unparsed"),
-        _count_if(d.isNull()).alias("duration_missing"),
-        _count_if(d < 0).alias("duration_negative"),
-        _count_if(d > ONE_DAY_SECONDS).alias("duration_over_day"),
-        _count_if(sid.isNull()).alias("start_station_missing"),
-        _count_if(eid.isNull()).alias("end_station_missing"),
-        _count_if(unknown).alias("station_unknown"),
-        _count_if(age.isNotNull() & ~age.between(MIN_AGE, MAX_AGE)).alias("age_implausible"),
+        weighted(F.col("started_at").isNull()).alias("start_unparsed"),
+        weighted(F.col("ended_at").isNull()).alias("end_unparsed"),
+        weighted(d.isNull()).alias("duration_missing"),
+        weighted(d < 0).alias("duration_negative"),
+        weighted(d > ONE_DAY_SECONDS).alias("duration_over_day"),
+        weighted(sid.isNull()).alias("start_station_missing"),
+        weighted(eid.isNull()).alias("end_station_missing"),
+        weighted(unknown).alias("station_unknown"),
+        weighted(age.isNotNull() & ~age.between(MIN_AGE, MAX_AGE)).alias("age_implausible"),
+        F.coalesce(F.sum(n - 1), F.lit(0)).cast("bigint").alias("repeated_row"),
     )
-    row_rules = [r for r in QUALITY_RULES if r != "repeated_row"]
-    stacked = counts.select(F.explode(F.array(*[
-        F.struct(F.lit(r).alias("rule"), F.col(r).cast("bigint").alias("failing_rows")) for r in row_rules
+    return counts.select(F.explode(F.array(*[
+        F.struct(F.lit(r).alias("rule"), F.col(r).alias("failing_rows")) for r in QUALITY_RULES
     ])).alias("r")).select("r.*")
-    repeated = (trips.groupBy(*CANONICAL_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-                .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("failing_rows"))
-                .select(F.lit("repeated_row").alias("rule"), "failing_rows"))
-    return stacked.unionByName(repeated)
 
 
 def duplicate_ids(raw: DataFrame, id_column: str, source: str) -> DataFrame:
