@@ -216,3 +216,12 @@ def rebalancing_needs(trips: DataFrame) -> DataFrame:
             .agg(F.sum("dep").cast("bigint").alias("departures"), F.sum("arr").cast("bigint").alias("arrivals"))
             .withColumn("avg_daily_net_outflow", (F.col("departures") - F.col("arrivals")) / days))
 
+
+
+def station_peak_hours(trips: DataFrame, n: int = 3) -> DataFrame:
+    """The ``n`` busiest departure hours (0-23 of the start) of each start
+    station, over the whole data; ties go to the earlier hour."""
+    started = trips.where(F.col("start_station_id").isNotNull() & F.col("started_at").isNotNull())
+    counts = count_by(started.select("start_station_id", F.hour("started_at").alias("hour")),
+                      ["start_station_id", "hour"], "departures")
+    return top_n_per_group(counts, ["start_station_id"], [F.col("departures").desc(), F.col("hour").asc()], n)

@@ -439,3 +439,17 @@ SELECT station_id, hour, CAST(sum(dep) AS BIGINT) AS departures, CAST(sum(arr) A
 FROM ends WHERE station_id IS NOT NULL AND hour IS NOT NULL GROUP BY 1, 2
 """
 
+
+
+def station_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three busiest departure hours of each start station."""
+    return S.station_peak_hours(enriched_from_tables(spark, data_dir), 3)
+
+
+STATION_PEAK_HOURS_SQL = ENRICHED_TRIPS_SQL + """
+, c AS (SELECT start_station_id, CAST(hour(started_at) AS INTEGER) AS hour, count(*) AS departures
+        FROM enriched WHERE start_station_id IS NOT NULL AND started_at IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY start_station_id ORDER BY departures DESC, hour)
+                     AS INTEGER) AS rank FROM c)
+SELECT * FROM r WHERE rank <= 3
+"""

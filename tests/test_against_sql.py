@@ -29,6 +29,7 @@ SQL_JOBS = [
     (analytics, "fill_legacy_coordinates"), (analytics, "trip_distance_stats"),
     (analytics, "station_capacity_pressure"), (analytics, "bike_utilization"),
     (analytics, "bike_relocations"), (analytics, "station_rebalancing_needs"),
+    (analytics, "station_peak_hours"),
     (quality, "trip_quality_report"), (quality, "quarantine_bad_trips"),
     (quality, "duplicate_trips"), (quality, "dedup_trips"),
     (jobs, "publish_trip_table"), (jobs, "save_report_csv"),
