@@ -47,3 +47,12 @@ def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A folder of its own for one run of ``job`` (streams start fresh here)."""
     return f"{shared_root(spark)}/spokes/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked through Hadoop's FileSystem API so any
+    cluster file system (HDFS, object stores) answers the same way."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
