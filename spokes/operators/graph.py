@@ -44,10 +44,17 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-11,
     """
     from spokes.operators.small_side import broadcast_if_small
 
+    from pyspark import StorageLevel
+
+    edges = edges.checkpoint()
     out_w = edges.groupBy("src").agg(F.sum("w").alias("_W"))
+    # Hash-partitioned by destination and kept in a persisted cache (which,
+    # unlike a checkpoint, remembers its partitioning): every round's
+    # aggregate by destination then needs no shuffle. Its lineage starts at
+    # the checkpointed edges, so a lost block is cheap to rebuild.
     probs = (edges.join(out_w, "src")
              .select("src", "dst", (F.col("w") / F.col("_W")).alias("p"))
-             .repartition("dst").checkpoint())
+             .repartition("dst").persist(StorageLevel.MEMORY_AND_DISK))
     nodes = (probs.select(F.col("src").alias("node"))
              .union(probs.select(F.col("dst").alias("node"))).distinct().checkpoint())
     n = nodes.count()
@@ -77,7 +84,8 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-11,
         if change is not None and change < tol:
             break
     full = (nodes.join(x.withColumnRenamed("dst", "node"), "node", "left")
-            .select("node", F.coalesce(F.col("x"), teleport).alias("x")))
+            .select("node", F.coalesce(F.col("x"), teleport).alias("x"))).checkpoint()
+    probs.unpersist()
     total = full.agg(F.sum("x")).scalar()
     return full.select("node", (F.col("x") / total).alias("rank"))
 

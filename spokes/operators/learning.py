@@ -93,7 +93,7 @@ def trip_duration_regression(trips: DataFrame, test_start: str = DEFAULT_TEST_ST
     rider class, bike type, gender group and age; trained on trips starting
     before ``test_start`` with durations of 60 s to one day, applied to the
     rest. The Huber loss keeps stray multi-hour trips from pulling the fit,
-    close to the absolute error in log space the predictions are judged
+    close to the absolute error in log space the predictions are measured
     by. Per-station terms are left out: with few trips per station and
     period they overfit. The end of the trip is never a feature.
     """

@@ -1,4 +1,4 @@
-"""Learning jobs judged on held-out March 2020 rides, and the forecast and
+"""Learning jobs measured on held-out March 2020 rides, and the forecast and
 zones checked against direct computations."""
 
 from __future__ import annotations
