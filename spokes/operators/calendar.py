@@ -15,10 +15,6 @@ from spokes.operators.grouped import grouped_stats
 from spokes.operators.reports import MAX_AGE, MIN_AGE, REPORTED_GENDERS
 
 
-def _count_if(cond):
-    return F.count(F.when(cond, F.lit(1)))
-
-
 def with_rider_class(trips: DataFrame) -> DataFrame:
     return trips.withColumn("rider_class", rider_class("member_casual"))
 
@@ -40,9 +36,9 @@ def member_share_per_day(trips: DataFrame) -> DataFrame:
     c = rider_class("member_casual")
     daily = (trips.where(F.col("start_date").isNotNull())
              .groupBy("start_date")
-             .agg(_count_if(c == "member").alias("member_trips"),
-                  _count_if(c == "casual").alias("casual_trips"),
-                  _count_if(c.isNull()).alias("other_trips")))
+             .agg(F.count_if(c == "member").alias("member_trips"),
+                  F.count_if(c == "casual").alias("casual_trips"),
+                  F.count_if(c.isNull()).alias("other_trips")))
     classified = F.col("member_trips") + F.col("casual_trips")
     return daily.withColumn(
         "member_share",
@@ -105,9 +101,9 @@ def long_trips_per_day(trips: DataFrame) -> DataFrame:
     return (trips.where(F.col("start_date").isNotNull())
             .groupBy("start_date")
             .agg(F.count(F.lit(1)).alias("trip_count"),
-                 _count_if(d < 60).alias("under_minute"),
-                 _count_if(d > 3600).alias("over_hour"),
-                 _count_if(d > 86400).alias("over_day")))
+                 F.count_if(d < 60).alias("under_minute"),
+                 F.count_if(d > 3600).alias("over_hour"),
+                 F.count_if(d > 86400).alias("over_day")))
 
 
 def trip_date_range(trips: DataFrame) -> DataFrame:
@@ -119,8 +115,8 @@ def trip_date_range(trips: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("trip_rows"),
                  F.min("start_date").alias("first_start_date"),
                  F.max("start_date").alias("last_start_date"),
-                 _count_if(F.col("start_date").isNull()).alias("null_start_rows"),
-                 _count_if(F.col("tripduration").isNull()).alias("null_duration_rows")))
+                 F.count_if(F.col("start_date").isNull()).alias("null_start_rows"),
+                 F.count_if(F.col("tripduration").isNull()).alias("null_duration_rows")))
 
 
 def duration_by_age_band(trips: DataFrame) -> DataFrame:

@@ -49,10 +49,6 @@ def tag_quarantine(trips: DataFrame) -> DataFrame:
     return trips.withColumn("reason", quarantine_reason())
 
 
-def _count_if(cond):
-    return F.count(F.when(cond, F.lit(1)))
-
-
 def trip_quality_report(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Rows breaking each rule (a row can break several); every rule listed.
 

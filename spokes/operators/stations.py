@@ -9,7 +9,7 @@ directory is a small dimension, broadcast only after its size is checked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokes.functions import great_circle_km, rider_class
@@ -17,10 +17,6 @@ from spokes.operators.grouped import count_by, grouped_stats, top_n_per_group
 from spokes.operators.small_side import broadcast_if_small
 
 
-def _count_if(cond):
-    return F.count(F.when(cond, F.lit(1)))
-
-
 def station_pair_counts(trips: DataFrame) -> DataFrame:
     """Trips and mean duration per (start id, end id), names ignored."""
     both = trips.where(F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull())
@@ -43,7 +39,7 @@ def round_trips_per_station(trips: DataFrame) -> DataFrame:
     return (trips.where(F.col("start_station_id").isNotNull())
             .groupBy("start_station_id")
             .agg(F.count(F.lit(1)).alias("trips"),
-                 _count_if(F.col("end_station_id") == F.col("start_station_id")).alias("round_trips"))
+                 F.count_if(F.col("end_station_id") == F.col("start_station_id")).alias("round_trips"))
             .withColumn("round_trip_share", F.col("round_trips") / F.col("trips")))
 
 
@@ -98,7 +94,7 @@ def station_month_pivot(trips: DataFrame, first_month: str = "2019-09",
     """
     kept = trips.where(F.col("start_station_id").isNotNull() & F.col("start_date").isNotNull())
     cols = [
-        _count_if((F.col("year") == y) & (F.col("month") == m)).alias(f"trips_{y:04d}_{m:02d}")
+        F.count_if((F.col("year") == y) & (F.col("month") == m)).alias(f"trips_{y:04d}_{m:02d}")
         for y, m in month_labels(first_month, last_month)
     ]
     return kept.groupBy("start_station_id").agg(*cols, F.count(F.lit(1)).alias("total_trips"))
@@ -191,11 +187,6 @@ def station_capacity_pressure(trips: DataFrame, stations: DataFrame) -> DataFram
                     (F.col("departures") / F.col("dock_count")).alias("departures_per_dock")))
 
 
-def with_month_share(counts: DataFrame, count_col: str, keys) -> DataFrame:
-    """Share of ``count_col`` within each group of ``keys`` (aggregated rows)."""
-    return counts.withColumn("share", F.col(count_col) / F.sum(count_col).over(Window.partitionBy(*keys)))
-
-
 def rebalancing_needs(trips: DataFrame) -> DataFrame:
     """Typical hourly imbalance of each station, for planning bike moves.
 

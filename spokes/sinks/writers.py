@@ -8,8 +8,7 @@ partitioned by date, rebalanced so no task writes a whole hot date.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
 def save_report(df: DataFrame, folder: str, count_rows: bool = True) -> int | None:
@@ -17,20 +16,19 @@ def save_report(df: DataFrame, folder: str, count_rows: bool = True) -> int | No
 
     NULLs are written as empty fields and text is written exactly (no
     trimming). ``coalesce(1)`` keeps a preceding sort, because it merges
-    the sorted partitions in order. The row count is observed during the
-    write, so no second pass is needed; an empty report still gets its
-    header.
+    the sorted partitions in order; an empty report still gets its header.
+    With ``count_rows`` the data rows are counted from the written file (a
+    report is a small aggregate, so this is cheaper than computing it
+    twice).
     """
-    obs = Observation("report_rows") if count_rows else None
-    out = df.observe(obs, F.count(F.lit(1)).alias("rows")) if obs else df
-    (out.coalesce(1).write.mode("overwrite")
+    (df.coalesce(1).write.mode("overwrite")
      .option("header", True)
      .option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False)
      .csv(folder))
-    if obs is None:
+    if not count_rows:
         return None
-    return int(obs.get.get("rows", 0) or 0)
+    return read_report(df.sparkSession, folder, df.schema).count()
 
 
 def read_report(spark, folder: str, schema) -> DataFrame:
