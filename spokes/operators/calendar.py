@@ -106,17 +106,25 @@ def long_trips_per_day(trips: DataFrame) -> DataFrame:
                  F.count_if(d > 86400).alias("over_day")))
 
 
-def trip_date_range(trips: DataFrame) -> DataFrame:
+def trip_date_range(trips: DataFrame, sources=("legacy", "modern")) -> DataFrame:
     """Per source: rows, first and last start date, NULL dates and durations.
 
-    Expects a ``source`` column on the enriched trips.
+    Expects a ``source`` column on the enriched trips. Every name in
+    ``sources`` gets a row, with zero counts when that source is empty.
     """
-    return (trips.groupBy("source")
-            .agg(F.count(F.lit(1)).alias("trip_rows"),
-                 F.min("start_date").alias("first_start_date"),
-                 F.max("start_date").alias("last_start_date"),
-                 F.count_if(F.col("start_date").isNull()).alias("null_start_rows"),
-                 F.count_if(F.col("tripduration").isNull()).alias("null_duration_rows")))
+    stats = (trips.groupBy("source")
+             .agg(F.count(F.lit(1)).alias("trip_rows"),
+                  F.min("start_date").alias("first_start_date"),
+                  F.max("start_date").alias("last_start_date"),
+                  F.count_if(F.col("start_date").isNull()).alias("null_start_rows"),
+                  F.count_if(F.col("tripduration").isNull()).alias("null_duration_rows")))
+    names = trips.sparkSession.createDataFrame([(s,) for s in sources], "source string")
+    zero = F.lit(0).cast("bigint")
+    return (names.join(stats, "source", "left")
+            .select("source", F.coalesce("trip_rows", zero).alias("trip_rows"),
+                    "first_start_date", "last_start_date",
+                    F.coalesce("null_start_rows", zero).alias("null_start_rows"),
+                    F.coalesce("null_duration_rows", zero).alias("null_duration_rows")))
 
 
 def duration_by_age_band(trips: DataFrame) -> DataFrame:

@@ -196,3 +196,12 @@ def test_counts_sum_to_input(spark):
     t = trips_of(spark, FIVE_TRIPS + cohort_rows())
     total = R.trips_per_day(t).agg(F.sum("trip_count")).first()[0]
     assert total == t.count()
+
+
+def test_date_range_lists_an_empty_source(spark):
+    from spokes.operators.calendar import trip_date_range
+
+    legacy = H.harmonize_legacy(legacy_rows(spark, FIVE_TRIPS)).withColumn("source", F.lit("legacy"))
+    rows = {r.source: r for r in trip_date_range(enrich_trips(legacy)).collect()}
+    assert rows["legacy"].trip_rows == 5 and rows["modern"].trip_rows == 0
+    assert rows["modern"].first_start_date is None
