@@ -111,7 +111,7 @@ def run_reports_from_archives(spark: SparkSession, archives: DataFrame, out_dir:
     archives and bad members are skipped, never fatal.
     """
     stage = f"{out_dir}/_stage"
-    A.scan_archives(archives).write.mode("overwrite").parquet(f"{stage}/scan")
+    A.balanced_scan(archives).write.mode("overwrite").parquet(f"{stage}/scan")
     scan = spark.read.parquet(f"{stage}/scan")
     save_report(A.load_summary(scan).orderBy("archive", "member"), f"{out_dir}/_load_summary",
                 count_rows=False)
