@@ -126,3 +126,14 @@ def test_quarantine_split_is_complete(spark, scratch):
     empty = trips.limit(0)
     c, q = split_quarantine(spark, empty, os.path.join(scratch, "q_empty"))
     assert c.count() == 0 and q.count() == 0
+
+
+def test_command_line_reports(spark, scratch, capsys):
+    from spokes import cli
+
+    out = os.path.join(scratch, "cli")
+    assert cli.main(["reports", "--tables", scale_dir("sf0.001"), "--out", out]) == 0
+    printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    assert set(printed) == set(R.REPORTS)
+    for name in R.REPORTS:
+        assert len(part_files(os.path.join(out, name))) == 1
