@@ -10,8 +10,9 @@ from spokes.functions import parse_printed_number, parse_wallclock
 from spokes.schema import LEGACY_COLUMNS
 
 
-def legacy_bike_trips(legacy: DataFrame) -> DataFrame:
-    """Legacy rows with bike id, parsed times and duration, canonical ids."""
+def legacy_bike_trips(legacy: DataFrame, keep=()) -> DataFrame:
+    """Legacy rows with bike id, parsed times and duration, canonical ids;
+    columns named in ``keep`` follow unchanged."""
     return legacy.select(
         F.col("bikeid"),
         F.col("trip_id").cast("string").alias("ride_id"),
@@ -20,6 +21,7 @@ def legacy_bike_trips(legacy: DataFrame) -> DataFrame:
         F.col("from_station_id").cast("string").alias("start_station_id"),
         F.col("to_station_id").cast("string").alias("end_station_id"),
         parse_printed_number("tripduration").alias("tripduration"),
+        *keep,
     )
 
 
@@ -48,9 +50,15 @@ def bike_relocations(legacy: DataFrame) -> DataFrame:
     the bike's previous active day, found by a per-bike window over one
     summary row per bike-day (bounded by days, not trips).
     """
-    t = (legacy_bike_trips(legacy.dropDuplicates(list(LEGACY_COLUMNS)))
-         .where(F.col("bikeid").isNotNull() & F.col("started_at").isNotNull())
-         .withColumn("_day", F.to_date("started_at")))
+    # One shuffle by (bike, day): the exact-row dedup (the day is a function
+    # of the start text, so adding it to the key changes nothing), the
+    # in-day window and the day summaries all reuse that partitioning.
+    keyed = (legacy.where(F.col("bikeid").isNotNull())
+             .withColumn("_day", F.to_date(parse_wallclock("start_time")))
+             .where(F.col("_day").isNotNull())
+             .repartition("bikeid", "_day"))
+    deduped = keyed.dropDuplicates([*LEGACY_COLUMNS, "_day"])
+    t = legacy_bike_trips(deduped, keep=("_day",))
     order = [F.col("started_at").asc(), F.col("ride_id").asc(), F.col("ended_at").asc_nulls_first(),
              F.col("start_station_id").asc_nulls_first(), F.col("end_station_id").asc_nulls_first()]
     in_day = Window.partitionBy("bikeid", "_day").orderBy(*order)
