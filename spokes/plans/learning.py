@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokes.operators import learning as L
 from spokes.operators.harmonize import harmonize_modern
-from spokes.plans.common import enriched_from_tables
+from spokes.plans.common import ENRICHED_TRIPS_SQL, enriched_from_tables
 from spokes.sources.tables import read_modern, read_stations
 
 
@@ -25,6 +25,26 @@ def daily_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.daily_demand_forecast(enriched_from_tables(spark, data_dir))
 
 
+DAILY_DEMAND_FORECAST_SQL = ENRICHED_TRIPS_SQL + """
+, latest AS (SELECT max(start_date) AS l FROM enriched),
+per AS (
+  SELECT e.start_station_id AS station_id, dayofweek(e.start_date) AS dow, count(*) AS trips
+  FROM enriched e, latest
+  WHERE e.start_station_id IS NOT NULL
+    AND e.start_date BETWEEN CAST(latest.l - INTERVAL 27 DAY AS DATE) AND latest.l
+  GROUP BY 1, 2
+), placed AS (
+  SELECT station_id, trips,
+    CASE WHEN ((dow - dayofweek(l)) % 7 + 7) % 7 = 0 THEN 7 ELSE ((dow - dayofweek(l)) % 7 + 7) % 7 END AS k, l
+  FROM per, latest
+)
+SELECT station_id, CAST(l + k * INTERVAL 1 DAY AS DATE) AS forecast_date,
+       CAST(isodow(CAST(l + k * INTERVAL 1 DAY AS DATE)) AS INTEGER) AS weekday,
+       trips / 4.0 AS predicted_departures
+FROM placed
+"""
+
+
 def station_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station zones by position and ride volume."""
     return L.station_clusters(read_stations(spark, data_dir), read_modern(spark, data_dir))
