@@ -101,6 +101,26 @@ def reports_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_reports_from_tables(spark, data_dir, job_folder(spark, "reports_from_tables", data_dir))
 
 
+REPORTS_FROM_TABLES_SQL = ENRICHED_TRIPS_SQL + """
+, by_age AS (
+  SELECT age FROM enriched WHERE age BETWEEN 16 AND 100 GROUP BY age HAVING count(*) >= 10
+), recent AS (
+  SELECT DISTINCT start_date, start_station_id, start_station_name FROM enriched
+  WHERE start_date >= CAST((SELECT max(start_date) FROM enriched) - INTERVAL 14 DAY AS DATE)
+    AND start_station_id IS NOT NULL
+)
+SELECT 'average_trip_duration_per_day' AS report, (SELECT count(DISTINCT coalesce(CAST(start_date AS VARCHAR), '~')) FROM enriched) AS rows
+UNION ALL SELECT 'trips_per_day', (SELECT count(DISTINCT coalesce(CAST(start_date AS VARCHAR), '~')) FROM enriched)
+UNION ALL SELECT 'most_popular_starting_station_per_month',
+  (SELECT count(*) FROM (SELECT DISTINCT year, month FROM enriched WHERE start_station_id IS NOT NULL))
+UNION ALL SELECT 'top_3_stations_last_two_weeks',
+  (SELECT coalesce(sum(least(n, 3)), 0) FROM (SELECT start_date, count(*) AS n FROM recent GROUP BY start_date))
+UNION ALL SELECT 'gender_trip_duration_analysis',
+  (SELECT count(DISTINCT gender) FROM enriched WHERE gender IN ('Male', 'Female'))
+UNION ALL SELECT 'top_ages_longest_shortest_trips', (SELECT 2 * least(count(*), 10) FROM by_age)
+"""
+
+
 def run_reports_from_archives(spark: SparkSession, archives: DataFrame, out_dir: str) -> DataFrame:
     """Read every zip drop, record the load summary, write the six reports.
 

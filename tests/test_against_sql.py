@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, scale_dir
-from spokes.plans import analytics, core, jobs, learning, quality
+from spokes.plans import analytics, core, jobs, learning, network, quality
 
 SQL_JOBS = [
     (core, "harmonize_legacy"), (core, "harmonize_modern"), (core, "trip_duration"),
@@ -33,7 +33,8 @@ SQL_JOBS = [
     (quality, "trip_quality_report"), (quality, "quarantine_bad_trips"),
     (quality, "duplicate_trips"), (quality, "dedup_trips"),
     (jobs, "publish_trip_table"), (jobs, "save_report_csv"),
-    (learning, "daily_demand_forecast"),
+    (learning, "daily_demand_forecast"), (network, "station_components"),
+    (jobs, "reports_from_tables"),
 ]
 
 
