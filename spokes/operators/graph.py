@@ -134,30 +134,53 @@ def station_flow_rank(trips: DataFrame) -> DataFrame:
                     F.coalesce("in_trips", F.lit(0)).cast("bigint").alias("in_trips")))
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1000,
+                         rounds_per_checkpoint: int = 4) -> DataFrame:
     """Label each node with the smallest node id (text order) reachable from it.
 
     ``nodes`` has ``node``; ``links`` has (a, b) undirected pairs. Each round
     every node takes the smallest label among itself and its neighbours
-    (min-label propagation); rounds repeat until no label changes. Returns
+    (min-label propagation); rounds repeat until no label changes. The
+    directed pair table is hash-partitioned by destination in a persisted
+    cache and the label vector (one value per linked node, size-checked) is
+    broadcast, so a round is one map-side join and one aggregate; labels
+    are checkpointed to the shared folder every few rounds. Returns
     (node, component).
     """
+    from pyspark import StorageLevel
+
+    from spokes.operators.small_side import broadcast_if_small
+
     pairs = (links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
              .union(links.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-             .where(F.col("src") != F.col("dst")).distinct().checkpoint())
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        offered = (pairs.join(labels.withColumnRenamed("node", "src"), "src")
-                   .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
-        updated = (labels.join(offered, "node", "left")
-                   .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("_moved"))
-                   .checkpoint())
+             .where(F.col("src") != F.col("dst")).distinct().checkpoint()
+             .repartition("dst").persist(StorageLevel.MEMORY_AND_DISK))
+    linked = pairs.select(F.col("dst").alias("node")).distinct().checkpoint()
+    small = broadcast_if_small(linked) is not linked
+
+    def side(df):
+        return F.broadcast(df) if small else df
+
+    labels = linked.select("node", F.col("node").alias("label")).checkpoint()
+    for i in range(1, max_rounds + 1):
+        src_labels = side(labels.select(F.col("node").alias("src"), F.col("label").alias("_l")))
+        offered = (pairs.join(src_labels, "src").groupBy("dst").agg(F.min("_l").alias("offer"))
+                   .withColumnRenamed("dst", "node"))
+        own = side(labels.withColumnRenamed("label", "_own"))
+        updated = offered.join(own, "node").select(
+            "node", F.least("_own", "offer").alias("label"), (F.col("offer") < F.col("_own")).alias("_moved"))
+        updated = (updated.checkpoint() if i % rounds_per_checkpoint == 0
+                   else updated.persist(StorageLevel.MEMORY_AND_DISK))
         moved = updated.where(F.col("_moved")).limit(1).count()
-        labels = updated.drop("_moved")
+        previous, labels = labels, updated.drop("_moved")
+        if i % rounds_per_checkpoint != 1:
+            previous.unpersist()
         if moved == 0:
             break
-    return labels.withColumnRenamed("label", "component")
+    labels = labels.checkpoint()
+    pairs.unpersist()
+    alone = nodes.select("node").distinct().join(linked, "node", "left_anti").withColumn("label", F.col("node"))
+    return labels.unionByName(alone).withColumnRenamed("label", "component")
 
 
 def station_components(trips: DataFrame) -> DataFrame:
