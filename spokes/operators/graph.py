@@ -63,10 +63,12 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-12,
     al., 2003) restarts the iteration near the limit: on station networks
     this needs 20-70 rounds instead of about 170. Returns (node, rank).
     """
-    from spokes.operators.small_side import broadcast_if_small
-
     from pyspark import StorageLevel
 
+    from spokes.operators.small_side import broadcast_if_small
+    from spokes.workspace import shared_root
+
+    shared_root(edges.sparkSession)
     edges = edges.checkpoint()
     out_w = edges.groupBy("src").agg(F.sum("w").alias("_W"))
     # Hash-partitioned by destination and kept in a persisted cache (which,
@@ -150,7 +152,9 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
     from pyspark import StorageLevel
 
     from spokes.operators.small_side import broadcast_if_small
+    from spokes.workspace import shared_root
 
+    shared_root(links.sparkSession)
     pairs = (links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
              .union(links.select(F.col("b").alias("src"), F.col("a").alias("dst")))
              .where(F.col("src") != F.col("dst")).distinct().checkpoint()
