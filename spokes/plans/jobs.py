@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spokes.operators.enrich import enrich_trips
-from spokes.operators.ingest import canonical_from_scan
 from spokes.operators.reports import REPORTS
 from spokes.operators import reports as R
 from spokes.plans.common import ENRICHED_TRIPS_SQL, enriched_from_tables
 from spokes.sinks.writers import publish_partitioned, read_report, save_report
-from spokes.sources import archives as A
 from spokes.sources.tables import read_archives
 from spokes.workspace import job_folder, run_folder
 
@@ -130,13 +128,12 @@ def run_reports_from_archives(spark: SparkSession, archives: DataFrame, out_dir:
     trips of readable known-layout members feed the reports. Corrupt
     archives and bad members are skipped, never fatal.
     """
+    from spokes.plans.archives import ingest_archives
+
     stage = f"{out_dir}/_stage"
-    A.balanced_scan(archives).write.mode("overwrite").parquet(f"{stage}/scan")
-    scan = spark.read.parquet(f"{stage}/scan")
-    save_report(A.load_summary(scan).orderBy("archive", "member"), f"{out_dir}/_load_summary",
-                count_rows=False)
-    trips = enrich_trips(canonical_from_scan(scan).drop("archive", "member"))
-    return write_reports(spark, trips, out_dir, stage)
+    canonical, summary = ingest_archives(spark, archives, stage)
+    save_report(summary.orderBy("archive", "member"), f"{out_dir}/_load_summary", count_rows=False)
+    return write_reports(spark, enrich_trips(canonical.drop("archive", "member")), out_dir, stage)
 
 
 def reports_from_archives(spark: SparkSession, data_dir: str) -> DataFrame:
