@@ -137,3 +137,21 @@ def test_command_line_reports(spark, scratch, capsys):
     assert set(printed) == set(R.REPORTS)
     for name in R.REPORTS:
         assert len(part_files(os.path.join(out, name))) == 1
+
+
+def test_reports_from_archives_equal_reports_of_ingested_trips(spark, scratch):
+    from spokes.operators.ingest import canonical_from_scan
+    from spokes.sinks.writers import read_report
+    from spokes.sources import archives as A
+    from spokes.sources.tables import read_archives
+
+    archives = read_archives(spark, scale_dir("sf0.01"))
+    out = os.path.join(scratch, "from_archives")
+    jobs.run_reports_from_archives(spark, archives, out).collect()
+    trips = enrich_trips(canonical_from_scan(A.scan_archives(archives)).drop("archive", "member"))
+    for name, build in R.REPORTS.items():
+        want = build(trips)
+        got = read_report(spark, os.path.join(out, name), want.schema)
+        assert normalize(got.collect()) == normalize(want.collect()), name
+    summary = read_report(spark, os.path.join(out, "_load_summary"), A.load_summary(A.scan_archives(archives)).schema)
+    assert summary.where("error IS NOT NULL").count() >= 1
