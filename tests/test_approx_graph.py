@@ -160,3 +160,18 @@ def test_components_match_union_find(spark):
     want = {x: (min(m), len(m)) for m in comps.values() for x in m}
     got = {r.station_id: (r.component, r.component_size) for r in network.station_components(spark, data_dir).collect()}
     assert got == want
+
+
+def test_components_on_a_long_path_need_many_rounds(spark):
+    from spokes.operators.graph import connected_components
+
+    # Made-up graph: two paths of 15 stations, numbered so that the smallest
+    # id sits at the far end and labels must travel the whole path, plus an
+    # isolated station.
+    first = [f"s{i:02d}" for i in range(30, 15, -1)]
+    second = [f"t{i:02d}" for i in range(15)]
+    links = [(a, b) for path in (first, second) for a, b in zip(path, path[1:])]
+    nodes = spark.createDataFrame([(n,) for n in first + second + ["lonely"]], "node string")
+    got = {r.node: r.component for r in connected_components(
+        nodes, spark.createDataFrame(links, "a string, b string")).collect()}
+    assert got == {**{n: "s16" for n in first}, **{n: "t00" for n in second}, "lonely": "lonely"}
