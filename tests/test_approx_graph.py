@@ -175,3 +175,24 @@ def test_components_on_a_long_path_need_many_rounds(spark):
     got = {r.node: r.component for r in connected_components(
         nodes, spark.createDataFrame(links, "a string, b string")).collect()}
     assert got == {**{n: "s16" for n in first}, **{n: "t00" for n in second}, "lonely": "lonely"}
+
+
+def test_pagerank_with_dangling_and_source_only_nodes(spark):
+    from spokes.operators.graph import pagerank
+
+    # Made-up graph: 'd' has no out-edges (its rank is spread evenly) and
+    # 'e' has no in-edges (it holds only the teleport share).
+    edges = [("a", "b", 3), ("b", "c", 1), ("c", "a", 2), ("a", "d", 1), ("e", "a", 5), ("b", "d", 2)]
+    got = {r.node: r.rank for r in pagerank(spark.createDataFrame(edges, "src string, dst string, w long")).collect()}
+    nodes = sorted(got)
+    n, d = len(nodes), 0.85
+    ix = {v: i for i, v in enumerate(nodes)}
+    w = np.zeros((n, n))
+    for u, v, c in edges:
+        w[ix[u], ix[v]] += c
+    out = w.sum(axis=1)
+    p = np.divide(w, out[:, None], out=np.zeros_like(w), where=out[:, None] > 0)
+    m = np.eye(n) - d * p.T - d * np.outer(np.full(n, 1.0 / n), (out == 0).astype(float))
+    exact = np.linalg.solve(m, np.full(n, (1 - d) / n))
+    for v in nodes:
+        assert abs(got[v] - exact[ix[v]]) < 1e-10
