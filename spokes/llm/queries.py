@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokes.llm.language import fit_language_model, label_languages
-from spokes.llm.work import table
+from spokes.llm.quality import breaks_rules, judge, rule_statistics
+from spokes.llm.work import staged, table
 
 
 def fold(doc_id: str, folds: int) -> Column:
@@ -22,3 +23,9 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_languages(docs.select("doc_id", "text"), model).select(
         "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), F.col("language").alias("lang_pred"),
         F.col("language_share").alias("score"), "language_spans")
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule statistics and the verdict on every document, calibrated on ``labels``."""
+    stats = staged(rule_statistics(table(spark, data_dir, "documents")), "rule_statistics")
+    return judge(stats, table(spark, data_dir, "labels")).withColumn("base_failed", breaks_rules())
