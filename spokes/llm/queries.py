@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokes.llm.decontaminate import find_passages
 from spokes.llm.language import fit_language_model, label_languages
 from spokes.llm.quality import breaks_rules, judge, rule_statistics
 from spokes.llm.work import staged, table
@@ -29,3 +30,10 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule statistics and the verdict on every document, calibrated on ``labels``."""
     stats = staged(rule_statistics(table(spark, data_dir, "documents")), "rule_statistics")
     return judge(stats, table(spark, data_dir, "labels")).withColumn("base_failed", breaks_rules())
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item that occurs, exactly or nearly, in a document."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_passages(docs, table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", F.inline("passages")).withColumnRenamed("item", "item_id")
