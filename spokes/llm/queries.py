@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spokes.llm.decontaminate import find_passages
 from spokes.llm.language import fit_language_model, label_languages
+from spokes.llm.near import near_duplicates
 from spokes.llm.quality import breaks_rules, judge, rule_statistics
 from spokes.llm.work import staged, table
 
@@ -37,3 +38,8 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     found = find_passages(docs, table(spark, data_dir, "benchmark"))
     return found.select("doc_id", F.inline("passages")).withColumnRenamed("item", "item_id")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by similar sets of four-word shingles."""
+    return near_duplicates(table(spark, data_dir, "documents"), size=4)
