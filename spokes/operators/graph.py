@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokes.workspace import run_folder
+
 DAMPING = 0.85
 
 
@@ -136,55 +138,44 @@ def station_flow_rank(trips: DataFrame) -> DataFrame:
                     F.coalesce("in_trips", F.lit(0)).cast("bigint").alias("in_trips")))
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1000,
-                         rounds_per_checkpoint: int = 4) -> DataFrame:
-    """Label each node with the smallest node id (text order) reachable from it.
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Label each node with the smallest node id (in its type's order) reachable from it.
 
-    ``nodes`` has ``node``; ``links`` has (a, b) undirected pairs. Each round
-    every node takes the smallest label among itself and its neighbours
-    (min-label propagation); rounds repeat until no label changes. The
-    directed pair table is hash-partitioned by destination in a persisted
-    cache and the label vector (one value per linked node, size-checked) is
-    broadcast, so a round is one map-side join and one aggregate; labels
-    are checkpointed to the shared folder every few rounds. Returns
-    (node, component).
+    ``nodes`` has ``node``; ``links`` has (a, b) undirected pairs. Two steps
+    alternate until the links no longer change (Kiveris et al., 2014): every
+    node hands its larger neighbours to its smallest one, then its smaller
+    ones. Each step at least halves long paths, so a path of a million nodes
+    needs some twenty rounds. A step is a grouped minimum and a join back,
+    so no node's links meet in one task's memory. Links are written to the
+    shared work folder after each round. Returns (node, component).
     """
-    from pyspark import StorageLevel
-
-    from spokes.operators.small_side import broadcast_if_small
-    from spokes.workspace import shared_root
-
-    shared_root(links.sparkSession)
-    pairs = (links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-             .union(links.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-             .where(F.col("src") != F.col("dst")).distinct().checkpoint()
-             .repartition("dst").persist(StorageLevel.MEMORY_AND_DISK))
-    linked = pairs.select(F.col("dst").alias("node")).distinct().checkpoint()
-    small = broadcast_if_small(linked) is not linked
-
-    def side(df):
-        return F.broadcast(df) if small else df
-
-    labels = linked.select("node", F.col("node").alias("label")).checkpoint()
-    for i in range(1, max_rounds + 1):
-        src_labels = side(labels.select(F.col("node").alias("src"), F.col("label").alias("_l")))
-        offered = (pairs.join(src_labels, "src").groupBy("dst").agg(F.min("_l").alias("offer"))
-                   .withColumnRenamed("dst", "node"))
-        own = side(labels.withColumnRenamed("label", "_own"))
-        updated = offered.join(own, "node").select(
-            "node", F.least("_own", "offer").alias("label"), (F.col("offer") < F.col("_own")).alias("_moved"))
-        updated = (updated.checkpoint() if i % rounds_per_checkpoint == 0
-                   else updated.persist(StorageLevel.MEMORY_AND_DISK))
-        moved = updated.where(F.col("_moved")).limit(1).count()
-        previous, labels = labels, updated.drop("_moved")
-        if i % rounds_per_checkpoint != 1:
-            previous.unpersist()
-        if moved == 0:
-            break
-    labels = labels.checkpoint()
-    pairs.unpersist()
-    alone = nodes.select("node").distinct().join(linked, "node", "left_anti").withColumn("label", F.col("node"))
-    return labels.unionByName(alone).withColumnRenamed("label", "component")
+    spark = links.sparkSession
+    folder = run_folder(spark, "components")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    def state(df: DataFrame) -> tuple:
+        return tuple(df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+    # (a, b) with a > b from here on.
+    edges = written(links.where(F.col("a") != F.col("b"))
+                    .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "0")
+    before, now, rounds = None, state(edges), 0
+    while now != before:
+        rounds += 1
+        both = edges.union(edges.select("b", "a"))
+        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+        larger = (edges.select(F.col("b").alias("a"), F.col("a").alias("b")).join(lowest, "a")
+                  .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+        lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
+        smaller = (larger.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+                   .where(F.col("a") != F.col("b")))
+        edges = written(smaller.union(lowest.select("a", F.col("low").alias("b"))).distinct(), str(rounds))
+        before, now = now, state(edges)
+    return (nodes.select("node").distinct().join(edges.withColumnsRenamed({"a": "node", "b": "_low"}), "node", "left")
+            .select("node", F.coalesce("_low", "node").alias("component")))
 
 
 def station_components(trips: DataFrame) -> DataFrame:
