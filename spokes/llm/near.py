@@ -14,7 +14,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokes.llm.words import hashed_words, mixed, text_bytes, window_hashes
@@ -28,8 +28,8 @@ BANDS, BAND_ROWS = 25, 4
 BATCH = 20
 # How unlikely a similar pair must be before it is dropped.
 MISS_PROBABILITY = 1e-5
-# Members of a bucket that all others of it are compared with in one round.
-PIVOTS = 2
+# Shingles in one block of documents that are compared with all of another block.
+BLOCK_SHINGLES = 200_000
 
 _DRAW = mixed(np.arange(1, 2 * BANDS * BAND_ROWS + 1, dtype=np.uint64)).astype(np.uint32).reshape(2, -1)
 
@@ -91,10 +91,13 @@ def fewest_matches(compared: int, similarity: float, miss: float) -> int:
     return compared
 
 
+def match_limits(percent: int) -> list[int]:
+    return [fewest_matches(n, percent / 100, MISS_PROBABILITY) for n in range(BATCH, BANDS * BAND_ROWS + 1, BATCH)]
+
+
 def plausible(pairs: DataFrame, percent: int) -> DataFrame:
-    """The rows of ``pairs`` whose signatures (signature_a, signature_b) may belong
-    to similar sets, with ``matches``; the signatures are left out."""
-    limits = [fewest_matches(n, percent / 100, MISS_PROBABILITY) for n in range(BATCH, BANDS * BAND_ROWS + 1, BATCH)]
+    """The pairs (a, b) whose signatures (signature_a, signature_b) may belong to similar sets."""
+    limits = match_limits(percent)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,11 +110,10 @@ def plausible(pairs: DataFrame, percent: int) -> DataFrame:
                 part = slice(k * BATCH, (k + 1) * BATCH)
                 matches[left] += (a[left, part] == b[left, part]).sum(1)
                 left = left[matches[left] >= limit]
-            yield pa.RecordBatch.from_arrays([batch.column("a").take(pa.array(left)), batch.column("b").take(pa.array(left)),
-                                              pa.array(matches[left])], ["a", "b", "matches"])
+            yield batch.select(["a", "b"]).take(pa.array(left))
 
     kind = pairs.schema["a"].dataType.simpleString()
-    return pairs.select("a", "b", "signature_a", "signature_b").mapInArrow(compare, f"a {kind}, b {kind}, matches bigint")
+    return pairs.select("a", "b", "signature_a", "signature_b").mapInArrow(compare, f"a {kind}, b {kind}")
 
 
 def similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -135,6 +137,65 @@ def similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
     return both.select("a", "b", "text_a", "text_b").mapInArrow(confirm, f"a {kind}, b {kind}")
 
 
+def compare_blocks(members: DataFrame, size: int, percent: int) -> DataFrame:
+    """The similar pairs (a, b) across components within each candidate cluster.
+
+    ``members`` has id, cluster, component, n_shingles, signature and text. The
+    cluster's largest component is linked already; its members meet only the
+    others. Both sides are dealt by hash into blocks of bounded size, and each
+    task compares two blocks, so no cluster meets in one task.
+    """
+    counts = members.groupBy("cluster", "component").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("m"))
+    clusters = (counts.groupBy("cluster").agg(F.max_by("component", F.struct("n", "component")).alias("core"),
+                                              F.sum("m").alias("m"), F.max_by("m", F.struct("n", "component")).alias("core_m"),
+                                              F.count(F.lit(1)).alias("parts")).where("parts > 1")
+                .select("cluster", "core", F.ceil(F.col("core_m") / BLOCK_SHINGLES).cast("int").alias("cores"),
+                        F.ceil((F.col("m") - F.col("core_m")) / BLOCK_SHINGLES).cast("int").alias("others")))
+    # Blocks 0 to others - 1 hold the others, the next ones the largest component.
+    other = F.col("component") != F.col("core")
+    block = F.when(other, F.pmod(F.xxhash64("id"), "others")).otherwise(F.col("others") + F.pmod(F.xxhash64("id"), "cores")).cast("int")
+    partners = F.when(F.col("block") < F.col("others"), F.sequence(F.lit(0), F.col("others") + F.col("cores") - 1)
+                      ).otherwise(F.sequence(F.lit(0), F.col("others") - 1))
+    dealt = (members.join(clusters, "cluster").withColumn("block", block).withColumn("partner", F.explode(partners))
+             .withColumns({"x": F.least("block", "partner"), "y": F.greatest("block", "partner")}))
+    limits = match_limits(percent)
+
+    def compare(rows: pa.Table) -> pa.Table:
+        block = rows.column("block").to_numpy()
+        component = rows.column("component").combine_chunks().dictionary_encode().indices.to_numpy()
+        signature = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint16).reshape(len(block), -1)
+        left, right = (np.flatnonzero(block == edge) for edge in (block.min(), block.max()))
+        a, b = [], []
+        for i in left:  # one document against a whole block
+            near = right[(component[right] != component[i]) & ((right > i) | (block[right] != block[i]))]
+            matches = np.zeros(len(near), np.int64)
+            for k, limit in enumerate(limits):
+                part = slice(k * BATCH, (k + 1) * BATCH)
+                matches = matches + (signature[near, part] == signature[i, part]).sum(1)
+                near, matches = near[matches >= limit], matches[matches >= limit]
+            a.append(np.full(len(near), i))
+            b.append(near)
+        a, b = np.concatenate(a), np.concatenate(b)
+        used = np.unique(np.concatenate([a, b]))
+        sets = dict(zip(used.tolist(), shingle_sets(rows.column("text").take(pa.array(used)), size)))
+        good = np.zeros(len(a), bool)
+        for i in np.unique(a):
+            own = sets[i]
+            pairs = np.flatnonzero(a == i)
+            others = [sets[j] for j in b[pairs].tolist()]
+            lengths = np.array([len(x) for x in others])
+            them = np.concatenate(others)
+            at = np.minimum(np.searchsorted(own, them), len(own) - 1)
+            shared = np.add.reduceat((own[at] == them).astype(np.int64), np.cumsum(lengths) - lengths)
+            good[pairs] = 100 * shared >= percent * (len(own) + lengths - shared)
+        ids = rows.column("id").combine_chunks()
+        return pa.table({"a": ids.take(pa.array(a[good])), "b": ids.take(pa.array(b[good]))})
+
+    kind = members.schema["id"].dataType.simpleString()
+    return (dealt.select("cluster", "x", "y", "block", "id", "component", "signature", "text")
+            .groupBy("cluster", "x", "y").applyInArrow(compare, f"a {kind}, b {kind}"))
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", size: int = SHINGLE_WORDS,
                     percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """(id, n_shingles, component_id, kept) for each row of ``docs`` (id, text).
@@ -145,10 +206,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", size: int = SHIN
     linked with nothing. Rows that repeat an id count as one document. A row
     without id is kept, as its own group with a null component.
 
-    Within a bucket of candidates, the members that share most buckets are
-    compared with all others; those they do not link form the bucket of the
-    next round, until none is left. So a group of copies costs rounds and
-    not the square of its size.
+    In each bucket of candidates, the member that shares most buckets is first
+    compared with all others; that links most of a group of copies. Only
+    documents that are still apart, though buckets connect them, are then
+    compared with each other, in blocks.
     """
     rows = staged(sketches(docs, id_column, size), "near_sketches")
     classes = (rows.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
@@ -156,35 +217,27 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", size: int = SHIN
     reps = rows.join(classes.select(F.col("rep").alias("id")).distinct(), "id", "left_semi").where("n_shingles > 0")
     buckets = reps.select("id", F.explode("bands").alias("bucket")).distinct()
     sizes = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = buckets.join(sizes, "bucket")
+    shared = staged(buckets.join(sizes, "bucket"), "near_buckets")
     ties = shared.groupBy("id").agg(F.sum("n").alias("ties"))
-    members = staged(shared.join(ties, "id").select("bucket", "id", "ties"), "near_members")
-    texts = staged(docs.select(F.col(id_column).alias("id"), "text")
-                   .join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "near_texts")
-    signatures = reps.select("id", "signature").join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
-    nodes = classes.select(F.col("rep").alias("node"))
-    links = None
-    while not members.isEmpty():
-        order = Window.partitionBy("bucket").orderBy(F.desc("ties"), "id")
-        pivots = (members.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= PIVOTS)
-                  .select("bucket", F.col("id").alias("a")))
-        pairs = members.join(pivots, "bucket").where("a != id").select("a", F.col("id").alias("b"))
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        signed = (pairs.join(signatures.withColumnsRenamed({"id": "a", "signature": "signature_a"}), "a")
-                  .join(signatures.withColumnsRenamed({"id": "b", "signature": "signature_b"}), "b"))
-        found = staged(similar(plausible(signed, percent), texts, size, percent), "near_links")
-        links = found if links is None else links.union(found)
-        groups = staged(connected_components(nodes, links), "near_groups")
-        # Who is not in a pivot's group yet meets the others like it.
-        placed = members.join(groups.withColumnRenamed("node", "id"), "id")
-        done = pivots.join(groups.withColumnRenamed("node", "a"), "a").select("bucket", "component").distinct()
-        rest = placed.join(done, ["bucket", "component"], "left_anti")
-        several = rest.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-        members = staged(rest.join(several, "bucket", "left_semi").select("bucket", "id", "ties"), "near_members")
-    if links is None:
-        groups = nodes.distinct().withColumn("component", F.col("node"))
-    of_class = classes.join(groups, classes["rep"] == groups["node"]).select("n_shingles", "set_a", "set_b", "component")
-    component: Column = F.coalesce("component", "id")
+    pivots = (shared.join(ties, "id").groupBy("bucket")
+              .agg(F.max_by("id", F.struct("ties", "id")).alias("a")))
+    pairs = staged(shared.join(pivots, "bucket").where("a != id").select("a", F.col("id").alias("b")).distinct(), "near_pairs")
+    linked = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    members = staged(reps.select("id", "n_shingles", "signature").join(linked, "id", "left_semi").dropDuplicates(["id"])
+                     .join(docs.select(F.col(id_column).alias("id"), "text"), "id").dropDuplicates(["id"]), "near_members")
+    signature, texts = members.select("id", "signature"), members.select("id", "text")
+    signed = (pairs.join(signature.withColumnsRenamed({"id": "a", "signature": "signature_a"}), "a")
+              .join(signature.withColumnsRenamed({"id": "b", "signature": "signature_b"}), "b"))
+    links = staged(similar(plausible(signed, percent), texts, size, percent), "near_links")
+    nodes = members.select(F.col("id").alias("node"))
+    groups = connected_components(nodes, links)
+    clusters = connected_components(nodes, pairs).withColumnRenamed("component", "cluster")
+    apart = members.join(groups.join(clusters, "node").withColumnRenamed("node", "id"), "id")
+    more = staged(compare_blocks(apart, size, percent), "near_links")
+    found = connected_components(nodes, links.union(more)).withColumnsRenamed({"node": "rep", "component": "_group"})
+    of_class = (classes.join(found, "rep", "left")
+                .select("n_shingles", "set_a", "set_b", F.coalesce("_group", "rep").alias("_group")))
     return (rows.select("id", "n_shingles", "set_a", "set_b").join(of_class, ["n_shingles", "set_a", "set_b"], "left")
-            .select(F.col("id").alias(id_column), "n_shingles", F.when(F.col("id").isNotNull(), component).alias("component_id"))
+            .select(F.col("id").alias(id_column), "n_shingles",
+                    F.when(F.col("id").isNotNull(), F.coalesce("_group", "id")).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col(id_column) == F.col("component_id"), F.lit(True))))
