@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spokes.llm.words import SPACE, hashed_words, text_bytes
+from spokes.llm.words import SPACE, hashed_words, row_groups, text_bytes
 
 UNDETERMINED = "und"
 TRIGRAM_BUCKETS = 1 << 16
@@ -69,15 +69,6 @@ def _trigrams(data: np.ndarray) -> np.ndarray:
     return (mixed * np.uint32(0x27D4EB2F)) >> np.uint32(16)
 
 
-def _groups(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Ranges of rows that hold about GROUP_BYTES each, one row at least."""
-    row = 0
-    while row < len(offsets) - 1:
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + GROUP_BYTES, "right")) - 1)
-        yield row, end
-        row = end
-
-
 def fit_language_model(labelled: DataFrame) -> LanguageModel:
     """Counts trigrams and scripts over all rows of ``labelled`` (text, lang).
 
@@ -205,7 +196,7 @@ def label_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWIT
         model = shared.value
         kinds = pa.array(names)
         for whole in batches:
-            for lo, hi in _groups(text_bytes(whole.column("text"))[1]):
+            for lo, hi in row_groups(text_bytes(whole.column("text"))[1], GROUP_BYTES):
                 batch = whole.slice(lo, hi - lo)
                 data, offsets = text_bytes(batch.column("text"))
                 _, first, bounds = hashed_words(data, offsets, False)

@@ -9,6 +9,7 @@ from spokes.llm.decontaminate import find_passages
 from spokes.llm.language import fit_language_model, label_languages
 from spokes.llm.near import near_duplicates
 from spokes.llm.quality import breaks_rules, judge, rule_statistics
+from spokes.llm.repeats import remove_repeats
 from spokes.llm.work import staged, table
 
 
@@ -43,3 +44,9 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by similar sets of four-word shingles."""
     return near_duplicates(table(spark, data_dir, "documents"), size=4)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages that an earlier one has."""
+    return remove_repeats(table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

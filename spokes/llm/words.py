@@ -7,6 +7,7 @@ different words share one with a probability of about 2**-60.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -60,6 +61,15 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)), offsets
 
 
+def row_groups(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """Ranges of rows that hold about ``size`` bytes each, one row at least."""
+    row = 0
+    while row < len(offsets) - 1:
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
+        yield row, end
+        row = end
+
+
 def _cut(data: np.ndarray, at: int, end: int) -> int:
     """The first white space from ``at`` on, or ``end``."""
     while at < end:
