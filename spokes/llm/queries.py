@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from spokes.llm.decontaminate import find_passages
 from spokes.llm.language import fit_language_model, label_languages
 from spokes.llm.near import near_duplicates
+from spokes.llm.packing import pack
 from spokes.llm.quality import breaks_rules, judge, rule_statistics
 from spokes.llm.repeats import remove_repeats
+from spokes.llm.secrets import scan_versions, spans_text
 from spokes.llm.work import staged, table
+from spokes.workspace import run_folder
 
 
 def fold(doc_id: str, folds: int) -> Column:
@@ -50,3 +53,21 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages that an earlier one has."""
     return remove_repeats(table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document goes in the training sequences."""
+    return pack(table(spark, data_dir, "documents"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document, with a ledger that starts empty."""
+    found = scan_versions(table(spark, data_dir, "documents").select("doc_id", "text"), run_folder(spark, "secret_ledger"))
+    spans, base = F.col("secret_spans"), ("assign", "access", "hex")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, base),
+                        F.sha2(spans_text(F.filter(spans, lambda s: s["kind"].isin(*base))), 256).alias("base_sha256"),
+                        spans_text(spans).alias("spans"))
