@@ -9,6 +9,7 @@ from spokes.llm.decontaminate import find_passages
 from spokes.llm.language import fit_language_model, label_languages
 from spokes.llm.near import near_duplicates
 from spokes.llm.packing import pack
+from spokes.llm.pseudonyms import pseudonymize
 from spokes.llm.quality import breaks_rules, judge, rule_statistics
 from spokes.llm.repeats import remove_repeats
 from spokes.llm.secrets import scan_versions, spans_text
@@ -71,3 +72,10 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *map(count, base),
                         F.sha2(spans_text(F.filter(spans, lambda s: s["kind"].isin(*base))), 256).alias("base_sha256"),
                         spans_text(spans).alias("spans"))
+
+
+def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with personal data replaced, by the key that the session's
+    setting spark.spokes.pseudonymKey holds."""
+    key = spark.conf.get("spark.spokes.pseudonymKey", "corpus")
+    return pseudonymize(table(spark, data_dir, "documents").select("doc_id", "text"), key)
