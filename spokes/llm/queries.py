@@ -12,6 +12,7 @@ from spokes.llm.packing import pack
 from spokes.llm.pseudonyms import pseudonymize
 from spokes.llm.quality import breaks_rules, judge, rule_statistics
 from spokes.llm.repeats import remove_repeats
+from spokes.llm.scoring import score_texts
 from spokes.llm.secrets import scan_versions, spans_text
 from spokes.llm.work import staged, table
 from spokes.workspace import run_folder
@@ -79,3 +80,10 @@ def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     setting spark.spokes.pseudonymKey holds."""
     key = spark.conf.get("spark.spokes.pseudonymKey", "corpus")
     return pseudonymize(table(spark, data_dir, "documents").select("doc_id", "text"), key)
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is to a language model of six sevenths of them."""
+    docs = table(spark, data_dir, "documents")
+    held_out = fold("doc_id", 7) == 2
+    return score_texts(docs, ~held_out).withColumn("held_out", held_out)
