@@ -16,7 +16,7 @@ import numpy as np
 WINDOW, SCORED = 32, 16
 WIDTH, HIDDEN = 16, 32
 # The first half of the classes holds subwords that begin a word.
-CLASSES = 128
+CLASSES = 256
 STEPS, BATCH_WINDOWS, RATE = 500, 256, 0.01
 WINDOWS_AT_ONCE = 512
 
@@ -65,8 +65,8 @@ def windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 _FUTURE = np.arange(WINDOW)[None, :] > np.arange(WINDOW - SCORED, WINDOW)[:, None]
 
 
-def forward(w: dict[str, np.ndarray], inputs: np.ndarray, valid: np.ndarray) -> tuple[np.ndarray, tuple]:
-    """Log probabilities of the classes (windows, SCORED, CLASSES), and what training needs."""
+def context(w: dict[str, np.ndarray], inputs: np.ndarray, valid: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The hidden layer at each scored place, last of all that training needs."""
     x = w["subword"][inputs] + w["place"]
     late = x[:, -SCORED:]
     q, k, v = late @ w["query"], x @ w["key"], x @ w["value"]
@@ -76,18 +76,15 @@ def forward(w: dict[str, np.ndarray], inputs: np.ndarray, valid: np.ndarray) ->
     np.exp(scores, out=scores)
     scores /= scores.sum(2, keepdims=True)
     both = np.concatenate([late, scores @ v], 2)
-    hidden = np.tanh(both @ w["mix"] + w["mix_bias"])
-    out = hidden @ w["out"] + w["out_bias"]
-    out -= out.max(2, keepdims=True)
-    out -= np.log(np.exp(out).sum(2, keepdims=True))
-    return out, (x, late, q, k, v, scores, both, hidden)
+    return x, late, q, k, v, scores, both, np.tanh(both @ w["mix"] + w["mix_bias"])
 
 
 def gradients(w: dict[str, np.ndarray], inputs: np.ndarray, valid: np.ndarray, wanted: np.ndarray) -> dict[str, np.ndarray]:
     """Of the mean loss over the scored places."""
-    out, (x, late, q, k, v, attention, both, hidden) = forward(w, inputs, valid)
+    x, late, q, k, v, attention, both, hidden = context(w, inputs, valid)
     counted = valid[:, -SCORED:, None]
-    d = np.exp(out)
+    d = np.exp(hidden @ w["out"] + w["out_bias"])
+    d /= d.sum(2, keepdims=True)
     np.put_along_axis(d, wanted[:, :, None], np.take_along_axis(d, wanted[:, :, None], 2) - 1, 2)
     d = (d * counted / counted.sum()).astype(np.float32)
     flat = lambda a: a.reshape(-1, a.shape[-1])
@@ -133,6 +130,9 @@ def train(ids: np.ndarray, lengths: np.ndarray, begins_word: np.ndarray, seed: i
             mean[k] += 0.1 * (g[k] - mean[k])
             square[k] += 0.01 * (g[k] ** 2 - square[k])
             w[k] -= rate * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-8)
+        # Hidden values lie between -1 and 1, so no class's sum can overflow its exponential.
+        w["out"] *= np.minimum(1, 70 / np.maximum(np.abs(w["out"]).sum(0), 1e-6))
+        np.clip(w["out_bias"], -15, 15, out=w["out_bias"])
     return AttentionModel(w, kind, within)
 
 
@@ -148,11 +148,16 @@ def score(model: AttentionModel, ids: np.ndarray, lengths: np.ndarray) -> tuple[
     places, valid = windows(lengths)
     before = previous(ids, lengths)
     chance, begin = np.zeros(len(ids)), np.zeros(len(ids))
+    w = model.weights
+    # One product gives the sums over all classes and over those that begin words.
+    sums = np.stack([np.ones(CLASSES), np.arange(CLASSES) < CLASSES // 2], 1).astype(np.float32)
     for lo in range(0, len(places), WINDOWS_AT_ONCE):
         at, ok = places[lo:lo + WINDOWS_AT_ONCE], valid[lo:lo + WINDOWS_AT_ONCE]
-        out, _ = forward(model.weights, before[at], ok)
-        here, counted = at[:, -SCORED:], ok[:, -SCORED:]
-        own = np.take_along_axis(out, model.kind[ids[here]][:, :, None], 2)[:, :, 0]
-        chance[here[counted]] = own[counted]
-        begin[here[counted]] = np.log(np.exp(out[:, :, :CLASSES // 2]).sum(2))[counted]
+        hidden = context(w, before[at], ok)[-1][ok[:, -SCORED:]]
+        here = at[:, -SCORED:][ok[:, -SCORED:]]
+        out = hidden @ w["out"] + w["out_bias"]
+        own = out[np.arange(len(out)), model.kind[ids[here]]]
+        total = np.log(np.exp(out, out=out) @ sums)
+        chance[here] = own - total[:, 0]
+        begin[here] = total[:, 1] - total[:, 0]
     return chance + model.within[ids], begin

@@ -1,7 +1,7 @@
 """Probability of whole texts under a language model trained on the corpus.
 
-The attention model spells words out of subwords. A word that is frequent in
-the training texts also gets its share of their words, so the model joins
+The attention model spells words out of subwords. A word that the training
+texts hold also gets its share of their words, so the model joins
 what the whole corpus says about words with what the context says about
 spelling. Word counts cover all training texts.
 """
@@ -28,7 +28,7 @@ SAMPLE_TEXTS = 1500
 # Words that every task knows the count of; others are joined.
 FREQUENT_WORDS = 100_000
 # How much of a word's probability comes from the word counts.
-WORD_SHARE = 0.8
+WORD_SHARE = 0.5
 COUNTED_AT_ONCE = 1_000_000
 GROUP_BYTES = 2 << 20
 
@@ -73,6 +73,7 @@ def score_texts(docs: DataFrame, learn: Column, tokenizer_dir: str | None = None
     ends = docs.where("learn").count()
     words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     total, base = words + ends, np.log10(words + ends + distinct + (ends > 0) + 1)
+    share = WORD_SHARE if total else 0.0
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
     frequent = dict(zip(map(bytes, top["word"]), top["n"].tolist()))
 
@@ -103,25 +104,29 @@ def score_texts(docs: DataFrame, learn: Column, tokenizer_dir: str | None = None
                     # A word is its subwords, given that a word begins, and that another begins after them.
                     spelt = np.add.reduceat(chance[at:at + first[-1] + 1], first) - begin[at + first]
                     spelt[:-1] += begin[at + first[1:]]
-                    share = WORD_SHARE if total else 0.0
-                    mixed = np.log(share * n / max(total, 1) + (1 - share) * np.exp(np.maximum(spelt, -600)))
-                    out["score"].append(float(mixed.sum() / np.log(10)))
+                    spelt = (1 - share) * np.exp(np.maximum(spelt, -600))
+                    known = n > 0
+                    known[-1] = True
+                    out["score"].append(float(np.log10(share * n / max(total, 1) + spelt)[known].sum()))
                     out["known"].append(float(np.log10(n + 1).sum()))
                     out["n_known"].append(int(np.count_nonzero(n)))
                     out["n_tokens"].append(len(words) + 1)
-                    out["rare"].append(list(Counter(w for w in words if w not in frequent).items()))
+                    out["rare"].append([(words[i], float(spelt[i])) for i in np.flatnonzero(~known).tolist()])
                     out["row"].append(row)
                     row += 1
-                rare = pa.array(out.pop("rare"), pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())])))
+                rare = pa.array(out.pop("rare"), pa.list_(pa.struct([("word", pa.binary()), ("spelt", pa.float64())])))
                 yield pa.RecordBatch.from_arrays([batch.column("id"), *map(pa.array, out.values()), rare], ["id", *out, "rare"])
 
     kind = docs.schema["id"].dataType.simpleString()
     rated = staged(docs.select("id", "text").mapInArrow(
-        rate, f"id {kind}, row bigint, n_tokens bigint, n_known bigint, known double, score double, rare array<struct<word:binary,n:bigint>>"),
+        rate, f"id {kind}, row bigint, n_tokens bigint, n_known bigint, known double, score double, rare array<struct<word:binary,spelt:double>>"),
         "text_scores")
-    rare = (rated.select("row", F.inline("rare")).join(counts.withColumnRenamed("n", "times"), "word")
-            .groupBy("row").agg(F.sum("n").alias("more"), F.sum(F.col("n") * F.log10(F.col("times") + 1)).alias("more_known")))
+    times = F.coalesce("n", F.lit(0))
+    rare = (rated.select("row", F.inline("rare")).join(counts, "word", "left").groupBy("row")
+            .agg(F.count("n").alias("more"), F.sum(F.log10(times + 1)).alias("more_known"),
+                 F.sum(F.log10(share / max(total, 1) * times + F.col("spelt"))).alias("more_score")))
     return rated.join(rare, "row", "left").select(
         F.col("id").alias(id_column), "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
-        (F.col("known") + F.coalesce("more_known", F.lit(0.0)) - F.col("n_tokens") * float(base)).alias("base_score"), "score")
+        (F.col("known") + F.coalesce("more_known", F.lit(0.0)) - F.col("n_tokens") * float(base)).alias("base_score"),
+        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"))
