@@ -167,7 +167,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     # One read of the texts sets those with anchors aside; the others are whole already.
     marked = staged(source.join(found, "text_key", "left"), "repeat_anchors")
     near = marked.where("anchors is not null")
-    repeats = positions(near.dropDuplicates(["text_key"]).mapInArrow(near_runs, DEALT), later, "repeats")
+    repeats = positions(near.mapInArrow(near_runs, DEALT), later, "repeats")
     whole = marked.where("anchors is null").select("id", "text", F.lit(None).cast("array<binary>").alias("repeats"))
     rest = near.select("id", "text", "text_key").join(repeats, "text_key", "left").select("id", "text", "repeats")
     return (whole.unionByName(rest).mapInArrow(cut, "id bigint, n_words bigint, n_removed bigint, kept_text string")
