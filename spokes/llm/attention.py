@@ -2,8 +2,8 @@
 
 The model predicts the class of the next subword from the ones before it,
 and the subword from its class (classes group subwords with like
-neighbours). Texts are cut into overlapping windows: the first half of a
-window is context only, each subword of the second half is scored once.
+neighbours). Texts are cut into overlapping windows: the first part of a
+window is context only, each subword after it is scored once.
 """
 
 from __future__ import annotations
@@ -13,10 +13,10 @@ from dataclasses import dataclass
 import numpy as np
 
 # Subwords in a window, and those of them that it scores.
-WINDOW, SCORED = 32, 16
+WINDOW, SCORED = 24, 16
 WIDTH, HIDDEN = 16, 32
 # The first half of the classes holds subwords that begin a word.
-CLASSES = 256
+CLASSES = 128
 STEPS, BATCH_WINDOWS, RATE = 500, 256, 0.01
 WINDOWS_AT_ONCE = 512
 

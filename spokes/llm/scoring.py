@@ -54,7 +54,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 def _ids(subwords: Subwords, words: list[bytes], end: int) -> tuple[np.ndarray, np.ndarray]:
     """(subword ids of words and a closing end, the first id's place of each)."""
-    cuts = [subwords.cuts[w.decode("utf-8", "replace")] for w in words]
+    cuts = list(map(subwords.cuts.__getitem__, b" ".join(words).decode("utf-8", "replace").split(" "))) if words else []
     sizes = np.fromiter(map(len, cuts), np.int64, len(cuts)) // 4
     return np.append(np.frombuffer(b"".join(cuts), "<u4"), end).astype(np.int64), np.append(0, np.cumsum(sizes))
 
