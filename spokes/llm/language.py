@@ -124,7 +124,7 @@ def word_scores(model: LanguageModel, data: np.ndarray, first: np.ndarray, end:
         script = np.maximum.reduceat(SCRIPT_OF_BYTE[part], at - at[0])
         fits = model.written_in.T[script]
         evidence = np.add.reduceat(model.scores[_trigrams(part)], at - at[0], axis=0)
-        evidence -= evidence.max(1, keepdims=True)
+        evidence -= evidence.max(1, keepdims=True, initial=-1e9)
         known = fits.any(1, keepdims=True)
         here = np.concatenate([np.where(fits, evidence, -30), np.where(known, np.float32(-30), np.float32(0))], 1)
         here[script == 0] = 0
