@@ -10,7 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Trip time text as written by the sources: 'yyyy-MM-dd HH:mm:ss', nothing else.
-WALLCLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+WALLCLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+# A printed decimal number once its thousands separators are gone.
+NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)\z"
 
 # Mean Earth radius in kilometres used for great-circle distances.
 EARTH_RADIUS_KM = 6371.0088
@@ -50,10 +52,11 @@ def wallclock_seconds(start: Column | str, end: Column | str, source_zone: str |
 def parse_printed_number(text: Column | str) -> Column:
     """Read a number printed with thousands separators ('3,112.0').
 
-    Commas are removed and the rest is read as a double; unreadable text
-    such as 'n/a' is NULL rather than an error.
+    Commas are removed and the rest is read as a double. All that is not a
+    plain decimal number is NULL: 'n/a', but also 'NaN', 'Infinity' or '12d'.
     """
-    return F.regexp_replace(_col(text), ",", "").try_cast("double")
+    digits = F.regexp_replace(_col(text), ",", "")
+    return F.when(digits.rlike(NUMBER_PATTERN), digits.try_cast("double"))
 
 
 def rider_class(member_casual: Column | str) -> Column:

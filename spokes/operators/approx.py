@@ -56,12 +56,15 @@ def stratified_sample(trips: DataFrame, fraction: float = 0.01, seed: int = 7) -
     """Each trip with a year kept independently with probability ``fraction``.
 
     Every month is sampled at the same rate, so each month's share of the
-    sample follows its share of the trips. The same seed over the same
-    input files gives the same sample.
+    sample follows its share of the trips. A hash of the trip and ``seed``
+    decides, so the same trips give the same sample however their files are
+    laid out. Copies of one trip are decided one by one.
     """
-    kept = trips.where(F.col("year").isNotNull())
-    return (kept.sample(withReplacement=False, fraction=fraction, seed=seed)
-            .select("ride_id", "year", "month", "start_station_id", "member_casual", "tripduration"))
+    columns = ["ride_id", "year", "month", "start_station_id", "member_casual", "tripduration"]
+    counted = trips.where(F.col("year").isNotNull()).groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    draw = F.pmod(F.xxhash64(F.lit(seed), *columns, "_copy"), F.lit(1 << 30)) / (1 << 30)
+    return copies.where(draw < fraction).select(*columns)
 
 
 def duration_quantiles_by_class(trips: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def _extrapolate(x0: DataFrame, x1: DataFrame, x2: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-12,
-             max_rounds: int = 1000, rounds_per_check: int = 10) -> DataFrame:
+             rounds_per_check: int = 10) -> DataFrame:
     """Weighted PageRank of the nodes of ``edges`` (src, dst, w).
 
     r(v) = (1 - d)/N + d * (sum over u of r(u) w(u,v)/W(u) + D/N), where D
@@ -62,8 +62,9 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-12,
     Every ``rounds_per_check`` rounds the last three iterates are
     checkpointed, the one-round L1 change is tested against ``tol``, and
     an Aitken extrapolation (as used to accelerate PageRank by Kamvar et
-    al., 2003) restarts the iteration near the limit: on station networks
-    this needs 20-70 rounds instead of about 170. Returns (node, rank).
+    al., 2003) restarts the iteration near the limit. Each round shrinks the
+    change by ``damping`` at least, so the loop ends without a round limit.
+    Returns (node, rank).
     """
     from pyspark import StorageLevel
 
@@ -97,17 +98,14 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-12,
                      .alias("x")))
 
     x = probs.select("dst").distinct().withColumn("x", teleport).checkpoint()
-    done = 0
-    while done < max_rounds:
+    while True:
         for _ in range(max(0, rounds_per_check - 3)):
             x = step(x)
-            done += 1
         # The block's first iterate is checkpointed to the shared folder; the
         # next two are only cached, since rebuilding them is one round each.
         x8 = x.checkpoint()
         x9 = step(x8).persist(StorageLevel.MEMORY_AND_DISK)
         x10 = step(x9).persist(StorageLevel.MEMORY_AND_DISK)
-        done += 3
         change = (x10.join(x9.withColumnRenamed("x", "_old"), "dst")
                   .agg(F.sum(F.abs(F.col("x") - F.col("_old")))).first()[0])
         if change is None or change < tol:
