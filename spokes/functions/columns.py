@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # Trip time text as written by the sources: 'yyyy-MM-dd HH:mm:ss', nothing else.
 WALLCLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 # A printed decimal number once its thousands separators are gone.
-NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)\z"
+NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 # Mean Earth radius in kilometres used for great-circle distances.
 EARTH_RADIUS_KM = 6371.0088
