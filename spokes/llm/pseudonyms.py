@@ -2,8 +2,9 @@
 
 A keyed Feistel network permutes all values of a format among themselves.
 So equal values get equal pseudonyms in every document, different values
-stay different, and a card number with a right check digit, an address or a
-date stays a valid one. Everything runs in DataFrame functions.
+stay different, and a card number, an address or a date stays a valid one.
+Digits that fail validation (a wrong check digit, a 31st of February) are no
+personal data and stay. Everything runs in DataFrame functions.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ FORMATS = {
     "address": rf"(?<![0-9.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?[0-9])",
     "date": r"(?<![0-9-])(?:19|20)[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9-])",
     "phone": r"(?<![0-9+])\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])",
+    "local": r"(?<![0-9+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[.-][0-9]{4}(?![0-9-])",
     "social": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "card": r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9])",
 }
@@ -66,13 +68,22 @@ def _filled(template: Column, digits: Column) -> Column:
     return done["text"]
 
 
+def _is_kind(value: Column, *kinds: str) -> Column:
+    return value.rlike("|".join(f"^(?:{FORMATS[kind]})$" for kind in kinds))
+
+
+def is_valid(value: Column) -> Column:
+    """Whether a matched value is a real date, or has the right check digit if it is like a card number."""
+    digits = F.regexp_replace(value, "[^0-9]", "")
+    return (F.when(_is_kind(value, "card"), check_sum(F.concat(digits, F.lit("0"))) == 0)
+            .when(_is_kind(value, "date"), F.try_to_date(value, "yyyy-MM-dd").isNotNull()).otherwise(True))
+
+
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one matched value."""
+    """The pseudonym of one valid value."""
     digits = F.regexp_replace(value, "[^0-9]", "")
-    payload, last = F.substring(digits, F.lit(1), F.length(digits) - 1), F.substring(digits, F.length(digits), F.lit(1))
-    moved = permuted_digits(payload, key, "card")
-    # The check digit keeps its distance from the right one: valid numbers stay valid, no two meet.
-    card = F.concat(moved, F.pmod(last.cast("int") + check_sum(payload) - check_sum(moved), F.lit(10)).cast("string"))
+    moved = permuted_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key, "card")
+    card = F.concat(moved, F.pmod(-check_sum(moved), F.lit(10)).cast("string"))
     octets = F.transform(F.split(value, r"\."), lambda o: o.cast("bigint"))
     pair = permuted(octets[0] * 256 + octets[1], octets[2] * 256 + octets[3], (F.lit(65536), F.lit(65536)), key, "address")
     address = F.concat_ws(".", F.floor(pair["a"] / 256), pair["a"] % 256, F.floor(pair["b"] / 256), pair["b"] % 256)
@@ -81,16 +92,14 @@ def pseudonym(value: Column, key: str) -> Column:
     date = F.date_add(F.lit(FIRST_DATE).cast("date"), (moved_day["a"] * DATE_SIDES[1] + moved_day["b"]).cast("int")).cast("string")
     name = F.substring(F.sha2(F.concat_ws(":", F.lit(key), F.lower(value)), 256), 1, 12)
 
-    def is_kind(kind: str) -> Column:
-        return value.rlike(f"^(?:{FORMATS[kind]})$")
-
     country = F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ .(-])", 0)
     number = F.substring(value, F.length(country) + 1, F.length(value))
-    return (F.when(is_kind("email"), F.concat(name, F.lit("@"), F.substring_index(value, "@", -1)))
-            .when(is_kind("address"), address)
-            .when(is_kind("date"), F.coalesce(date, value))
-            .when(is_kind("phone"), F.concat(country, _filled(number, permuted_digits(F.regexp_replace(number, "[^0-9]", ""), key, "phone"))))
-            .when(is_kind("social"), _filled(value, permuted_digits(digits, key, "social")))
+    phone = F.concat(country, _filled(number, permuted_digits(F.regexp_replace(number, "[^0-9]", ""), key, "phone")))
+    return (F.when(_is_kind(value, "email"), F.concat(name, F.lit("@"), F.substring_index(value, "@", -1)))
+            .when(_is_kind(value, "address"), address)
+            .when(_is_kind(value, "date"), date)
+            .when(_is_kind(value, "phone", "local"), phone)
+            .when(_is_kind(value, "social"), _filled(value, permuted_digits(digits, key, "social")))
             .otherwise(_filled(value, card)))
 
 
@@ -99,13 +108,13 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
 
     Found are email and network addresses, ISO dates, phone, social security
     and card numbers. The country code of a phone number and the domain of an
-    email address stay. Digits that only look like a date (a 31st of
-    February) stay too. A null text stays null with 0 replaced. A column
-    ``n_replaced`` of ``docs`` is replaced. ``key`` decides the pseudonyms;
+    email address stay. So do digits that only look like a date or a card
+    number. A null text stays null with 0 replaced. A column ``n_replaced``
+    of ``docs`` is replaced. ``key`` decides the pseudonyms;
     who has it can undo those of numbers and dates.
     """
     found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
     between = F.split("text", ANY, -1)
-    mixed = F.zip_with(between, F.transform(found, lambda v: pseudonym(v, key)), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-    return (docs.withColumn("n_replaced", F.coalesce(F.size(found), F.lit(0)))
+    mixed = F.zip_with(between, F.transform(found, lambda v: F.when(is_valid(v), pseudonym(v, key)).otherwise(v)), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+    return (docs.withColumn("n_replaced", F.coalesce(F.size(F.filter(found, is_valid)), F.lit(0)))
             .withColumn("text", F.when(F.col("n_replaced") > 0, F.array_join(mixed, "")).otherwise(F.col("text"))))

@@ -193,7 +193,19 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert sum(sum(divmod(int(d) * (1 + k % 2), 10)) for k, d in enumerate(reversed(card))) % 10 == 0
     assert re.fullmatch(r"\d+ [0-9a-f]{12}@mail\.example \d+\.\d+\.\d+\.\d+", got[2])
     numbers = spark.range(1000).select("id", F.lpad(F.col("id").cast("string"), 13, "0").alias("text"))
-    assert pseudonymize(numbers, "key").select("text").distinct().count() == 1000
+    moved = pseudonymize(numbers, "key")
+    assert moved.select("text").distinct().count() == 1000 and moved.where("n_replaced = 1").count() == 100
+
+
+def test_only_valid_numbers_and_dates_are_personal(spark):
+    # Numbers are invented.
+    clean = ["order 4111111111111112 of 2023-02-31", "version 1.2.3.4.5, 12345-678", "", "sum 1234 5678"]
+    personal = ["call (555) 010-9999 now", "555-010-9999", "4111 1111 1111 1111"]
+    rows = spark.createDataFrame(list(enumerate(clean + personal)), "doc_id int, text string")
+    got = [(r.text, r.n_replaced) for r in pseudonymize(rows, "key").orderBy("doc_id").collect()]
+    assert got[:4] == [(text, 0) for text in clean]
+    for text, (new, n) in zip(personal, got[4:]):
+        assert n == 1 and new != text and re.sub("[0-9]", "9", new) == re.sub("[0-9]", "9", text)
 
 
 def test_fixity_audit_finds_only_damage(spark):
