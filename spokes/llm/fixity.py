@@ -61,7 +61,7 @@ def audit(first: DataFrame, second: DataFrame) -> DataFrame:
     levels = [tuple(staged(record_hashes(x), "fixity_hashes") for x in (first, second))]
     widest = max((x.agg(F.max("place")).first()[0] or 0) for x in levels[0])
     while widest > 0:
-        levels.append(tuple(map(_ranges, levels[-1])))
+        levels.append(tuple(staged(_ranges(x), "fixity_ranges") for x in levels[-1]))
         widest //= FANOUT
     differ = None
     for one, two in reversed(levels[1:]):
@@ -69,7 +69,7 @@ def audit(first: DataFrame, second: DataFrame) -> DataFrame:
             one, two = (x.withColumn("parent", F.floor(F.col("place") / FANOUT)).join(differ, ["archive", "parent"], "left_semi").drop("parent")
                         for x in (one, two))
         both = one.join(two.withColumnRenamed("hash", "other"), ["archive", "place"], "full")
-        differ = both.where(~F.col("hash").eqNullSafe(F.col("other"))).select("archive", F.col("place").alias("parent"))
+        differ = staged(both.where(~F.col("hash").eqNullSafe(F.col("other"))).select("archive", F.col("place").alias("parent")), "fixity_damage")
     one, two = levels[0]
     if differ is not None:
         one, two = (x.withColumn("parent", F.floor(F.col("place") / FANOUT)).join(differ, ["archive", "parent"], "left_semi").drop("parent")
