@@ -33,7 +33,7 @@ def save_report(df: DataFrame, folder: str, count_rows: bool = True) -> int | No
 
 def read_report(spark, folder: str, schema) -> DataFrame:
     """Read a report folder back with its declared schema."""
-    return (spark.read.schema(schema).option("header", True)
+    return (spark.read.schema(schema).option("header", True).option("multiLine", True)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .csv(folder))

@@ -1,7 +1,8 @@
 """Plain headed CSV trip files read with a declared schema.
 
 No type inference: the layout's schema is declared, so the scan is one
-pass and splits large files across tasks. Header names are checked
+pass. Quoted text may hold line breaks; therefore each file is read by one
+task, and large tables should come as many files. Header names are checked
 against the schema, text is kept as written (no trimming) and an empty
 field is NULL.
 """
@@ -17,6 +18,7 @@ def read_trip_csv(spark: SparkSession, paths, schema=LEGACY_SCHEMA) -> DataFrame
     """Rows of headed UTF-8 CSV files under ``paths`` in the given layout."""
     return (spark.read.schema(schema)
             .option("header", True)
+            .option("multiLine", True)
             .option("enforceSchema", False)
             .option("encoding", "UTF-8")
             .option("quote", '"')
@@ -42,7 +44,7 @@ def read_csv_inferred(spark: SparkSession, paths) -> DataFrame:
     loads. Layout detection then works on the column names
     (``spokes.operators.harmonize.harmonize``).
     """
-    return (spark.read.option("header", True).option("inferSchema", True)
+    return (spark.read.option("header", True).option("inferSchema", True).option("multiLine", True)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .csv(paths))
