@@ -143,17 +143,20 @@ def trips_rollup_month_class(trips: DataFrame) -> DataFrame:
     subtotal per month and a grand total, in one grouping-sets aggregate.
 
     ``level`` tells the rows apart ('detail', 'month', 'total'), since a
-    detail row's rider class can itself be NULL.
+    detail row's rider class can itself be NULL. A row that counts as no
+    trip is added, so that the total is there even without trips.
     """
-    dated = with_rider_class(trips.where(F.col("year").isNotNull()))
-    agg = dated.groupingSets(
+    columns = ("year", "month", "rider_class", "tripduration")
+    dated = with_rider_class(trips.where(F.col("year").isNotNull())).select(*columns, F.lit(1).alias("_n"))
+    no_trip = trips.sparkSession.range(1).select(*[F.lit(None).cast(dated.schema[c].dataType).alias(c) for c in columns], F.lit(0).alias("_n"))
+    agg = dated.union(no_trip).groupingSets(
         [["year", "month", "rider_class"], ["year", "month"], []],
         "year", "month", "rider_class",
     ).agg(F.grouping_id().alias("_gid"),
-          F.count(F.lit(1)).alias("trip_count"),
+          F.sum("_n").alias("trip_count"),
           F.avg("tripduration").alias("avg_trip_duration"))
     level = (F.when(F.col("_gid") == 0, F.lit("detail"))
              .when(F.col("_gid") == 1, F.lit("month"))
              .otherwise(F.lit("total")))
-    return agg.select(level.alias("level"), "year", "month", "rider_class",
-                      "trip_count", "avg_trip_duration")
+    return (agg.select(level.alias("level"), "year", "month", "rider_class", "trip_count", "avg_trip_duration")
+            .where("trip_count > 0 or level = 'total'"))

@@ -127,24 +127,22 @@ def daily_demand_forecast(trips: DataFrame, horizon_days: int = 7, history_weeks
     weekday over the last ``history_weeks`` weeks (days without trips count
     as zero).
 
-    One grouped aggregate over the trailing weeks; each (station, weekday)
-    mean is then placed on the forecast date with that weekday, so no
-    station x date grid is ever built.
+    Every station with a trip in those weeks has one row per forecast day.
+    One grouped aggregate over the trailing weeks counts each station's
+    weekdays, from which its days are then read off.
     """
     latest = trips.select(F.max("start_date")).scalar()
     first = F.date_sub(latest, 7 * history_weeks - 1)
     recent = trips.where(F.col("start_date").between(first, latest) & F.col("start_station_id").isNotNull())
-    per_weekday = (recent.groupBy(F.col("start_station_id").alias("station_id"),
-                                  F.dayofweek("start_date").alias("dow"))
-                   .agg(F.count(F.lit(1)).alias("trips")))
-    offset = F.pmod(F.col("dow") - F.dayofweek(latest) + F.lit(7), F.lit(7))
-    offset = F.when(offset == 0, F.lit(7)).otherwise(offset)
-    return (per_weekday.withColumn("_offset", offset)
-            .where(F.col("_offset") <= horizon_days)
-            .select("station_id",
-                    F.date_add(latest, F.col("_offset")).alias("forecast_date"),
-                    (F.pmod(F.col("dow") + 5, F.lit(7)) + 1).alias("weekday"),
-                    (F.col("trips") / F.lit(float(history_weeks))).alias("predicted_departures")))
+    # Days from the latest date on to the trip's weekday: 1 to 7.
+    ahead = F.pmod(F.datediff("start_date", latest) - 1, F.lit(7)) + 1
+    stations = recent.withColumn("_ahead", ahead).groupBy(F.col("start_station_id").alias("station_id")).agg(
+        F.array(*[F.count_if(F.col("_ahead") == k) for k in range(1, 8)]).alias("_trips"))
+    day = F.explode(F.sequence(F.lit(1), F.lit(horizon_days)))
+    trips_then = F.element_at("_trips", (F.pmod(F.col("_day") - 1, F.lit(7)) + 1).cast("int"))
+    return (stations.withColumn("_day", day).withColumn("forecast_date", F.date_add(latest, F.col("_day")))
+            .select("station_id", "forecast_date", (F.weekday("forecast_date") + 1).alias("weekday"),
+                    (trips_then / F.lit(float(history_weeks))).alias("predicted_departures")))
 
 
 def station_clusters(stations: DataFrame, rides: DataFrame, k: int = 8, seed: int = 11) -> DataFrame:

@@ -27,21 +27,16 @@ def daily_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DAILY_DEMAND_FORECAST_SQL = ENRICHED_TRIPS_SQL + """
 , latest AS (SELECT max(start_date) AS l FROM enriched),
-per AS (
-  SELECT e.start_station_id AS station_id, dayofweek(e.start_date) AS dow, count(*) AS trips
-  FROM enriched e, latest
-  WHERE e.start_station_id IS NOT NULL
-    AND e.start_date BETWEEN CAST(latest.l - INTERVAL 27 DAY AS DATE) AND latest.l
-  GROUP BY 1, 2
-), placed AS (
-  SELECT station_id, trips,
-    CASE WHEN ((dow - dayofweek(l)) % 7 + 7) % 7 = 0 THEN 7 ELSE ((dow - dayofweek(l)) % 7 + 7) % 7 END AS k, l
-  FROM per, latest
-)
-SELECT station_id, CAST(l + k * INTERVAL 1 DAY AS DATE) AS forecast_date,
-       CAST(isodow(CAST(l + k * INTERVAL 1 DAY AS DATE)) AS INTEGER) AS weekday,
-       trips / 4.0 AS predicted_departures
-FROM placed
+recent AS (
+  SELECT start_station_id AS station_id, start_date FROM enriched, latest
+  WHERE start_station_id IS NOT NULL AND start_date BETWEEN CAST(l - INTERVAL 27 DAY AS DATE) AND l
+), days AS (SELECT CAST(l + k * INTERVAL 1 DAY AS DATE) AS forecast_date FROM latest, range(1, 8) r(k)),
+stations AS (SELECT DISTINCT station_id FROM recent)
+SELECT s.station_id, forecast_date, CAST(isodow(forecast_date) AS INTEGER) AS weekday,
+       count(r.start_date) / 4.0 AS predicted_departures
+FROM stations s CROSS JOIN days
+LEFT JOIN recent r ON r.station_id = s.station_id AND isodow(r.start_date) = isodow(forecast_date)
+GROUP BY ALL
 """
 
 

@@ -65,9 +65,10 @@ def test_forecast_is_weekday_mean_of_last_four_weeks(spark):
     assert got and all(latest < r.forecast_date <= latest + dt.timedelta(days=7) for r in got)
     for r in got:
         back = (r.forecast_date - latest).days % 7
-        assert r.predicted_departures == counts[(r.station_id, (7 - back) % 7)] / 4
+        assert r.predicted_departures == counts.get((r.station_id, (7 - back) % 7), 0) / 4
         assert r.weekday == r.forecast_date.isoweekday()
-    assert len(got) == len(counts)
+    every_day = {(station, latest + dt.timedelta(days=k)) for station, _ in counts for k in range(1, 8)}
+    assert {(r.station_id, r.forecast_date) for r in got} == every_day and len(got) == len(every_day)
 
 
 def test_station_zones_cover_placed_stations(spark):
