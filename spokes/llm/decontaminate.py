@@ -63,8 +63,10 @@ def place_keys(windows: np.ndarray) -> np.ndarray:
     return keys
 
 
-def edits(items: np.ndarray, regions: np.ndarray) -> np.ndarray:
-    """For each pair of rows the fewest word edits between the item and any part of the region."""
+def edits(items: np.ndarray, regions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each pair of rows the fewest word edits between the item and any part
+    of the region, and where the first part with so few begins."""
+    items, regions = items[:, ::-1], regions[:, ::-1]  # so that a column stands for where a part begins
     steps = np.arange(regions.shape[1] + 1)
     best = np.zeros((len(items), len(steps)), np.int64)
     for k in range(items.shape[1]):
@@ -72,7 +74,7 @@ def edits(items: np.ndarray, regions: np.ndarray) -> np.ndarray:
         new[:, 0] = k + 1
         new[:, 1:] = np.minimum(best[:, 1:] + 1, best[:, :-1] + (items[:, k:k + 1] != regions))
         best = np.minimum.accumulate(new - steps, 1) + steps
-    return best.min(1)
+    return best.min(1), best[:, ::-1].argmin(1)
 
 
 class ItemIndex:
@@ -142,6 +144,11 @@ class ItemIndex:
             close = sums[np.minimum(here + n + most, ends) - 1] - sums >= n - 1 - 2 * most
             close[:-1] &= own
             close = np.flatnonzero(close)
+            # Edits may have broken the passage's first pairs, two each: it begins up to so many words earlier.
+            edge = np.zeros(len(kept) + 1, np.int64)
+            np.add.at(edge, np.maximum(close - 2 * most, begins[close]), 1)
+            np.add.at(edge, close + 1, -1)
+            close = np.flatnonzero(np.cumsum(edge[:-1]) > 0)
             for starts in np.array_split(close, len(close) // WINDOWS_AT_ONCE + 1):
                 if not len(starts):
                     continue
@@ -156,9 +163,10 @@ class ItemIndex:
                 candidates = np.unique(np.repeat(hit // REPETITIONS, times) * len(members) + owners[place])
                 for part in np.array_split(candidates, len(candidates) // WINDOWS_AT_ONCE + 1):
                     window, item = part // len(members), part % len(members)
-                    distance = edits(rows[item], region[window])
+                    distance, begin = edits(rows[item], region[window])
                     good = distance <= most
-                    first = kept[starts[window[good]]]
+                    at_start = starts[window[good]]
+                    first = kept[np.maximum(at_start - most + begin[good], begins[at_start])]
                     yield row[first], first - bounds[row[first]], members[item[good]], distance[good]
 
 

@@ -121,6 +121,18 @@ def test_benchmark_passages_with_edits(spark, docs, none):
     assert find_passages(docs, items.limit(0)).where("size(passages) > 0").count() == 0
 
 
+def test_benchmark_passages_with_edits_at_the_start(spark):
+    rng = random.Random(5)
+    texts = [made_up(rng, "aa", 40).split() for _ in range(12)]
+    items = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "item_id int, text string")
+    edited = {0: lambda w: ["other"] * 8 + w[8:], 100: lambda w: w[8:],  # the first fifth replaced, removed
+              200: lambda w: ["other" if k in range(1, 16, 2) else x for k, x in enumerate(w)]}
+    rows = [(kind + i, " ".join(["before"] * 9 + edit(w) + ["after"] * 9), None) for kind, edit in edited.items() for i, w in enumerate(texts)]
+    found = find_passages(spark.createDataFrame(rows, DOCS), items).select("doc_id", F.inline("passages")).collect()
+    assert {(r.doc_id, r.item, r.edits) for r in found} == {(kind + i, str(i), 8) for kind in edited for i in range(12)}
+    assert {r.first_word for r in found if r.doc_id < 100 or r.doc_id >= 200} == {9}
+
+
 def test_languages_of_texts_and_spans(spark, docs, rows, none):
     model = fit_language_model(docs.where("doc_id % 3 > 0"))
     got = {r.doc_id: r for r in label_languages(docs, model).collect()}
