@@ -2,22 +2,25 @@
 
 The model predicts the class of the next subword from the ones before it,
 and the subword from its class (classes group subwords with like
-neighbours). Texts are cut into overlapping windows: the first part of a
-window is context only, each subword after it is scored once.
+neighbours). Texts are cut into overlapping windows: the first half of a
+window is context only, each subword of the second half is scored once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
 # Subwords in a window, and those of them that it scores.
-WINDOW, SCORED = 24, 16
+WINDOW, SCORED = 32, 16
 WIDTH, HIDDEN = 16, 32
 # The first half of the classes holds subwords that begin a word.
-CLASSES = 128
-STEPS, BATCH_WINDOWS, RATE = 500, 256, 0.01
+CLASSES = 256
+# Neighbours are told apart by so many buckets on each side.
+BUCKETS = 64
+BATCH_WINDOWS, RATE = 256, 0.01
 WINDOWS_AT_ONCE = 512
 
 
@@ -27,13 +30,24 @@ class AttentionModel:
     kind: np.ndarray  # class of each subword
     within: np.ndarray  # log probability of each subword in its class
 
+    def mean_of(self, sums: np.ndarray) -> AttentionModel:
+        """The model with the mean weights of learners, from the sum of their ``weighted``."""
+        n, times, rest = sums[0], sums[1:len(self.kind) + 1], sums[len(self.kind) + 1:]
+        w = {}
+        for k, old in self.weights.items():
+            part, rest = rest[:old.size].reshape(old.shape), rest[old.size:]
+            w[k] = (np.where(times[:, None] > 0, part / np.maximum(times, 1)[:, None], old) if k == "subword" else part / n).astype(np.float32)
+        return AttentionModel(w, self.kind, self.within)
 
-def neighbour_classes(ids: np.ndarray, begins_word: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """A class for each subword of the vocabulary, by k-means over its neighbours in ``ids``."""
-    size, buckets = len(begins_word), 64
-    near = np.zeros((size, 2 * buckets), np.float32)
-    np.add.at(near, (ids[1:], ids[:-1] % buckets), 1)
-    np.add.at(near, (ids[:-1], buckets + ids[1:] % buckets), 1)
+
+def neighbours(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Places in a table (subword, 2 * BUCKETS), one for each neighbour before and after a subword."""
+    before = previous(ids, lengths)
+    return np.concatenate([ids * 2 * BUCKETS + before % BUCKETS, before * 2 * BUCKETS + BUCKETS + ids % BUCKETS])
+
+
+def neighbour_classes(near: np.ndarray, begins_word: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """A class for each subword of the vocabulary, by k-means over the counts of its neighbours."""
     times = near.sum(1)
     near = np.sqrt(near / np.maximum(times, 1)[:, None])
     kind = np.where(begins_word, 0, CLASSES // 2)
@@ -65,75 +79,118 @@ def windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 _FUTURE = np.arange(WINDOW)[None, :] > np.arange(WINDOW - SCORED, WINDOW)[:, None]
 
 
+def product(rows: np.ndarray, by: np.ndarray) -> np.ndarray:
+    """``rows @ by`` as one product over all windows, which is faster than one for each."""
+    return (rows.reshape(-1, rows.shape[-1]) @ by).reshape(*rows.shape[:-1], by.shape[1])
+
+
 def context(w: dict[str, np.ndarray], inputs: np.ndarray, valid: np.ndarray) -> tuple[np.ndarray, ...]:
     """The hidden layer at each scored place, last of all that training needs."""
     x = w["subword"][inputs] + w["place"]
     late = x[:, -SCORED:]
-    q, k, v = late @ w["query"], x @ w["key"], x @ w["value"]
+    q, k, v = product(late, w["query"]), product(x, w["key"]), product(x, w["value"])
     scores = q @ k.transpose(0, 2, 1) / np.float32(np.sqrt(WIDTH))
     scores[_FUTURE | ~valid[:, None, :]] = -1e9
     scores -= scores.max(2, keepdims=True)
     np.exp(scores, out=scores)
     scores /= scores.sum(2, keepdims=True)
     both = np.concatenate([late, scores @ v], 2)
-    return x, late, q, k, v, scores, both, np.tanh(both @ w["mix"] + w["mix_bias"])
+    return x, late, q, k, v, scores, both, np.tanh(product(both, w["mix"]) + w["mix_bias"])
 
 
 def gradients(w: dict[str, np.ndarray], inputs: np.ndarray, valid: np.ndarray, wanted: np.ndarray) -> dict[str, np.ndarray]:
     """Of the mean loss over the scored places."""
     x, late, q, k, v, attention, both, hidden = context(w, inputs, valid)
     counted = valid[:, -SCORED:, None]
-    d = np.exp(hidden @ w["out"] + w["out_bias"])
-    d /= d.sum(2, keepdims=True)
-    np.put_along_axis(d, wanted[:, :, None], np.take_along_axis(d, wanted[:, :, None], 2) - 1, 2)
-    d = (d * counted / counted.sum()).astype(np.float32)
+    share = (counted / counted.sum()).astype(np.float32)
+    d = product(hidden, w["out"])
+    d += w["out_bias"]
+    np.exp(d, out=d)
+    d *= share / d.sum(2, keepdims=True)
+    np.put_along_axis(d, wanted[:, :, None], np.take_along_axis(d, wanted[:, :, None], 2) - share, 2)
     flat = lambda a: a.reshape(-1, a.shape[-1])
     g = {"out": flat(hidden).T @ flat(d), "out_bias": flat(d).sum(0)}
-    d = (d @ w["out"].T) * (1 - hidden ** 2)
+    d = product(d, w["out"].T) * (1 - hidden ** 2)
     g |= {"mix": flat(both).T @ flat(d), "mix_bias": flat(d).sum(0)}
-    d = d @ w["mix"].T
+    d = product(d, w["mix"].T)
     d_late, d_context = d[..., :WIDTH], d[..., WIDTH:]
     d_v = attention.transpose(0, 2, 1) @ d_context
     d_scores = d_context @ v.transpose(0, 2, 1)
     d_scores = attention * (d_scores - (d_scores * attention).sum(2, keepdims=True)) / np.float32(np.sqrt(WIDTH))
     d_q, d_k = d_scores @ k, d_scores.transpose(0, 2, 1) @ q
     g |= {"query": flat(late).T @ flat(d_q), "key": flat(x).T @ flat(d_k), "value": flat(x).T @ flat(d_v)}
-    d_x = d_k @ w["key"].T + d_v @ w["value"].T
-    d_x[:, -SCORED:] += d_q @ w["query"].T + d_late
+    d_x = product(d_k, w["key"].T) + product(d_v, w["value"].T)
+    d_x[:, -SCORED:] += product(d_q, w["query"].T) + d_late
     d_x *= valid[:, :, None]
     g["place"] = d_x.sum(0)
-    flat_ids, size = inputs.ravel(), len(w["subword"])
-    g["subword"] = np.stack([np.bincount(flat_ids, flat(d_x)[:, c], size) for c in range(WIDTH)], 1).astype(np.float32)
+    seen, row = np.unique(inputs.ravel(), return_inverse=True)
+    g["subword"] = np.zeros_like(w["subword"])
+    g["subword"][seen] = np.stack([np.bincount(row, flat(d_x)[:, c], len(seen)) for c in range(WIDTH)], 1)
     return g
 
 
-def train(ids: np.ndarray, lengths: np.ndarray, begins_word: np.ndarray, seed: int = 0) -> AttentionModel:
-    """Fits the model to texts of ``lengths`` subwords each; a text's last id ends it.
-
-    Adam over random windows; the number of steps does not depend on the texts.
-    """
-    rng, size = np.random.default_rng(seed), len(begins_word)
-    kind = neighbour_classes(ids, begins_word, rng) if len(ids) > 1 else np.where(begins_word, 0, CLASSES // 2)
-    counts = np.bincount(ids, minlength=size) + 0.1
-    within = np.log(counts / np.bincount(kind, counts, CLASSES)[kind]).astype(np.float32)
+def first_weights(size: int) -> dict[str, np.ndarray]:
+    """Random weights for a vocabulary of ``size`` subwords, always the same."""
+    rng = np.random.default_rng(0)
     shapes = {"subword": (size, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
               "value": (WIDTH, WIDTH), "mix": (2 * WIDTH, HIDDEN), "mix_bias": (HIDDEN,), "out": (HIDDEN, CLASSES), "out_bias": (CLASSES,)}
-    w = {k: rng.normal(0, 0.0 if "bias" in k else 0.3, s).astype(np.float32) for k, s in shapes.items()}
-    places, valid = windows(lengths)
-    before = previous(ids, lengths)
-    mean, square = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
-    for step in range(1, STEPS + 1 if len(places) else 1):
-        some = rng.integers(0, len(places), BATCH_WINDOWS)
-        g = gradients(w, before[places[some]], valid[some], kind[ids[places[some][:, -SCORED:]]])
-        rate = RATE * min(1.0, 2 * (1 - step / STEPS) + 0.02)
+    return {k: rng.normal(0, 0.0 if "bias" in k else 0.3, s).astype(np.float32) for k, s in shapes.items()}
+
+
+def class_model(weights: dict[str, np.ndarray], near: np.ndarray, begins_word: np.ndarray) -> AttentionModel:
+    """A model with classes by the counts of all subwords' neighbours."""
+    kind = neighbour_classes(near, begins_word, np.random.default_rng(1))
+    counts = near[:, :BUCKETS].sum(1, dtype=np.float64) + 0.1
+    return AttentionModel(weights, kind, np.log(counts / np.bincount(kind, counts, CLASSES)[kind]).astype(np.float32))
+
+
+class Learner:
+    """Takes Adam steps from a model's weights over the windows of texts."""
+
+    def __init__(self, model: AttentionModel):
+        self.w, self.kind = {k: v.copy() for k, v in model.weights.items()}, model.kind
+        self.mean, self.square = ({k: np.zeros_like(v) for k, v in self.w.items()} for _ in range(2))
+        self.times = np.zeros(len(self.kind))
+        self.step = self.seen = 0
+        self.rng = np.random.default_rng(2)
+
+    def learn(self, ids: np.ndarray, lengths: np.ndarray, passes: int, progress: Callable[[int], float]) -> None:
+        """Every window of the texts in each pass; a text's last id ends it.
+
+        ``progress`` gives the part of all learning that is done, from the windows seen.
+        """
+        places, valid = windows(lengths)
+        before = previous(ids, lengths)
+        self.times += np.bincount(before, minlength=len(self.times)) * passes
+        for _ in range(passes):
+            for some in np.array_split(self.rng.permutation(len(places)), -(-len(places) // BATCH_WINDOWS)):
+                g = gradients(self.w, before[places[some]], valid[some], self.kind[ids[places[some][:, -SCORED:]]])
+                self._move(g, RATE * min(1.0, 2 * (1 - progress(self.seen)) + 0.02))
+                self.seen += len(some)
+
+    def _move(self, g: dict[str, np.ndarray], rate: float) -> None:
+        self.step += 1
+        w, mean, square = self.w, self.mean, self.square
+        size = rate * np.sqrt(1 - 0.99 ** self.step) / (1 - 0.9 ** self.step)
         for k in w:
-            mean[k] += 0.1 * (g[k] - mean[k])
-            square[k] += 0.01 * (g[k] ** 2 - square[k])
-            w[k] -= rate * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-8)
+            mean[k] *= 0.9
+            mean[k] += 0.1 * g[k]
+            square[k] *= 0.99
+            square[k] += 0.01 * np.square(g[k])
+            move = np.sqrt(square[k])
+            move += 1e-8
+            np.divide(mean[k], move, out=move)
+            move *= np.float32(size)
+            w[k] -= move
         # Hidden values lie between -1 and 1, so no class's sum can overflow its exponential.
         w["out"] *= np.minimum(1, 70 / np.maximum(np.abs(w["out"]).sum(0), 1e-6))
         np.clip(w["out_bias"], -15, 15, out=w["out_bias"])
-    return AttentionModel(w, kind, within)
+
+    def weighted(self) -> np.ndarray:
+        """Windows seen, each subword's count, and all weights times the windows; a
+        subword's own weights times its count, as only tasks that saw it moved them."""
+        parts = [v * self.times[:, None] if k == "subword" else v * np.float64(self.seen) for k, v in self.w.items()]
+        return np.concatenate([[self.seen], self.times, *(x.ravel() for x in parts)])
 
 
 def previous(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:

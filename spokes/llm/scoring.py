@@ -3,7 +3,7 @@
 The attention model spells words out of subwords. A word that the training
 texts hold also gets its share of their words, so the model joins
 what the whole corpus says about words with what the context says about
-spelling. Word counts cover all training texts.
+spelling. Both learn from all training texts.
 """
 
 from __future__ import annotations
@@ -18,13 +18,12 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokes.llm.attention import score, train
+from spokes.llm.attention import score
+from spokes.llm.fitting import fit_attention, word_ids
 from spokes.llm.subwords import Subwords
 from spokes.llm.words import row_groups, text_bytes
 from spokes.llm.work import staged
 
-# Texts that the attention model is fitted to; the word counts use all.
-SAMPLE_TEXTS = 1500
 # Words that every task knows the count of; others are joined.
 FREQUENT_WORDS = 100_000
 # How much of a word's probability comes from the word counts.
@@ -52,13 +51,6 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _ids(subwords: Subwords, words: list[bytes], end: int) -> tuple[np.ndarray, np.ndarray]:
-    """(subword ids of words and a closing end, the first id's place of each)."""
-    cuts = list(map(subwords.cuts.__getitem__, b" ".join(words).decode("utf-8", "replace").split(" "))) if words else []
-    sizes = np.fromiter(map(len, cuts), np.int64, len(cuts)) // 4
-    return np.append(np.frombuffer(b"".join(cuts), "<u4"), end).astype(np.int64), np.append(0, np.cumsum(sizes))
-
-
 def score_texts(docs: DataFrame, learn: Column, tokenizer_dir: str | None = None, id_column: str = "doc_id") -> DataFrame:
     """(id, n_tokens, n_known, train_tokens, base_score, score) of each row's whole ``text``.
 
@@ -77,15 +69,9 @@ def score_texts(docs: DataFrame, learn: Column, tokenizer_dir: str | None = None
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
     frequent = dict(zip(map(bytes, top["word"]), top["n"].tolist()))
 
-    chosen = docs.where("learn and text is not null").select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(SAMPLE_TEXTS)
-    sample = docs.join(F.broadcast(chosen), "id").where("learn").select("text").toPandas()["text"].sort_values()
     subwords = Subwords(folder)
     end = subwords.cuts.fast.n_vocab - 1
-    begins = np.array([x[:1] == b" " for x in subwords.cuts.fast.token_byte_values()])
-    begins = np.append(begins, np.ones(end + 1 - len(begins), bool))
-    encoded = [_ids(subwords, (x or "").encode().lower().split(), end)[0] for x in sample]
-    lengths = np.array([len(x) for x in encoded], np.int64)
-    model = train(np.concatenate(encoded) if encoded else np.zeros(0, np.int64), lengths, begins)
+    model = fit_attention(docs.where("learn"), folder)
     shared = spark.sparkContext.broadcast((model, frequent))
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +82,7 @@ def score_texts(docs: DataFrame, learn: Column, tokenizer_dir: str | None = None
                 batch = whole.slice(lo, hi - lo)
                 out: dict[str, list] = {k: [] for k in ("row", "n_tokens", "n_known", "known", "score", "rare")}
                 texts = [(x.as_py() or b"").lower().split() for x in batch.column("text").cast(pa.binary())]
-                encoded = [_ids(subwords, x, end) for x in texts]
+                encoded = [word_ids(subwords, x, end) for x in texts]
                 lengths = np.array([len(x[0]) for x in encoded], np.int64)
                 chance, begin = score(model, np.concatenate([x[0] for x in encoded]), lengths)
                 for words, (_, first), at in zip(texts, encoded, np.cumsum(lengths) - lengths):

@@ -13,7 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spokes.llm import near, packing, secrets
+from spokes.llm import fitting, near, packing, secrets
+from spokes.llm.attention import CLASSES, first_weights
 from spokes.llm.decontaminate import find_passages
 from spokes.llm.fixity import archive_records, audit
 from spokes.llm.language import fit_language_model, label_languages
@@ -21,6 +22,7 @@ from spokes.llm.pseudonyms import pseudonymize
 from spokes.llm.quality import judge, rule_statistics
 from spokes.llm.repeats import remove_repeats
 from spokes.llm.scoring import score_texts
+from spokes.llm.subwords import Subwords
 
 DOCS = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("text", T.StringType()), T.StructField("lang", T.StringType())])
 SYLLABLES = {"aa": "ka lo mi ru ta".split(), "bb": "sch ung ein ver zig".split()}
@@ -244,3 +246,16 @@ def test_text_scores(docs, rows, none):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(counts[w] > 0 for w in tokens), total)
         assert r.base_score == pytest.approx(base) and np.isfinite(r.score) and r.score < 0
     assert score_texts(none, learn).count() == 0
+
+
+@pytest.mark.parametrize("task_windows", [100_000, 500])  # one task, several tasks and rounds
+def test_every_text_teaches_the_model(spark, monkeypatch, task_windows):
+    monkeypatch.setattr(fitting, "TASK_WINDOWS", task_windows)
+    fast = Subwords(os.environ["TOKENIZER_DIR"]).cuts.fast
+    plain = [i for i in range(fast.n_vocab - 1) if re.fullmatch(b" [a-z]{4,}", fast.decode_single_token_bytes(i))][:2000]
+    rng = random.Random(6)  # what follows a word cannot be foreseen, so each text has something to teach
+    texts = spark.createDataFrame([(fast.decode([i]) + rng.choice(["", " 7", " a", "!", "?"]),) for i in plain], "text string").repartition(4)
+    model = fitting.fit_attention(texts, os.environ["TOKENIZER_DIR"])
+    moved = (model.weights["subword"] != first_weights(fast.n_vocab)["subword"]).any(1)
+    assert len(plain) == 2000 and moved[plain].all() and np.isfinite(model.weights["out"]).all()
+    assert (model.kind[plain] < CLASSES // 2).all()  # they all begin words
