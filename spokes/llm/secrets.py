@@ -78,7 +78,10 @@ def scan_versions(versions: DataFrame, ledger: str) -> DataFrame:
     (contents.select("blob", "text", todo.alias("rules")).where(F.size("rules") > 0)
      .mapInArrow(scan, LEDGER).write.mode("append").parquet(ledger))
     # Findings of rules that have changed since stay in the ledger and out of the result.
-    found = (spark.read.schema(LEDGER).parquet(ledger).where(F.arrays_overlap("rules", F.array(*map(F.lit, current))))
+    # A scan uses one version of each kind, so a finding is current if its row has the kind's version of today.
+    version = F.create_map(*(F.lit(x) for rule, kind in current.items() for x in (kind, rule)))
+    found = (spark.read.schema(LEDGER).parquet(ledger)
+             .withColumn("spans", F.filter("spans", lambda s: F.array_contains("rules", version[s["kind"]])))
              .where(F.size("spans") > 0).groupBy("blob").agg(F.flatten(F.collect_list("spans")).alias("_spans")))
     order = F.array(*map(F.lit, RULES))
     keyed = F.transform("_spans", lambda s: F.struct(s["start"].alias("start"), F.array_position(order, s["kind"]).alias("at"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -179,6 +180,16 @@ def test_secrets_and_ledger(spark, scratch):
     assert clean[1] == 'ünder [secret]" [secret] [secret] password: x' and clean[3] is None
 
 
+def test_findings_of_a_changed_rule_are_dropped(spark, scratch):
+    # The credential is invented, and so is the earlier rule that found something else in it.
+    text, ledger = "see " + "0f" * 12, scratch + "/ledger"
+    rules = [secrets.rule_version(kind) for kind in secrets.RULES if kind != "hex"] + ["hex-earlier"]
+    blob = hashlib.sha256(text.encode()).hexdigest()
+    spark.createDataFrame([(blob, rules, [("hex", 0, 3)])], secrets.LEDGER).write.parquet(ledger)
+    found = secrets.scan_versions(spark.createDataFrame([(1, text)], "doc_id int, text string"), ledger).first().secret_spans
+    assert [(s.kind, s.start, s.end) for s in found] == [("hex", 4, 28)]
+
+
 def test_packing_places_every_token(docs, rows, none):
     from tokenizers import Tokenizer
 
