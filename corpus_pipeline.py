@@ -2,8 +2,8 @@
 
 Each stage works on all that the one before it kept:
 
-1. language: documents without a single letter, or in no language that
-   labelled documents are in, are dropped;
+1. language: documents without a single letter, or mostly in scripts that
+   no labelled document's language uses, are dropped;
 2. near duplicates: one document of each group of similar ones stays;
 3. decontamination: documents that hold a benchmark item are dropped;
 4. secrets: secrets in the text are replaced by a mark;
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokes.llm.decontaminate import find_passages
-from spokes.llm.language import fit_language_model, label_languages
+from spokes.llm.language import in_known_languages
 from spokes.llm.near import near_duplicates
 from spokes.llm.packing import pack
 from spokes.llm.secrets import redact, scan_versions
@@ -27,9 +27,8 @@ from spokes.workspace import run_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents with a null text, without letters or in an unknown script."""
-    model = fit_language_model(docs)
-    return label_languages(docs, model).where("language_share > 0").select(*docs.columns)
+    """Drops documents with a null text, without letters or mostly in unknown scripts."""
+    return in_known_languages(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -224,3 +224,20 @@ def label_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWIT
                                                  [*batch.schema.names, *(f.name for f in LABEL_FIELDS)])
 
     return docs.mapInArrow(label, T.StructType([*docs.schema.fields, *LABEL_FIELDS]))
+
+
+def in_known_languages(docs: DataFrame) -> DataFrame:
+    """The rows whose ``text`` has letters and at most half of its words in
+    scripts that no language of ``lang`` uses. Without any language to learn
+    from, all rows with letters."""
+    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
+    model = fit_language_model(docs)
+    if not model.languages:
+        return lettered
+
+    def words(spans: Column) -> Column:
+        return F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, s: n + s["words"])
+
+    spans = F.col("language_spans")
+    unknown = words(F.filter(spans, lambda s: s["language"] == UNDETERMINED))
+    return label_languages(lettered, model).where(unknown * 2 <= words(spans)).select(*docs.columns)

@@ -18,7 +18,7 @@ from spokes.llm import fitting, near, packing, secrets
 from spokes.llm.attention import CLASSES, first_weights
 from spokes.llm.decontaminate import find_passages
 from spokes.llm.fixity import archive_records, audit
-from spokes.llm.language import fit_language_model, label_languages
+from spokes.llm.language import fit_language_model, in_known_languages, label_languages
 from spokes.llm.pseudonyms import pseudonymize
 from spokes.llm.quality import judge, rule_statistics
 from spokes.llm.repeats import remove_repeats
@@ -150,6 +150,14 @@ def test_languages_of_texts_and_spans(spark, docs, rows, none):
     assert {r.language for r in label_languages(docs, fit_language_model(none)).collect()} <= {"und"}
 
 
+def test_known_languages_by_share_of_words(spark, docs):
+    foreign = [(700, "Привет мир " * 50 + "kalomi", None), (701, "kalomi ruta " * 50 + "Привет", None), (702, "12 34", None), (703, None, None)]
+    rows = spark.createDataFrame(foreign, DOCS)
+    kept = {r.doc_id for r in in_known_languages(docs.where("doc_id < 60").union(rows)).collect()}
+    assert kept == {*range(60), 701}
+    assert {r.doc_id for r in in_known_languages(rows).collect()} == {700, 701}  # no labels
+
+
 def test_rule_statistics_and_verdicts(spark, docs, rows, none):
     junk = [(500 + i, " ".join(w + "###" for w in made_up(random.Random(i), "aa", 60).split()), None) for i in range(20)]
     stats = rule_statistics(docs.union(spark.createDataFrame(junk, DOCS)))
