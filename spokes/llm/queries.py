@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokes.llm.alignment import align_tokens
 from spokes.llm.decontaminate import find_passages
 from spokes.llm.language import fit_language_model, label_languages
 from spokes.llm.near import near_duplicates
@@ -14,6 +17,7 @@ from spokes.llm.quality import breaks_rules, judge, rule_statistics
 from spokes.llm.repeats import remove_repeats
 from spokes.llm.scoring import score_texts
 from spokes.llm.secrets import scan_versions, spans_text
+from spokes.llm.suffixes import remove_repeated_strings
 from spokes.llm.work import staged, table
 from spokes.workspace import run_folder
 
@@ -87,3 +91,16 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     held_out = fold("doc_id", 7) == 2
     return score_texts(docs, ~held_out).withColumn("held_out", held_out)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    return align_tokens(table(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"]).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", groups)
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the bytes of long strings that an earlier one has."""
+    return remove_repeated_strings(table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
