@@ -13,8 +13,9 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 from operator import itemgetter
 
 import numpy as np
@@ -23,14 +24,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokes.llm.subwords import REMEMBERED, SPLIT
+from spokes.llm.subwords import SPLIT
 from spokes.llm.words import row_groups, text_bytes
 from spokes.llm.work import staged
 
 # Text whose tokens are merged and whose id pairs are counted together.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 # Token ends of one piece of a merge.
 PIECE_ENDS = 1 << 16
+# Distinct cuts of texts that are encoded in one call.
+TOGETHER = 1 << 12
 _CUT = re.compile(r"(?<=\S)(?= )")
 _ODD_SPACE = re.compile(r"\s |\A ")
 
@@ -43,11 +46,12 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class Tokenizers(dict):
-    """Ids of both tokenizers for a part of a text that starts with a space.
+class Tokenizers:
+    """Ids of both tokenizers for many texts at once.
 
-    No token of either crosses the place between a character that is not
-    white space and a space, so texts are cut there; a cut's ids are kept.
+    No token of either crosses the place between a character that is not white
+    space and a space. So texts are cut there, and each distinct cut is encoded
+    once, together with others.
     """
 
     def __init__(self, folder: str):
@@ -70,28 +74,55 @@ class Tokenizers(dict):
         self.labels = np.array([f"{i}{end}" for table, ends in ((self.a_bytes, ",|"), (self.b_bytes, ",;"))
                                 for end in ends for i in range(len(table))], object)
 
-    def __missing__(self, cut: str) -> tuple[bytes, bytes, bool]:
-        text = " " + cut
+    def a_ids(self, text: str) -> list[int]:
         # Both libraries give the same ids; they may differ on which rare signs are letters.
-        a = self.fast.encode_ordinary(text) if max(text) < "ɐ" else self.full.encode(text, add_special_tokens=False).ids
-        b = self.pieces.encode(cut) if cut else [self.pieces.piece_to_id("▁")]
-        raw = text.encode()
-        same = (b"".join(map(self.a_bytes.__getitem__, a)) == raw == b"".join(map(self.b_bytes.__getitem__, b)))
-        found = np.array(a, "<u4").tobytes(), np.array(b, "<u4").tobytes(), same
-        if len(self) < REMEMBERED and len(cut) < 64:
-            self[cut] = found
-        return found
-
-    def encode(self, text: str | None) -> tuple[bytes, bytes]:
-        """Both tokenizers' ids, none if their bytes are not those of a space and the text."""
-        if not text:
-            return b"", b""
-        cuts = [x[1:] for x in _CUT.split(" " + text)] if _ODD_SPACE.search(text) else text.split(" ")
-        found = list(map(self.__getitem__, cuts))
-        # A changed cut is shorter than its text, so that others cannot make up for it.
-        if not all(map(itemgetter(2), found)):
-            return b"", b""
-        return b"".join(map(itemgetter(0), found)), b"".join(map(itemgetter(1), found))
+        return self.fast.encode_ordinary(text) if max(text) < "ɐ" else self.full.encode(text, add_special_tokens=False).ids
+
+    def b_ids(self, text: str) -> list[int]:
+        # The tokenizer adds the first space itself, but not to an empty text.
+        return self.pieces.encode(text[1:]) if len(text) > 1 else [self.pieces.piece_to_id("▁")]
+
+    def _cut_ids(self, cuts: list[str], encode: Callable[[str], list[int]], table: list[bytes]) -> tuple[np.ndarray, ...]:
+        """(ids of all cuts, first place and number of each cut's); no ids for a cut whose bytes they change."""
+        alone = [not cut or cut[-1].isspace() or "▁" in cut for cut in cuts]
+        plain = sorted((i for i, x in enumerate(alone) if not x), key=lambda i: not cuts[i].isascii())
+        runs = [plain[i:i + TOGETHER] for i in range(0, len(plain), TOGETHER)] + [[i] for i, x in enumerate(alone) if x]
+        found, first, size, total = [np.zeros(0, np.int64)], np.zeros(len(cuts), np.int64), np.zeros(len(cuts), np.int64), 0
+        while runs:
+            run = runs.pop()
+            text = " " + " ".join([cuts[i] for i in run])
+            ids = encode(text)
+            raw = [table[i] for i in ids]
+            if b"".join(raw) == text.encode():
+                ends = np.cumsum([len(cuts[i].encode()) + 1 for i in run])
+                last = np.searchsorted(np.cumsum(list(map(len, raw))), ends, "right")
+                size[run], first[run] = np.diff(last, prepend=0), np.append(0, last[:-1]) + total
+                found.append(np.array(ids, np.int64))
+                total += len(ids)
+            elif len(run) > 1:
+                runs += [[i] for i in run]
+        return np.concatenate(found), first, size
+
+    def encode(self, texts: list[str | None]) -> list[tuple[bytes, list[int]]]:
+        """For both tokenizers all texts' ids, 4 bytes each, and how many each text has.
+
+        A text whose bytes a tokenizer changes has none of either.
+        """
+        cuts = [[] if not x else [y[1:] for y in _CUT.split(" " + x)] if _ODD_SPACE.search(x) else x.split(" ") for x in texts]
+        places = {cut: i for i, cut in enumerate(dict.fromkeys(chain.from_iterable(cuts)))}
+        used = np.fromiter(map(places.__getitem__, chain.from_iterable(cuts)), np.int64)
+        owner = np.repeat(np.arange(len(texts)), list(map(len, cuts)))
+        sides = [self._cut_ids(list(places), *x) for x in ((self.a_ids, self.a_bytes), (self.b_ids, self.b_bytes))]
+        lost = np.zeros(len(texts), bool)
+        for _, _, size in sides:
+            lost[owner[size[used] == 0]] = True
+        used, owner = used[~lost[owner]], owner[~lost[owner]]
+        out = []
+        for ids, first, size in sides:
+            ends = np.cumsum(size[used])
+            at = np.arange(size[used].sum()) + np.repeat(first[used] - ends + size[used], size[used])
+            out.append((ids[at].astype("<u4").tobytes(), np.bincount(owner, size[used], len(texts)).astype(np.int64).tolist()))
+        return out
 
 
 @lru_cache(maxsize=1)
@@ -177,11 +208,11 @@ def align_tokens(docs: DataFrame, folder: str, id_column: str = "doc_id") -> Dat
         tokens, number = tokenizers(folder), TaskContext.get().partitionId() << 32
         for whole in batches:
             for lo, hi in row_groups(text_bytes(whole.column(1))[1], BLOCK_BYTES):
-                a, b = zip(*map(tokens.encode, whole.column(1)[lo:hi].to_pylist()))
+                (a, n_a), (b, n_b) = tokens.encode(whole.column(1)[lo:hi].to_pylist())
                 ids = whole.column(0)[lo:hi]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([number]), pa.ListArray.from_arrays(pa.array([0, hi - lo], pa.int32()), pa.concat_arrays([ids])),
-                     *(pa.array([[len(x) // 4 for x in side]]) for side in (a, b)), *(pa.array([b"".join(side)]) for side in (a, b))],
+                     pa.array([n_a]), pa.array([n_b]), pa.array([a]), pa.array([b])],
                     ["block", "ids", "n_a", "n_b", "a", "b"])
                 number += 1
 
