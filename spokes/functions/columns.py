@@ -80,12 +80,13 @@ def age_band(age: Column | str) -> Column:
 
 
 def great_circle_km(lat1, lng1, lat2, lng2) -> Column:
-    """Haversine distance in kilometres on a sphere of the mean Earth radius."""
+    """Haversine distance in kilometres on a sphere of the mean Earth radius; NULL if any coordinate is."""
     p1, p2 = F.radians(_col(lat1)), F.radians(_col(lat2))
     dphi = p2 - p1
     dlmb = F.radians(_col(lng2)) - F.radians(_col(lng1))
     h = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    h = F.least(F.lit(1.0), F.greatest(F.lit(0.0), h))
+    # Unlike the other functions here, least and greatest skip NULLs.
+    h = F.when(h.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(0.0), h)))
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(h))
 
 

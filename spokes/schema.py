@@ -24,6 +24,9 @@ MODERN_COLUMNS = (
     "member_casual",
 )
 
+# Column names of the station lists that come with trip files.
+STATION_LIST_COLUMNS = ("id", "name", "latitude", "longitude", "dpcapacity", "online_date")
+
 LEGACY_SCHEMA = T.StructType([
     T.StructField("trip_id", T.LongType()),
     T.StructField("start_time", T.StringType()),
@@ -55,6 +58,16 @@ MODERN_SCHEMA = T.StructType([
     T.StructField("member_casual", T.StringType()),
 ])
 
+# One row per change delivered about a ride, with the ride as it then stood.
+RIDE_FEED_SCHEMA = T.StructType([
+    T.StructField("feed_no", T.LongType()),
+    T.StructField("delivered_at", T.TimestampNTZType()),
+    T.StructField("change", T.StringType()),
+    MODERN_SCHEMA["ride_id"],
+    T.StructField("rider_id", T.LongType()),
+    *MODERN_SCHEMA.fields[1:],
+])
+
 CANONICAL_SCHEMA = T.StructType([
     T.StructField("ride_id", T.StringType()),
     T.StructField("rideable_type", T.StringType()),

@@ -13,6 +13,8 @@ LEGACY_TABLE = "legacy_trips"
 MODERN_TABLE = "modern_rides"
 ARCHIVE_TABLE = "trip_archives"
 STATION_TABLE = "station_directory"
+FEED_TABLE = "ride_feed"
+PARTNER_ARCHIVE_TABLE = "partner_archives"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -37,3 +39,12 @@ def read_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, STATION_TABLE)
+
+
+def read_ride_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, FEED_TABLE)
+
+
+def read_all_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Our own zip drops and the partner's; no path is in both."""
+    return read_archives(spark, data_dir).unionByName(read_table(spark, data_dir, PARTNER_ARCHIVE_TABLE))

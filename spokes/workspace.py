@@ -49,10 +49,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/spokes/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's (FileSystem, Path) for ``path``, so that any store of the cluster answers the same way."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asked through Hadoop's FileSystem API so any
-    cluster file system (HDFS, object stores) answers the same way."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = file_system(spark, path)
     return bool(fs.exists(hpath))

@@ -43,7 +43,7 @@ def scratch():
     return tempfile.mkdtemp(prefix="spokes-test-")
 
 
-TABLES = ("legacy_trips", "modern_rides", "trip_archives", "station_directory")
+TABLES = ("legacy_trips", "modern_rides", "trip_archives", "station_directory", "ride_feed", "partner_archives")
 
 
 def duckdb_rows(data_dir: str, sql: str):

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, scale_dir
-from spokes.plans import analytics, core, jobs, learning, network, quality
+from spokes.plans import analytics, core, feed, fleet, jobs, learning, network, quality, streams
 
 SQL_JOBS = [
     (core, "harmonize_legacy"), (core, "harmonize_modern"), (core, "trip_duration"),
@@ -35,6 +35,8 @@ SQL_JOBS = [
     (jobs, "publish_trip_table"), (jobs, "save_report_csv"),
     (learning, "daily_demand_forecast"), (network, "station_components"),
     (jobs, "reports_from_tables"),
+    (feed, "merge_ride_feed"), (feed, "trip_speed_outliers"), (feed, "rider_cohort_retention"),
+    (fleet, "peak_bikes_in_use"), (fleet, "locate_free_bikes"), (streams, "stream_late_ride_audit"),
 ]
 
 
