@@ -14,6 +14,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Columns of a table of sums, one row for many trips: all trips, those with a
+# duration, and their seconds. Counts and means below take either kind of table.
+TRIPS, TIMED, SECONDS = "trips", "timed_trips", "trip_seconds"
+
+
+def sums_by(trips: DataFrame, *keys: str | Column) -> DataFrame:
+    """The sums of each group, from trips or from finer sums."""
+    parts = ((TRIPS, F.count(F.lit(1))), (TIMED, F.count("tripduration")), (SECONDS, F.sum("tripduration"))) if TRIPS not in trips.columns else (
+        (c, F.sum(c)) for c in (TRIPS, TIMED, SECONDS))
+    return trips.groupBy(*keys).agg(*[part.alias(name) for name, part in parts])
+
+
+def _row_count(df: DataFrame) -> Column:
+    return F.sum(TRIPS) if TRIPS in df.columns else F.count(F.lit(1))
+
+
+def mean_duration(df: DataFrame, measure: str = "tripduration") -> Column:
+    """The mean of ``measure``, NULL where no trip has one."""
+    return F.try_divide(F.sum(SECONDS), F.sum(TIMED)) if TRIPS in df.columns else F.avg(measure)
+
 
 def grouped_stats(
     df: DataFrame,
@@ -30,8 +50,8 @@ def grouped_stats(
     only groups with at least that many rows (a HAVING clause).
     """
     out = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias(count_name),
-        F.avg(measure).alias(mean_name),
+        _row_count(df).alias(count_name),
+        mean_duration(df, measure).alias(mean_name),
     )
     if min_count is not None:
         out = out.where(F.col(count_name) >= min_count)
@@ -40,7 +60,7 @@ def grouped_stats(
 
 def count_by(df: DataFrame, keys: Sequence[str | Column], name: str = "trip_count") -> DataFrame:
     """Rows per group (NULL keys form groups of their own)."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+    return df.groupBy(*keys).agg(_row_count(df).alias(name))
 
 
 def top_n_per_group(

@@ -1,4 +1,4 @@
-"""The six trip reports, each a lazy function of enriched trips.
+"""The six trip reports, each a lazy function of enriched trips or of their sums.
 
 * average trip duration per start date
 * trips per start date
@@ -19,9 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokes.operators.grouped import (
+    SECONDS,
+    TIMED,
+    TRIPS,
     both_extremes,
     count_by,
     grouped_stats,
+    mean_duration,
+    sums_by,
     top_n_per_group,
     trailing_range,
 )
@@ -44,7 +49,7 @@ def _station_order():
 def avg_duration_per_day(trips: DataFrame) -> DataFrame:
     """start_date, avg_trip_duration; NULL date is a group; sorted by date."""
     return (trips.groupBy("start_date")
-            .agg(F.avg("tripduration").alias("avg_trip_duration"))
+            .agg(mean_duration(trips).alias("avg_trip_duration"))
             .orderBy("start_date"))
 
 
@@ -108,3 +113,25 @@ REPORTS = {
     "gender_trip_duration_analysis": duration_by_gender,
     "top_ages_longest_shortest_trips": age_duration_extremes,
 }
+
+
+def report_sums(trips: DataFrame) -> DataFrame:
+    """All that the six reports need of enriched trips, in one pass over them.
+
+    ``part`` tells the sums of each date and station from those of each gender and
+    age. Their number is bounded by the calendar and the stations, and sums of
+    several tables, or of what a delivery changes, can be added up.
+    """
+    keys = ("part", "start_date", *STATION_KEYS, "gender", "age")
+    kinds = {f.name: f.dataType for f in trips.schema}
+    wanted = {"day": ("start_date", *STATION_KEYS), "rider": ("gender", "age")}
+    parts = F.inline(F.array(*[F.struct(F.lit(part).alias("part"), *[
+        (F.col(c) if c in columns else F.lit(None)).cast(kinds[c]).alias(c) for c in keys[1:]]) for part, columns in wanted.items()]))
+    have = [c for c in (TRIPS, TIMED, SECONDS, "tripduration") if c in trips.columns]
+    return sums_by(trips.select(*have, parts), *keys)
+
+
+def of_part(sums: DataFrame, report: str) -> DataFrame:
+    """The sums that a report reads, with the calendar columns."""
+    part = "rider" if report in ("gender_trip_duration_analysis", "top_ages_longest_shortest_trips") else "day"
+    return sums.where(F.col("part") == part).withColumns({"year": F.year("start_date"), "month": F.month("start_date")})

@@ -17,9 +17,8 @@ from spokes.sinks.writers import publish_partitioned, read_report, save_report
 from spokes.sources.tables import read_archives
 from spokes.workspace import job_folder, run_folder
 
-# Columns the six reports read; the staged trip table keeps only these.
-REPORT_COLUMNS = ("start_date", "year", "month", "start_station_id", "start_station_name",
-                  "tripduration", "gender", "age")
+# Files for the sums of the reports: at most a few million rows, for any number of trips.
+SUM_FILES = 8
 
 RUN_SUMMARY_SCHEMA = T.StructType([
     T.StructField("report", T.StringType()),
@@ -31,24 +30,17 @@ def write_reports(spark: SparkSession, trips: DataFrame, out_dir: str, stage_dir
     """Compute the six reports from enriched ``trips`` and save each under
     ``out_dir/<report>``; returns (report, rows).
 
-    The trips are first written once, pruned to the columns the reports
-    read and partitioned by start date, under ``stage_dir``: the six
-    reports then read that compact table instead of re-parsing the sources
-    six times, the trailing-dates report reads only its fifteen date
-    partitions (its cutoff becomes a runtime partition filter), and a lost
-    executor only costs re-reading files rather than recomputing the
-    ingest. Every write replaces its folder, so a rerun gives identical
-    reports.
+    One pass over the trips adds up what the reports need, by date and station and
+    by gender and age. Only these sums are written, under ``stage_dir``; no trip is.
+    Every write replaces its folder, so a rerun gives identical reports.
     """
-    staged_path = f"{stage_dir}/report_trips"
-    narrow = trips.select(*REPORT_COLUMNS)
-    publish_partitioned(narrow, staged_path, "start_date")
-    # Declared schema: an empty input leaves no data files to infer it from.
-    return report_folders(spark, spark.read.schema(narrow.schema).parquet(staged_path), out_dir)
+    sums = R.report_sums(trips)
+    sums.coalesce(SUM_FILES).write.mode("overwrite").parquet(f"{stage_dir}/sums")
+    return report_folders(spark, spark.read.schema(sums.schema).parquet(f"{stage_dir}/sums"), out_dir)
 
 
-def report_folders(spark: SparkSession, trips: DataFrame, out_dir: str, parallel: int = 6) -> DataFrame:
-    """Save the six reports of ``trips`` under ``out_dir``; (report, rows).
+def report_folders(spark: SparkSession, sums: DataFrame, out_dir: str, parallel: int = 6) -> DataFrame:
+    """Save the six reports of ``report_sums`` under ``out_dir``; (report, rows).
 
     The six writes are submitted from ``parallel`` driver threads: each is
     an independent Spark job whose last stages are small, so running them
@@ -58,7 +50,7 @@ def report_folders(spark: SparkSession, trips: DataFrame, out_dir: str, parallel
 
     def write(item):
         name, build = item
-        return name, save_report(build(trips), f"{out_dir}/{name}")
+        return name, save_report(build(R.of_part(sums, name)), f"{out_dir}/{name}")
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         rows = list(pool.map(write, REPORTS.items()))
@@ -88,10 +80,8 @@ def run_reports_from_tables(spark: SparkSession, data_dir: str, out_dir: str) ->
 
 
 def run_reports_from_published(spark: SparkSession, table_path: str, out_dir: str) -> DataFrame:
-    """The six reports over a trip table written by ``publish_partitioned``
-    (partitioned by start date): no staging needed, and date filters prune
-    partitions."""
-    return report_folders(spark, spark.read.parquet(table_path), out_dir)
+    """The six reports over a trip table written by ``publish_partitioned``."""
+    return write_reports(spark, spark.read.parquet(table_path), out_dir, f"{out_dir}/_stage")
 
 
 def reports_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
