@@ -15,6 +15,8 @@ deterministic.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,8 +117,8 @@ REPORTS = {
 }
 
 
-def report_sums(trips: DataFrame) -> DataFrame:
-    """All that the six reports need of enriched trips, in one pass over them.
+def report_sums(trips: DataFrame, *by: str) -> DataFrame:
+    """All that the six reports need of enriched trips, in one pass over them, for each value of ``by``.
 
     ``part`` tells the sums of each date and station from those of each gender and
     age. Their number is bounded by the calendar and the stations, and sums of
@@ -128,7 +130,14 @@ def report_sums(trips: DataFrame) -> DataFrame:
     parts = F.inline(F.array(*[F.struct(F.lit(part).alias("part"), *[
         (F.col(c) if c in columns else F.lit(None)).cast(kinds[c]).alias(c) for c in keys[1:]]) for part, columns in wanted.items()]))
     have = [c for c in (TRIPS, TIMED, SECONDS, "tripduration") if c in trips.columns]
-    return sums_by(trips.select(*have, parts), *keys)
+    return sums_by(trips.select(*by, *have, parts), *by, *keys)
+
+
+def report_sums_total(*sums: DataFrame) -> DataFrame:
+    """Sums of several tables added up, without groups that have no trips left."""
+    keys = ("part", "start_date", *STATION_KEYS, "gender", "age")
+    rows = reduce(DataFrame.unionByName, [s.select(*keys, TRIPS, TIMED, SECONDS) for s in sums])
+    return sums_by(rows, *keys).where(F.col(TRIPS) > 0)
 
 
 def of_part(sums: DataFrame, report: str) -> DataFrame:

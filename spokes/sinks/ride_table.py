@@ -26,7 +26,7 @@ def _stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RIDE_FEED_SCHEMA).parquet(path).select(*RIDE_FEED_SCHEMA.names)
 
 
-def _times(df: DataFrame) -> list:
+def deliveries_of(df: DataFrame) -> list:
     """The deliveries that ``df`` has rows of: one value each, few as they come once a day or an hour."""
     return [r[0] for r in df.select("delivered_at").distinct().collect()]
 
@@ -38,15 +38,16 @@ def apply_deliveries(feed: DataFrame, folder: str) -> None:
     the same call adds what is missing.
     """
     spark = feed.sparkSession
-    known = _times(_stored(spark, f"{folder}/deliveries"))
+    known = deliveries_of(_stored(spark, f"{folder}/deliveries"))
     (feed.where(~F.col("delivered_at").isin(known)).select(*RIDE_FEED_SCHEMA.names).hint("rebalance", "delivered_at")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("delivered_at").parquet(f"{folder}/deliveries"))
 
 
-def _newest(spark: SparkSession, folder: str) -> DataFrame:
+def newest_stored(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest change of each ride so far, withdrawals included."""
     changes, version = _stored(spark, f"{folder}/deliveries"), latest_version(spark, f"{folder}/tables")
     if version:
-        merged = _times(spark.read.parquet(f"{version}/deliveries"))
+        merged = deliveries_of(spark.read.parquet(f"{version}/deliveries"))
         changes = _stored(spark, f"{version}/rides").unionByName(changes.where(~F.col("delivered_at").isin(merged)))
     return newest_changes(changes)
 
@@ -54,12 +55,12 @@ def _newest(spark: SparkSession, folder: str) -> DataFrame:
 def fold(spark: SparkSession, folder: str) -> None:
     """Merges all deliveries so far into a new version of the table."""
     version = new_version(f"{folder}/tables")
-    merged = spark.createDataFrame([(t,) for t in _times(_stored(spark, f"{folder}/deliveries"))], "delivered_at timestamp_ntz")
-    _newest(spark, folder).write.parquet(f"{version}/rides")
+    merged = spark.createDataFrame([(t,) for t in deliveries_of(_stored(spark, f"{folder}/deliveries"))], "delivered_at timestamp_ntz")
+    newest_stored(spark, folder).write.parquet(f"{version}/rides")
     merged.write.parquet(f"{version}/deliveries")
     complete(spark, version)
 
 
 def current_rides(spark: SparkSession, folder: str) -> DataFrame:
     """The rides as they stand after all deliveries so far, without withdrawn ones."""
-    return standing_rides(_newest(spark, folder))
+    return standing_rides(newest_stored(spark, folder))

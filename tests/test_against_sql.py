@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, scale_dir
-from spokes.plans import analytics, core, feed, fleet, jobs, learning, network, quality, streams
+from spokes.plans import analytics, core, feed, fleet, jobs, learning, network, quality, refresh, streams
 
 SQL_JOBS = [
     (core, "harmonize_legacy"), (core, "harmonize_modern"), (core, "trip_duration"),
@@ -37,6 +37,7 @@ SQL_JOBS = [
     (jobs, "reports_from_tables"),
     (feed, "merge_ride_feed"), (feed, "trip_speed_outliers"), (feed, "rider_cohort_retention"),
     (fleet, "peak_bikes_in_use"), (fleet, "locate_free_bikes"), (streams, "stream_late_ride_audit"),
+    (refresh, "refresh_trip_reports"),
 ]
 
 
