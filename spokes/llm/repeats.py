@@ -1,10 +1,13 @@
 """Removal of long passages that an earlier document has already.
 
-Every document is cut into blocks of 25 words that do not overlap, and every
-run of 25 words anywhere is looked up among them. A repeated passage of 50
-words holds a whole block of the other document, so each repeat has such an
-anchor. Around anchors the exact runs of 50 words are then compared, which
+Every document is cut into reference blocks of 25 words that do not overlap, and
+every run of 25 words anywhere is looked up among them. A repeated passage of 50
+words holds a whole reference block of the other document, so each repeat has such
+an anchor. Around anchors the exact runs of 50 words are then compared, which
 extends the hits to the whole repeated passage.
+
+Only hashes leave the place where a text lies: first those of the runs of 25 words,
+to find the anchors, then those of the runs of 50 words around anchors.
 """
 
 from __future__ import annotations
@@ -16,96 +19,52 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokes.llm.words import full_windows, hashed_words, row_groups, text_bytes, window_hashes
-from spokes.llm.work import staged
+from spokes.llm.blocks import (
+    RUNS_SCHEMA,
+    bucket_keys,
+    covered,
+    equal_runs,
+    hits_of,
+    key_messages,
+    opened,
+    owners,
+    packed,
+    place_runs,
+    text_blocks,
+    total_bytes,
+    unpacked,
+    with_shared_keys,
+)
+from spokes.llm.words import full_windows, hashed_words, mixed, window_hashes
 
 PASSAGE_WORDS = 50
 BLOCK_WORDS = PASSAGE_WORDS // 2
-GROUP_BYTES = 12 << 20
-# Text whose runs meet in one task.
-SHARE_BYTES = 12 << 20
-
-DEALT = "part int, texts binary, ids binary, owners binary, words binary, hashes binary"
-FOUND = "text_key bigint, words binary"
-
-
-def _planes(x: np.ndarray) -> bytes:
-    """Bytes of equal weight together, so that sorted numbers compress well."""
-    return x.view(np.uint8).reshape(-1, x.itemsize).T.tobytes()
-
-
-def _numbers(raw: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.frombuffer(raw, np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
-
-
-def deal(hashes: np.ndarray, row: np.ndarray, word: np.ndarray, keys: np.ndarray, ids: np.ndarray, parts: int,
-         kind: type) -> Iterator[pa.RecordBatch]:
-    """Runs of words, packed by the part that their hash belongs to."""
-    part = ((hashes >> np.uint64(40)) % np.uint64(parts)).astype(np.int32)
-    short = hashes.astype(kind)
-    order = np.lexsort((short, part))
-    cuts = np.flatnonzero(np.diff(part[order], prepend=-1))
-    for lo, hi in zip(cuts, np.append(cuts[1:], len(order))):
-        some = order[lo:hi]
-        texts, owner = np.unique(row[some], return_inverse=True)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([part[some[0]]]), *(pa.array([x], pa.binary()) for x in (
-                keys[texts].tobytes(), ids[texts].tobytes(), _planes(owner.astype(np.uint32)),
-                _planes(word[some].astype(np.uint32)), _planes(short[some])))],
-            ["part", "texts", "ids", "owners", "words", "hashes"])
-
+# Text of all documents for each bucket.
+BUCKET_BYTES = 12 << 20
 
-def _gathered(rows: pa.Table, kind: type) -> tuple[np.ndarray, ...]:
-    """(hash, text key, id, word) of a part's runs, sorted by hash, and where each new hash begins."""
-    columns = [[], [], [], []]
-    for texts, ids, owners, words, hashes in zip(*(rows.column(k).to_pylist() for k in rows.column_names[1:])):
-        owner = _numbers(owners, np.uint32)
-        for column, values in zip(columns, (_numbers(hashes, kind), np.frombuffer(texts, np.int64)[owner],
-                                            np.frombuffer(ids, np.int64)[owner], _numbers(words, np.uint32))):
-            column.append(values)
-    hashes, keys, ids, words = map(np.concatenate, columns)
-    order = np.argsort(hashes, kind="stable")
-    hashes = hashes[order]
-    begins = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-    return hashes, keys[order], ids[order], words[order], begins
+PASSAGES = "part bigint, block bigint, at binary, owners binary, hashes binary, checks binary, firsts binary, counts binary"
+_OTHER = np.uint64(0x5851F42D4C957F2D)
 
 
-def _by_text(keys: np.ndarray, words: np.ndarray) -> pa.Table:
-    order = np.argsort(keys, kind="stable")
-    keys, words = keys[order], words[order]
-    begins = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, int)
-    return pa.table({"text_key": pa.array(keys[begins], pa.int64()),
-                     "words": pa.array([x.tobytes() for x in np.split(words, begins[1:])][:len(begins)], pa.binary())})
+def later_passages(rows: pa.Table) -> pa.Table:
+    """The passages of each block that a document with a smaller id has too, as runs.
 
-
-def anchors(rows: pa.Table) -> pa.Table:
-    """The runs that equal a block of another document; a block's words are counted from 1 << 31."""
-    _, keys, ids, words, begins = _gathered(rows, np.uint32)
-    sizes = np.diff(np.append(begins, len(keys)))
-    block = words >> np.uint32(31)
-    blocks = np.repeat(np.add.reduceat(block.astype(np.int64), begins), sizes)
-    several = np.repeat(np.minimum.reduceat(ids, begins) != np.maximum.reduceat(ids, begins), sizes)
-    hit = several & (blocks > block)
-    return _by_text(keys[hit], words[hit] & np.uint32((1 << 31) - 1))
-
-
-def later(rows: pa.Table) -> pa.Table:
-    """The runs that a document with a smaller id has too."""
-    _, keys, ids, words, begins = _gathered(rows, np.uint64)
-    hit = ids > np.repeat(np.minimum.reduceat(ids, begins), np.diff(np.append(begins, len(keys))))
-    return _by_text(keys[hit], words[hit])
-
-
-def _positions(lists: list) -> np.ndarray:
-    return np.unique(np.frombuffer(b"".join(lists), np.uint32)).astype(np.int64) if lists else np.zeros(0, np.int64)
-
-
-def _covered(starts: np.ndarray, length: int, words: int) -> np.ndarray:
-    edge = np.zeros(words + length + 1, np.int64)
-    edge[starts] += 1
-    edge[starts + length] -= 1
-    return np.cumsum(edge)[:words] > 0
+    Passages are equal if 96 bits of two hashes are. Rows that hold such runs
+    already pass.
+    """
+    sent = [row for row in rows.to_pylist() if row["hashes"] is not None]
+    out = [{k: row[k] for k in ("block", "firsts", "counts")} for row in rows.to_pylist() if row["hashes"] is None]
+    if sent:
+        hashes, at, ids, checks = (np.concatenate([unpacked(row[k], kind) for row in sent]) for k, kind in (
+            ("hashes", np.uint64), ("at", np.int64), ("owners", np.int64), ("checks", np.uint32)))
+        block = np.repeat(np.arange(len(sent)), [len(unpacked(row["checks"], np.uint32)) for row in sent])
+        order = np.lexsort((checks, hashes))
+        begins = np.flatnonzero(np.append(True, (np.diff(hashes[order]) != 0) | (np.diff(checks[order]) != 0)))
+        gone = np.zeros(len(at), bool)
+        gone[order] = ids[order] > np.repeat(np.minimum.reduceat(ids[order], begins), np.diff(np.append(begins, len(at))))
+        at, block = at[gone], block[gone]
+        out += [place_runs(sent[block[lo]]["block"], at[lo:hi]) for lo, hi in equal_runs(block)]
+    return pa.Table.from_pylist(out, RUNS_SCHEMA)
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -115,60 +74,80 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     with a smaller id is removed, judged on the input. ``kept_text`` joins
     the other words by one space. Equal rows, and rows with one id, do not
     remove each other's words. Rows without id take no part and stay whole;
-    a null or empty text has no words.
+    a null or empty text has no words. An empty table gives an empty result, and
+    other columns of ``docs`` play no part.
     """
-    source = docs.select(F.col(id_column).alias("id"), "text").withColumn("text_key", F.xxhash64("id", "text"))
-    total = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = int(total // SHARE_BYTES) + 8
-
-    def all_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for lo, hi in row_groups(text_bytes(whole.column("text"))[1], GROUP_BYTES):
-                batch = whole.slice(lo, hi - lo)
-                hashes, _, bounds = hashed_words(*text_bytes(batch.column("text")), False)
-                at = np.flatnonzero(full_windows(bounds, BLOCK_WORDS))
-                row = np.repeat(np.arange(batch.num_rows), np.diff(bounds))[at]
-                word = at - bounds[row]
-                word[word % BLOCK_WORDS == 0] += 1 << 31
-                yield from deal(window_hashes(hashes, BLOCK_WORDS)[at], row, word, batch.column("text_key").to_numpy(),
-                                batch.column("id").to_numpy(), parts, np.uint32)
-
-    def near_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for lo, hi in row_groups(text_bytes(whole.column("text"))[1], GROUP_BYTES):
-                batch = whole.slice(lo, hi - lo)
-                hashes, _, bounds = hashed_words(*text_bytes(batch.column("text")), False)
-                chosen = np.zeros(len(hashes) + PASSAGE_WORDS, bool)
-                for start, end, lists in zip(bounds[:-1], bounds[1:], batch.column("anchors").to_pylist()):
-                    # A passage that starts up to 25 words before an anchor holds all of it.
-                    back = np.clip(_positions(lists)[:, None] - np.arange(PASSAGE_WORDS - BLOCK_WORDS + 1), 0, None)
-                    chosen[start + np.unique(back)] = True
-                at = np.flatnonzero(full_windows(bounds, PASSAGE_WORDS) & chosen[:max(0, len(hashes) - PASSAGE_WORDS + 1)])
-                row = np.repeat(np.arange(batch.num_rows), np.diff(bounds))[at]
-                yield from deal(window_hashes(hashes, PASSAGE_WORDS)[at], row, at - bounds[row],
-                                batch.column("text_key").to_numpy(), batch.column("id").to_numpy(), parts, np.uint64)
+    blocks = text_blocks(docs, id_column)
+    parts = total_bytes(blocks) // BUCKET_BYTES + 8
+
+    def words_of(row: dict, text: bytes, bounds: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+        """(word hashes, word bounds, places of all full runs of ``size`` words, ids there)."""
+        hashes, _, word_bounds = hashed_words(np.frombuffer(text, np.uint8), bounds, False)
+        at = np.flatnonzero(full_windows(word_bounds, size))
+        ids, known = owners(row, at, word_bounds)
+        return hashes, word_bounds, at[known], ids[known]
+
+    def send_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, text, bounds in opened(batches):
+            hashes, word_bounds, at, _ = words_of(row, text, bounds, BLOCK_WORDS)
+            keys = bucket_keys(window_hashes(hashes, BLOCK_WORDS)[at], parts)[1]
+            keys, places = np.unique(keys, return_inverse=True)
+            reference = np.zeros(len(keys), bool)
+            inside = at - word_bounds[np.searchsorted(word_bounds, at, "right") - 1]
+            reference[places[inside % BLOCK_WORDS == 0]] = True
+            yield key_messages(row["block"], keys, reference)
+
+    def send_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, text, bounds in opened(batches):
+            hashes, word_bounds, at, ids = words_of(row, text, bounds, BLOCK_WORDS)
+            keys = bucket_keys(window_hashes(hashes, BLOCK_WORDS)[at], parts)[1]
+            # Anchors that only documents of this block share.
+            order = np.lexsort((ids, keys))
+            here = np.zeros(len(keys), bool)
+            if len(order):
+                begins = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0))
+                ends = np.append(begins[1:], len(order))
+                here[order] = np.repeat(ids[order][begins] != ids[order][ends - 1], ends - begins)
+            anchors = np.zeros(len(hashes) + 1, np.int64)
+            anchors[at[here | np.isin(keys, hits_of(row, "shared"))] + 1] = 1
+            anchors = np.cumsum(anchors)
+            # A passage that holds an anchor starts at it or up to 25 words before.
+            at = np.flatnonzero(full_windows(word_bounds, PASSAGE_WORDS))
+            at = at[anchors[at + PASSAGE_WORDS - BLOCK_WORDS + 1] > anchors[at]]
+            ids, known = owners(row, at, word_bounds)
+            at, ids = at[known], ids[known]
+            long = window_hashes(hashes, PASSAGE_WORDS)[at]
+            check = window_hashes(mixed(hashes ^ _OTHER), PASSAGE_WORDS)[at].astype(np.uint32)
+            # Of equal passages only the smallest document's is sent; it decides the others here.
+            order = np.lexsort((ids, check, long))
+            begins = np.flatnonzero(np.append(True, (np.diff(long[order]) != 0) | (np.diff(check[order]) != 0))) if len(order) else order
+            later = np.zeros(len(at), bool)
+            later[order] = ids[order] > np.repeat(ids[order][begins], np.diff(np.append(begins, len(order))))
+            yield pa.RecordBatch.from_pylist([{"part": row["block"] % parts} | place_runs(row["block"], at[later])], schema)
+            sent = np.flatnonzero(~later)
+            part = (long[sent] >> np.uint64(40)) % np.uint64(parts)
+            sent = sent[np.argsort(part, kind="stable")]
+            for lo, hi in equal_runs(np.sort(part)):
+                some = sent[lo:hi]
+                yield pa.RecordBatch.from_pylist([{
+                    "part": int((long[some[0]] >> np.uint64(40)) % np.uint64(parts)), "block": row["block"], "at": packed(at[some]),
+                    "owners": packed(ids[some]), "hashes": packed(long[some]), "checks": packed(check[some])}], schema)
+
+    schema = pa.schema([(field.split()[0], pa.int64() if field.endswith("bigint") else pa.binary()) for field in PASSAGES.split(", ")])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n_words, n_removed, kept = [], [], []
-            for text, lists in zip(batch.column("text").cast(pa.binary()), batch.column("repeats").to_pylist()):
-                words = (text.as_py() or b"").split()
-                gone = _covered(_positions(lists or []), PASSAGE_WORDS, len(words))
-                n_words.append(len(words))
-                n_removed.append(int(gone.sum()))
-                kept.append(b" ".join([w for w, g in zip(words, gone.tolist()) if not g] if gone.any() else words))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()),
-                                              pa.array(kept, pa.binary()).cast(pa.string())], ["id", "n_words", "n_removed", "kept_text"])
-
-    def positions(dealt: DataFrame, pick, name: str) -> DataFrame:
-        return (dealt.groupBy("part").applyInArrow(pick, FOUND).groupBy("text_key").agg(F.collect_list("words").alias(name)))
-
-    found = positions(source.where("id is not null and text is not null").mapInArrow(all_runs, DEALT), anchors, "anchors")
-    # One read of the texts sets those with anchors aside; the others are whole already.
-    marked = staged(source.join(found, "text_key", "left"), "repeat_anchors")
-    near = marked.where("anchors is not null")
-    repeats = positions(near.mapInArrow(near_runs, DEALT), later, "repeats")
-    whole = marked.where("anchors is null").select("id", "text", F.lit(None).cast("array<binary>").alias("repeats"))
-    rest = near.select("id", "text", "text_key").join(repeats, "text_key", "left").select("id", "text", "repeats")
-    return (whole.unionByName(rest).mapInArrow(cut, "id bigint, n_words bigint, n_removed bigint, kept_text string")
-            .withColumnRenamed("id", id_column))
+        for row, text, bounds in opened(batches):
+            words = [text[lo:hi].split() for lo, hi in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+            word_bounds = np.append(0, np.cumsum(list(map(len, words)), dtype=np.int64))
+            gone = covered(row["gone"], PASSAGE_WORDS, int(word_bounds[-1]))
+            removed = np.diff(np.append(0, np.cumsum(gone))[word_bounds])
+            kept = [b" ".join([w for w, g in zip(some, gone[lo:lo + len(some)].tolist()) if not g] if n else some)
+                    for some, lo, n in zip(words, word_bounds.tolist(), removed.tolist())]
+            yield pa.RecordBatch.from_arrays([pa.array(row["ids"], pa.int64()), pa.array(np.diff(word_bounds)), pa.array(removed),
+                                              pa.array(kept, pa.binary()).cast(pa.string())], [id_column, "n_words", "n_removed", "kept_text"])
+
+    gone = (with_shared_keys(blocks, send_runs).mapInArrow(send_passages, PASSAGES)
+            .groupBy("part").applyInArrow(later_passages, "block bigint, firsts binary, counts binary")
+            .groupBy("block").agg(F.collect_list(F.struct("firsts", "counts")).alias("gone")))
+    return blocks.join(gone, "block", "left").mapInArrow(
+        cut, f"`{id_column}` bigint, n_words bigint, n_removed bigint, kept_text string")

@@ -22,16 +22,29 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokes.llm.words import full_windows, mixed, row_groups, text_bytes, window_hashes
-from spokes.llm.work import staged
+from spokes.llm.blocks import (
+    RUNS_SCHEMA,
+    bucket_keys,
+    covered,
+    equal_runs,
+    hits_of,
+    key_messages,
+    opened,
+    owners,
+    packed,
+    place_runs,
+    text_blocks,
+    total_bytes,
+    unpacked,
+    with_shared_keys,
+)
+from spokes.llm.words import full_windows, mixed, window_hashes
 
 PASSAGE_BYTES = 50
 ANCHOR_BYTES = 24
-BLOCK_BYTES = 8 << 20
 CHUNK_BYTES = 1 << 20
 # Text of all documents for each bucket.
 BUCKET_BYTES = 4 << 20
@@ -44,17 +57,6 @@ COVER = np.isin(np.arange(PERIOD), [0, 1, 2, 4])
 RANKED_BYTES = PASSAGE_BYTES - PERIOD
 
 _WEIGHTS = mixed(np.arange(1, 257, dtype=np.uint64))
-_LOW = np.uint64((1 << 32) - 1)
-
-
-def packed(x: np.ndarray) -> bytes:
-    """Numbers compressed, with bytes of equal weight together."""
-    return zstandard.compress(x.view(np.uint8).reshape(-1, x.itemsize).T.tobytes())
-
-
-def unpacked(raw: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(raw), np.uint8)
-    return planes.reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
 def segments(text: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -111,35 +113,6 @@ def least_owners(text: np.ndarray, at: np.ndarray, owners: np.ndarray) -> np.nda
     return least
 
 
-def _groups(values: np.ndarray) -> Iterator[tuple[int, int]]:
-    cuts = np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.zeros(0, int)
-    yield from zip(cuts.tolist(), np.append(cuts[1:], len(values)).tolist())
-
-
-def _hits(anchors: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of each anchor, and the bucket with what else tells it from others."""
-    part = (anchors >> np.uint64(40)) % np.uint64(parts)
-    return part.astype(np.int64), part << np.uint64(32) | anchors & _LOW
-
-
-def shared_anchors(rows: pa.Table) -> pa.Table:
-    """A bucket's anchors that several blocks have, for each of these blocks."""
-    keys = [np.cumsum(unpacked(x, np.uint32), dtype=np.uint32) for x in rows["anchors"].to_pylist()]
-    owner, keys = np.repeat(np.arange(len(keys)), list(map(len, keys))), np.concatenate(keys)
-    order = np.argsort(keys, kind="stable")
-    begins = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0))
-    count = np.empty(len(keys), np.int64)
-    count[order] = np.repeat(np.diff(np.append(begins, len(keys))), np.diff(np.append(begins, len(keys))))
-    part = np.uint64(rows["part"][0].as_py()) << np.uint64(32)
-    found = []
-    for i, block in enumerate(rows["block"].to_pylist()):
-        lo, hi = np.searchsorted(owner, [i, i + 1])
-        mine, times = keys[lo:hi].astype(np.uint64) | part, count[lo:hi]
-        if (times > 1).any():
-            found.append({"block": block, "shared": packed(mine[times > 1]), "common": packed(mine[times > COMMON_BLOCKS])})
-    return pa.Table.from_pylist(found, pa.schema([("block", pa.int64()), ("shared", pa.binary()), ("common", pa.binary())]))
-
-
 def sort_bucket(rows: pa.Table) -> pa.Table:
     """The suffixes of each block that a smaller document has too, as runs. Rows that hold such runs already pass."""
     sent = [row for row in rows.to_pylist() if row["texts"] is not None]
@@ -154,11 +127,8 @@ def sort_bucket(rows: pa.Table) -> pa.Table:
         owner = np.repeat(owners, counts)
         gone = owner > least_owners(text, np.repeat(np.cumsum(sizes) - sizes, counts) + inside, owner)
         at, block = (np.repeat(firsts, counts) + inside)[gone], np.repeat(block, counts)[gone]
-        for lo, hi in _groups(block):
-            begins = np.flatnonzero(np.append(True, np.diff(at[lo:hi]) != 1))
-            out.append({"block": sent[block[lo]]["block"], "firsts": packed(at[lo:hi][begins]),
-                        "counts": packed(np.diff(np.append(begins, hi - lo)))})
-    return pa.Table.from_pylist(out, pa.schema([("block", pa.int64()), ("firsts", pa.binary()), ("counts", pa.binary())]))
+        out += [place_runs(sent[block[lo]]["block"], at[lo:hi]) for lo, hi in equal_runs(block)]
+    return pa.Table.from_pylist(out, RUNS_SCHEMA)
 
 
 def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -172,56 +142,31 @@ def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id") -> DataF
     without id take no part and stay whole; a null text is empty. Other columns
     of ``docs`` play no part, and an empty table gives an empty result.
     """
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
-        for whole in batches:
-            data, offsets = text_bytes(whole.column(1))
-            for lo, hi in row_groups(offsets, BLOCK_BYTES):
-                yield pa.RecordBatch.from_pylist([{
-                    "block": number, "ids": whole.column(0)[lo:hi].to_pylist(), "sizes": np.diff(offsets[lo:hi + 1]),
-                    "text": zstandard.compress(data[offsets[lo]:offsets[hi]].tobytes())}], schema)
-                number += 1
-
-    schema = pa.schema([("block", pa.int64()), ("ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("text", pa.binary())])
-    blocks = staged(docs.select(F.col(id_column).cast("bigint"), "text").mapInArrow(
-        gather, "block bigint, ids array<bigint>, sizes array<bigint>, text binary"), "text_blocks")
-    parts = int(blocks.agg(F.sum(F.expr("aggregate(sizes, 0L, (x, y) -> x + y)"))).first()[0] or 0) // BUCKET_BYTES + 8
-
-    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, bytes, np.ndarray]]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = {k: batch.column(k)[i].as_py() for k in batch.schema.names}
-                yield row, zstandard.decompress(row["text"]), np.append(0, np.cumsum(row["sizes"], dtype=np.int64))
+    blocks = text_blocks(docs, id_column)
+    parts = total_bytes(blocks) // BUCKET_BYTES + 8
 
     def suffix_runs(row: dict, text: bytes, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         firsts, counts, anchors = segments(np.frombuffer(text, np.uint8), bounds)
-        owner = np.searchsorted(bounds, firsts, "right") - 1
-        known = np.array([x is not None for x in row["ids"]], bool)[owner]
-        ids = np.array([x or 0 for x in row["ids"]], np.int64)[owner]
+        ids, known = owners(row, firsts, bounds)
         return firsts[known], counts[known], anchors[known], ids[known]
 
     def send_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, text, bounds in opened(batches):
-            keys = np.unique(_hits(suffix_runs(row, text, bounds)[2], parts)[1])
-            part = (keys >> np.uint64(32)).astype(np.int64)
-            yield pa.RecordBatch.from_pylist([
-                {"part": part[lo], "block": row["block"], "anchors": packed(np.diff((keys[lo:hi] & _LOW).astype(np.uint32), prepend=np.uint32(0)))}
-                for lo, hi in _groups(part)], pa.schema([("part", pa.int64()), ("block", pa.int64()), ("anchors", pa.binary())]))
+            keys = np.unique(bucket_keys(suffix_runs(row, text, bounds)[2], parts)[1])
+            yield key_messages(row["block"], keys, np.ones(len(keys), bool))
 
     def send_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, text, bounds in opened(batches):
             firsts, counts, anchors, ids = suffix_runs(row, text, bounds)
-            part, keys = _hits(anchors, parts)
-            shared, common = (np.concatenate([np.zeros(0, np.uint64), *(unpacked(x[k], np.uint64) for x in row["hits"] or [])])
-                              for k in ("shared", "common"))
+            part, keys = bucket_keys(anchors, parts)
             order = np.lexsort((ids, anchors))
             cuts = np.flatnonzero(np.append(True, np.diff(anchors[order]) != 0)) if len(order) else order
             here = np.zeros(len(keys), bool)
             if len(order):
                 several = ids[order][cuts] != ids[order][np.append(cuts[1:], len(order)) - 1]
                 here[order] = np.repeat(several, np.diff(np.append(cuts, len(order))))
-            wanted = np.flatnonzero(here | np.isin(keys, shared))
-            single = np.isin(keys[wanted], common)
+            wanted = np.flatnonzero(here | np.isin(keys, hits_of(row, "shared")))
+            single = np.isin(keys[wanted], hits_of(row, "common"))
             # Suffixes with a common anchor become segments of their own.
             times = np.where(single, counts[wanted], 1)
             each = np.repeat(wanted, times)
@@ -242,19 +187,14 @@ def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id") -> DataF
             sent = sent[np.lexsort((firsts[sent], anchors[sent], part[sent]))]
             out += [{"part": part[sent[lo]], "block": row["block"], "firsts": packed(firsts[sent[lo:hi]]), "counts": packed(counts[sent[lo:hi]]),
                      "owners": packed(ids[sent[lo:hi]]), "texts": zstandard.compress(b"".join([texts[i] for i in sent[lo:hi].tolist()]))}
-                    for lo, hi in _groups(part[sent])]
+                    for lo, hi in equal_runs(part[sent])]
             for message in out:
                 yield pa.RecordBatch.from_pylist([message], pa.schema(
                     [("part", pa.int64()), ("block", pa.int64()), *((k, pa.binary()) for k in ("firsts", "counts", "owners", "texts"))]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, text, bounds in opened(batches):
-            edge = np.zeros(len(text) + 1, np.int64)
-            for run in row["gone"] or []:
-                firsts = unpacked(run["firsts"], np.int64)
-                np.add.at(edge, firsts, 1)
-                np.add.at(edge, firsts + unpacked(run["counts"], np.int64) + PASSAGE_BYTES - 1, -1)
-            gone = np.cumsum(edge[:-1]) > 0
+            gone = covered(row["gone"], PASSAGE_BYTES, len(text))
             begins = gone & ~np.append(False, gone[:-1])
             starts = bounds[:-1][np.diff(bounds) > 0]
             begins[starts] = gone[starts]
@@ -267,10 +207,7 @@ def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id") -> DataF
                  pa.array([kept[lo:hi] for lo, hi in zip(np.append(0, ends[:-1]).tolist(), ends.tolist())], pa.binary())],
                 [id_column, "n_bytes", "n_removed", "n_spans", "kept"])
 
-    hits = (blocks.mapInArrow(send_anchors, "part bigint, block bigint, anchors binary").groupBy("part")
-            .applyInArrow(shared_anchors, "block bigint, shared binary, common binary")
-            .groupBy("block").agg(F.collect_list(F.struct("shared", "common")).alias("hits")))
-    gone = (blocks.join(hits, "block", "left")
+    gone = (with_shared_keys(blocks, send_anchors, COMMON_BLOCKS)
             .mapInArrow(send_segments, "part bigint, block bigint, firsts binary, counts binary, owners binary, texts binary")
             .groupBy("part").applyInArrow(sort_bucket, "block bigint, firsts binary, counts binary")
             .groupBy("block").agg(F.collect_list(F.struct("firsts", "counts")).alias("gone")))

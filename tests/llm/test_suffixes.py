@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from spokes.llm import suffixes
+from spokes.llm import blocks, suffixes
 from spokes.llm.suffixes import least_owners, remove_repeated_strings
 
 
@@ -41,7 +41,7 @@ def texts(seed: int) -> list[tuple[int | None, str | None]]:
 
 @pytest.mark.parametrize(("block", "common"), [(8 << 20, 64), (2000, 64), (2000, 1)])
 def test_removal_equals_plain_search(spark, block, common, monkeypatch):
-    monkeypatch.setattr(suffixes, "BLOCK_BYTES", block)
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", block)
     monkeypatch.setattr(suffixes, "COMMON_BLOCKS", common)
     monkeypatch.setattr(suffixes, "CHUNK_BYTES", 1024)
     docs = texts(block + common)
