@@ -83,47 +83,49 @@ def bucket_keys(hashes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]
     return part.astype(np.int64), part << np.uint64(32) | hashes & _LOW
 
 
-KEYS_SCHEMA = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("keys", pa.binary()), ("marks", pa.binary())])
+KEYS_SCHEMA = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("keys", pa.binary()), ("weights", pa.binary())])
 SHARED_SCHEMA = pa.schema([("block", pa.int64()), ("shared", pa.binary()), ("common", pa.binary())])
 
 
-def key_messages(block: int, keys: np.ndarray, marked: np.ndarray) -> pa.RecordBatch:
-    """A block's distinct keys, sorted, for each bucket; ``marked`` keys make others count."""
+def key_messages(block: int, keys: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
+    """A block's distinct keys, sorted, with their weights, for each bucket."""
     part = (keys >> np.uint64(32)).astype(np.int64)
     return pa.RecordBatch.from_pylist([
         {"part": part[lo], "block": block, "keys": packed(np.diff((keys[lo:hi] & _LOW).astype(np.uint32), prepend=np.uint32(0))),
-         "marks": zstandard.compress(np.packbits(marked[lo:hi]).tobytes())} for lo, hi in equal_runs(part)], KEYS_SCHEMA)
+         "weights": packed(weights[lo:hi].astype(np.uint32))} for lo, hi in equal_runs(part)], KEYS_SCHEMA)
 
 
-def shared_keys(common_blocks: float):
-    """A function that finds for each block the keys of a bucket that other blocks have too, if one marked them.
+def shared_keys(common: float):
+    """A function that finds for each block the keys of a bucket that other blocks have too.
 
-    Keys of more than ``common_blocks`` blocks are listed as ``common`` as well.
+    Keys without any weight do not count. Those that weigh more than ``common`` in all
+    blocks together are listed as common as well.
     """
     def find(rows: pa.Table) -> pa.Table:
         keys = [np.cumsum(unpacked(x, np.uint32), dtype=np.uint32) for x in rows["keys"].to_pylist()]
-        marks = np.concatenate([np.unpackbits(np.frombuffer(zstandard.decompress(x), np.uint8), count=len(k))
-                                for x, k in zip(rows["marks"].to_pylist(), keys)])
+        weights = np.concatenate([unpacked(x, np.uint32) for x in rows["weights"].to_pylist()]).astype(np.int64)
         bounds, keys = np.append(0, np.cumsum(list(map(len, keys)))), np.concatenate(keys)
         order = np.argsort(keys, kind="stable")
         begins = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0))
         sizes = np.diff(np.append(begins, len(keys)))
-        times = np.empty(len(keys), np.int64)
-        times[order] = np.repeat(np.where(np.maximum.reduceat(marks[order], begins) > 0, sizes, 0), sizes)
+        total = np.add.reduceat(weights[order], begins)
+        shared, heavy = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
+        shared[order] = np.repeat((sizes > 1) & (total > 0), sizes)
+        heavy[order] = np.repeat(total > common, sizes)
         part, found = np.uint64(rows["part"][0].as_py()) << np.uint64(32), []
         for block, lo, hi in zip(rows["block"].to_pylist(), bounds[:-1], bounds[1:]):
-            mine, count = keys[lo:hi].astype(np.uint64) | part, times[lo:hi]
-            if (count > 1).any():
-                found.append({"block": block, "shared": packed(mine[count > 1]), "common": packed(mine[count > common_blocks])})
+            mine = keys[lo:hi].astype(np.uint64) | part
+            if (shared[lo:hi] | heavy[lo:hi]).any():
+                found.append({"block": block, "shared": packed(mine[shared[lo:hi]]), "common": packed(mine[heavy[lo:hi]])})
         return pa.Table.from_pylist(found, SHARED_SCHEMA)
 
     return find
 
 
-def with_shared_keys(blocks: DataFrame, send, common_blocks: float = np.inf) -> DataFrame:
+def with_shared_keys(blocks: DataFrame, send, common: float = np.inf) -> DataFrame:
     """``blocks`` with ``hits``, the keys sent by ``send`` that they share with others."""
-    hits = (blocks.mapInArrow(send, "part bigint, block bigint, keys binary, marks binary").groupBy("part")
-            .applyInArrow(shared_keys(common_blocks), "block bigint, shared binary, common binary")
+    hits = (blocks.mapInArrow(send, "part bigint, block bigint, keys binary, weights binary").groupBy("part")
+            .applyInArrow(shared_keys(common), "block bigint, shared binary, common binary")
             .groupBy("block").agg(F.collect_list(F.struct("shared", "common")).alias("hits")))
     return blocks.join(hits, "block", "left")
 

@@ -48,9 +48,9 @@ ANCHOR_BYTES = 24
 CHUNK_BYTES = 1 << 20
 # Text of all documents for each bucket.
 BUCKET_BYTES = 4 << 20
-# Anchors of more blocks than this may have too many segments for one bucket:
+# Anchors of more segments than this (some 4 MB of text) are too many for one bucket:
 # their suffixes are dealt one by one, by the whole passage.
-COMMON_BLOCKS = 64
+COMMON_SEGMENTS = 1 << 16
 
 PERIOD = 8
 COVER = np.isin(np.arange(PERIOD), [0, 1, 2, 4])
@@ -152,8 +152,7 @@ def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id") -> DataF
 
     def send_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, text, bounds in opened(batches):
-            keys = np.unique(bucket_keys(suffix_runs(row, text, bounds)[2], parts)[1])
-            yield key_messages(row["block"], keys, np.ones(len(keys), bool))
+            yield key_messages(row["block"], *np.unique(bucket_keys(suffix_runs(row, text, bounds)[2], parts)[1], return_counts=True))
 
     def send_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, text, bounds in opened(batches):
@@ -207,7 +206,7 @@ def remove_repeated_strings(docs: DataFrame, id_column: str = "doc_id") -> DataF
                  pa.array([kept[lo:hi] for lo, hi in zip(np.append(0, ends[:-1]).tolist(), ends.tolist())], pa.binary())],
                 [id_column, "n_bytes", "n_removed", "n_spans", "kept"])
 
-    gone = (with_shared_keys(blocks, send_anchors, COMMON_BLOCKS)
+    gone = (with_shared_keys(blocks, send_anchors, COMMON_SEGMENTS)
             .mapInArrow(send_segments, "part bigint, block bigint, firsts binary, counts binary, owners binary, texts binary")
             .groupBy("part").applyInArrow(sort_bucket, "block bigint, firsts binary, counts binary")
             .groupBy("block").agg(F.collect_list(F.struct("firsts", "counts")).alias("gone")))

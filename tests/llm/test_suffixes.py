@@ -39,10 +39,10 @@ def texts(seed: int) -> list[tuple[int | None, str | None]]:
     return docs
 
 
-@pytest.mark.parametrize(("block", "common"), [(8 << 20, 64), (2000, 64), (2000, 1)])
+@pytest.mark.parametrize(("block", "common"), [(8 << 20, 1 << 16), (2000, 1 << 16), (2000, 3)])
 def test_removal_equals_plain_search(spark, block, common, monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_BYTES", block)
-    monkeypatch.setattr(suffixes, "COMMON_BLOCKS", common)
+    monkeypatch.setattr(suffixes, "COMMON_SEGMENTS", common)
     monkeypatch.setattr(suffixes, "CHUNK_BYTES", 1024)
     docs = texts(block + common)
     table = spark.createDataFrame([(i, t, 1) for i, t in docs], "doc_id bigint, text string, kept int").repartition(3)
