@@ -14,7 +14,7 @@ import base64
 import os
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 from operator import itemgetter
 
@@ -29,7 +29,7 @@ from spokes.llm.words import row_groups, text_bytes
 from spokes.llm.work import staged
 
 # Text whose tokens are merged and whose id pairs are counted together.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 # Token ends of one piece of a merge.
 PIECE_ENDS = 1 << 16
 # Distinct cuts of texts that are encoded in one call.
@@ -38,14 +38,6 @@ _CUT = re.compile(r"(?<=\S)(?= )")
 _ODD_SPACE = re.compile(r"\s |\A ")
 
 
-def _byte_letters() -> dict[str, int]:
-    """The byte that each letter of a byte-level vocabulary stands for: printable
-    Latin-1 letters are themselves, the other bytes follow from U+0100 on."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in set(plain)]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class Tokenizers:
     """Ids of both tokenizers for many texts at once.
 
@@ -56,23 +48,36 @@ class Tokenizers:
 
     def __init__(self, folder: str):
         import sentencepiece
-        import tiktoken
-        from tokenizers import Tokenizer
 
-        with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as f:
-            ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
-        self.fast = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.full = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-        self.full.encode_special_tokens = True
+        self.folder = folder
         self.pieces = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, "piece_bpe_32k.model"))
-        letters = _byte_letters()
-        names = sorted(self.full.get_vocab().items(), key=itemgetter(1))
-        self.a_bytes = [bytes(letters.get(c, 0) for c in name) for name, _ in names]
+        self.a_bytes = [word for word, _ in sorted(self.ranks().items(), key=itemgetter(1))]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.pieces.is_byte(i) else p.replace("▁", " ").encode()
                         for i in range(self.pieces.get_piece_size()) for p in [self.pieces.id_to_piece(i)]]
         self.a_lengths, self.b_lengths = (np.array([len(x) for x in t]) for t in (self.a_bytes, self.b_bytes))
-        self.labels = np.array([f"{i}{end}" for table, ends in ((self.a_bytes, ",|"), (self.b_bytes, ",;"))
-                                for end in ends for i in range(len(table))], object)
+
+    def ranks(self) -> dict[bytes, int]:
+        with open(os.path.join(self.folder, "byte_bpe_50k.tiktoken"), "rb") as f:
+            return {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
+
+    @cached_property
+    def fast(self):
+        import tiktoken
+
+        return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=self.ranks(), special_tokens={})
+
+    @cached_property
+    def full(self):
+        from tokenizers import Tokenizer
+
+        full = Tokenizer.from_file(os.path.join(self.folder, "byte_bpe_50k.json"))
+        full.encode_special_tokens = True
+        return full
+
+    @cached_property
+    def labels(self) -> np.ndarray:
+        return np.array([f"{i}{end}" for table, ends in ((self.a_bytes, ",|"), (self.b_bytes, ",;"))
+                         for end in ends for i in range(len(table))], object)
 
     def a_ids(self, text: str) -> list[int]:
         # Both libraries give the same ids; they may differ on which rare signs are letters.
