@@ -20,10 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokes.llm.words import mixed
+from spokes.llm.words import mixed, row_groups, text_bytes
 from spokes.llm.work import staged
 
 LETTERS = "".join(map(chr, [*range(ord("a"), ord("z") + 1), *range(0xC0, 0x100)]))
+COUNTED_BYTES = 8 << 20
 BLOCK_WORDS = 16  # 32 bits a word
 CHUNK_BLOCKS = 1 << 12
 PASS_BLOCKS = 1 << 19  # 32 MB
@@ -106,11 +107,12 @@ def count_words(docs: DataFrame, min_letters: int = 5, min_count: int = 3) -> Da
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = Counter()
-            for text in batch.column(0).cast(pa.binary()):
-                # Bytes lower only A-Z.
-                found.update(run.findall((text.as_py() or b"").lower().decode()))
-            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
+            for lo, hi in row_groups(text_bytes(batch.column(0))[1], COUNTED_BYTES):
+                found = Counter()
+                for text in batch.column(0)[lo:hi].cast(pa.binary()):
+                    # Bytes lower only A-Z.
+                    found.update(run.findall((text.as_py() or b"").lower().decode()))
+                yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
 
     return (docs.select("text").mapInArrow(count, "word string, n bigint")
             .groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
