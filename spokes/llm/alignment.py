@@ -24,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokes.llm.blocks import packed, unpacked
 from spokes.llm.subwords import SPLIT
 from spokes.llm.words import row_groups, text_bytes
 from spokes.llm.work import staged
@@ -32,6 +33,7 @@ from spokes.llm.work import staged
 BLOCK_BYTES = 1 << 20
 # Token ends of one piece of a merge.
 PIECE_ENDS = 1 << 16
+ID = np.uint16  # both vocabularies have fewer than 65,536 ids
 # Distinct cuts of texts that are encoded in one call.
 TOGETHER = 1 << 12
 _CUT = re.compile(r"(?<=\S)(?= )")
@@ -109,7 +111,7 @@ class Tokenizers:
         return np.concatenate(found), first, size
 
     def encode(self, texts: list[str | None]) -> list[tuple[bytes, list[int]]]:
-        """For both tokenizers all texts' ids, 4 bytes each, and how many each text has.
+        """For both tokenizers all texts' ids, packed, and how many each text has.
 
         A text whose bytes a tokenizer changes has none of either.
         """
@@ -126,7 +128,7 @@ class Tokenizers:
         for ids, first, size in sides:
             ends = np.cumsum(size[used])
             at = np.arange(size[used].sum()) + np.repeat(first[used] - ends + size[used], size[used])
-            out.append((ids[at].astype("<u4").tobytes(), np.bincount(owner, size[used], len(texts)).astype(np.int64).tolist()))
+            out.append((packed(ids[at].astype(ID)), np.bincount(owner, size[used], len(texts)).astype(np.int64).tolist()))
         return out
 
 
@@ -174,7 +176,7 @@ class Block:
     """The tokens of a block of texts, aligned."""
 
     def __init__(self, tokens: Tokenizers, a: bytes, b: bytes):
-        self.tokens, self.a, self.b = tokens, np.frombuffer(a, "<u4"), np.frombuffer(b, "<u4")
+        self.tokens, self.a, self.b = tokens, unpacked(a, ID), unpacked(b, ID)
         # Both lists have an end where a text ends, so that no token reaches into the next one.
         self.left, self.right, self.closes = overlaps(np.cumsum(tokens.a_lengths[self.a]), np.cumsum(tokens.b_lengths[self.b]))
         self.pairs = self.a[self.left].astype(np.int64) << 32 | self.b[self.right]
