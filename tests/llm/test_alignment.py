@@ -17,7 +17,7 @@ TEXTS = ["The unbelievable bookkeeper's well-known café", "", None, "a", " two
 
 
 def by_hand(texts):
-    """The contract word by word: whole texts encoded, byte ranges compared pair by pair."""
+    """Whole texts encoded at once, byte ranges compared pair by pair."""
     t = tokenizers(FOLDER)
     per_text = []
     for text in texts:
