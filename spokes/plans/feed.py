@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokes.operators import ride_feed as R
+from spokes.operators.open_data import WITHHELD, open_ride_lines
 from spokes.sinks.ride_table import apply_deliveries, current_rides, fold
+from spokes.sinks.versions import complete, latest_version, new_version
 from spokes.sources.tables import read_ride_feed
 from spokes.workspace import run_folder
 
@@ -77,3 +80,36 @@ SELECT cohort_week, ride_week, CAST(date_diff('day', cohort_week, ride_week) //
        count(*) AS active_riders, count(*) / cohort_size AS retention
 FROM weeks JOIN cohorts USING (rider_id) JOIN sizes USING (cohort_week) GROUP BY cohort_week, ride_week, cohort_size
 """
+
+
+def publish_lines(lines: DataFrame, root: str) -> str:
+    """Write the published lines as headed CSV to a new version under ``root``, which replaces earlier ones."""
+    folder = new_version(root)
+    lines.where(F.col("level") != WITHHELD).write.option("header", True).csv(folder)
+    complete(lines.sparkSession, folder)
+    return folder
+
+
+def publish_open_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ride figures as open data, each with at least five riders behind it, and how many rides are withheld."""
+    root = run_folder(spark, "open_rides")
+    lines = open_ride_lines(rides_of_feed(spark, data_dir))
+    publish_lines(lines, root)
+    published = spark.read.schema(lines.schema).option("header", True).csv(latest_version(spark, root))
+    return published.unionByName(lines.where(F.col("level") == WITHHELD))
+
+
+PUBLISH_OPEN_RIDES_SQL = RIDES_OF_FEED_SQL + """
+, started AS (
+  SELECT CAST(started_ts AS DATE) AS day, CAST(date_trunc('month', started_ts) AS DATE) AS month, rider_id,
+    CAST(start_station_id AS VARCHAR) AS start_id, CAST(end_station_id AS VARCHAR) AS end_id, date_diff('second', started_ts, ended_ts) AS seconds
+  FROM rides WHERE started_ts IS NOT NULL
+), a AS (SELECT *, count(DISTINCT rider_id) OVER (PARTITION BY day, start_id, end_id) >= 5 AS out FROM started),
+b AS (SELECT * REPLACE (count(DISTINCT rider_id) OVER (PARTITION BY day, start_id) >= 5 AS out) FROM a WHERE NOT out),
+c AS (SELECT * REPLACE (count(DISTINCT rider_id) OVER (PARTITION BY month, start_id) >= 5 AS out) FROM b WHERE NOT out)
+SELECT 'pair_day' AS level, day AS period_start, start_id AS start_station_id, end_id AS end_station_id, count(*) AS rides,
+       avg(seconds) AS avg_trip_duration FROM a WHERE out GROUP BY day, start_id, end_id
+UNION ALL SELECT 'station_day', day, start_id, NULL, count(*), avg(seconds) FROM b WHERE out GROUP BY day, start_id
+UNION ALL SELECT 'station_month', month, start_id, NULL, count(*), avg(seconds) FROM c WHERE out GROUP BY month, start_id
+UNION ALL SELECT 'withheld', NULL, NULL, NULL, count(*), NULL FROM c WHERE NOT out
+"""

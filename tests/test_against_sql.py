@@ -37,7 +37,7 @@ SQL_JOBS = [
     (jobs, "reports_from_tables"),
     (feed, "merge_ride_feed"), (feed, "trip_speed_outliers"), (feed, "rider_cohort_retention"),
     (fleet, "peak_bikes_in_use"), (fleet, "locate_free_bikes"), (streams, "stream_late_ride_audit"),
-    (refresh, "refresh_trip_reports"),
+    (refresh, "refresh_trip_reports"), (fleet, "station_stockouts"), (feed, "publish_open_rides"),
 ]
 
 
