@@ -30,6 +30,8 @@ BATCH = 20
 MISS_PROBABILITY = 1e-5
 # Shingles in one block of documents that are compared with all of another block.
 BLOCK_SHINGLES = 200_000
+# Keys over which the members of one cluster are spread while they learn its size.
+SALTS = 32
 
 _DRAW = mixed(np.arange(1, 2 * BANDS * BAND_ROWS + 1, dtype=np.uint64)).astype(np.uint32).reshape(2, -1)
 
@@ -143,7 +145,8 @@ def compare_blocks(members: DataFrame, size: int, percent: int) -> DataFrame:
     ``members`` has id, cluster, component, n_shingles, signature and text. The
     cluster's largest component is linked already; its members meet only the
     others. Both sides are dealt by hash into blocks of bounded size, and each
-    task compares two blocks, so no cluster meets in one task.
+    task compares two blocks, so no cluster meets in one task. Their sizes
+    reach a cluster's members over ``SALTS`` keys, and texts come last.
     """
     counts = members.groupBy("cluster", "component").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("m"))
     clusters = (counts.groupBy("cluster").agg(F.max_by("component", F.struct("n", "component")).alias("core"),
@@ -156,7 +159,9 @@ def compare_blocks(members: DataFrame, size: int, percent: int) -> DataFrame:
     block = F.when(other, F.pmod(F.xxhash64("id"), "others")).otherwise(F.col("others") + F.pmod(F.xxhash64("id"), "cores")).cast("int")
     partners = F.when(F.col("block") < F.col("others"), F.sequence(F.lit(0), F.col("others") + F.col("cores") - 1)
                       ).otherwise(F.sequence(F.lit(0), F.col("others") - 1))
-    dealt = (members.join(clusters, "cluster").withColumn("block", block).withColumn("partner", F.explode(partners))
+    salted = clusters.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    dealt = (members.drop("text").withColumn("salt", F.pmod(F.xxhash64("id", F.lit("salt")), F.lit(SALTS)).cast("int"))
+             .join(salted, ["cluster", "salt"]).withColumn("block", block).withColumn("partner", F.explode(partners))
              .withColumns({"x": F.least("block", "partner"), "y": F.greatest("block", "partner")}))
     limits = match_limits(percent)
 
@@ -192,7 +197,7 @@ def compare_blocks(members: DataFrame, size: int, percent: int) -> DataFrame:
         return pa.table({"a": ids.take(pa.array(a[good])), "b": ids.take(pa.array(b[good]))})
 
     kind = members.schema["id"].dataType.simpleString()
-    return (dealt.select("cluster", "x", "y", "block", "id", "component", "signature", "text")
+    return (dealt.join(members.select("id", "text"), "id").select("cluster", "x", "y", "block", "id", "component", "signature", "text")
             .groupBy("cluster", "x", "y").applyInArrow(compare, f"a {kind}, b {kind}"))
 
 
