@@ -23,9 +23,12 @@ RULES = {
     "assign": (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]+", 0, 24),
-    "private_key": (r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]*(-----END [A-Z ]*PRIVATE KEY-----)?", 0, 0),
+    # Up to its end line; a key that breaks off, up to the next hyphen after the headers of an encrypted one.
+    "private_key": (r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----(?:(?:(?!-----BEGIN )[\s\S])*?-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+                    r"|(?:\s*(?:Proc-Type|DEK-Info):[^\n]*)*[^-]*)", 0, 0),
     "code_host": (r"gh[pousr]_[A-Za-z0-9]+", 0, 40),
-    "web_token": (r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 0),
+    # Its first part matches alone too, so that no place in it is tried again.
+    "web_token": (r"eyJ[A-Za-z0-9_-]++(\.eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++)?", 1, 1),
 }
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 LEDGER = f"blob string, rules array<string>, spans {SPANS}"
@@ -40,7 +43,7 @@ def find_spans(text: str, kinds: list[str]) -> list[dict]:
     """Matches of each rule, leftmost first and without overlap within a kind;
     positions are code points, the end exclusive."""
     return [{"kind": kind, "start": m.start(), "end": m.end()} for kind in kinds
-            for m in re.finditer(RULES[kind][0], text, re.ASCII) if len(m.group(RULES[kind][1])) >= RULES[kind][2]]
+            for m in re.finditer(RULES[kind][0], text, re.ASCII) if len(m.group(RULES[kind][1]) or "") >= RULES[kind][2]]
 
 
 def scan_versions(versions: DataFrame, ledger: str) -> DataFrame:
@@ -50,7 +53,7 @@ def scan_versions(versions: DataFrame, ledger: str) -> DataFrame:
     ``ledger`` is the folder of the ledger table; it is made if missing, and
     rows are only added. A null text counts as empty and has no secrets.
     Repeated rows each get the findings. A column ``secret_spans`` of
-    ``versions`` is replaced.
+    ``versions`` is replaced. An empty table gives an empty result.
     """
     spark = versions.sparkSession
     current = {rule_version(kind): kind for kind in RULES}
@@ -82,13 +85,13 @@ def scan_versions(versions: DataFrame, ledger: str) -> DataFrame:
     version = F.create_map(*(F.lit(x) for rule, kind in current.items() for x in (kind, rule)))
     found = (spark.read.schema(LEDGER).parquet(ledger)
              .withColumn("spans", F.filter("spans", lambda s: F.array_contains("rules", version[s["kind"]])))
-             .where(F.size("spans") > 0).groupBy("blob").agg(F.flatten(F.collect_list("spans")).alias("_spans")))
+             .where(F.size("spans") > 0).groupBy("blob").agg(F.flatten(F.collect_list("spans")).alias("spans")))
     order = F.array(*map(F.lit, RULES))
-    keyed = F.transform("_spans", lambda s: F.struct(s["start"].alias("start"), F.array_position(order, s["kind"]).alias("at"),
+    keyed = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), F.array_position(order, s["kind"]).alias("at"),
                                                      s["end"].alias("end"), s["kind"].alias("kind")))
     spans = F.transform(F.array_distinct(F.array_sort(keyed)), lambda s: F.struct(s["kind"], s["start"], s["end"]))
-    return (versions.withColumn("_blob", blob).join(found.withColumnRenamed("blob", "_blob"), "_blob", "left")
-            .withColumn("secret_spans", F.coalesce(spans, F.array()).cast(SPANS)).drop("_blob", "_spans"))
+    return (versions.select(F.struct("*").alias("version"), blob.alias("blob")).join(found, "blob", "left")
+            .select("version.*", F.coalesce(spans, F.array()).cast(SPANS).alias("secret_spans")))
 
 
 def spans_text(spans: Column) -> Column:
