@@ -16,14 +16,16 @@ ROUNDS = 8
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
 # kind -> pattern; earlier kinds win where two start at the same place.
 FORMATS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+    "email": r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]++@[\p{L}0-9-]++(?:\.[\p{L}0-9-]++)++",
     "address": rf"(?<![0-9.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?[0-9])",
     "date": r"(?<![0-9-])(?:19|20)[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9-])",
-    "phone": r"(?<![0-9+])\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])",
+    "phone": r"(?<![0-9+])\+[0-9]{1,3}(?:[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}|[ .-]?[0-9](?:[ .-]?[0-9]{2}){4})(?![0-9])",
     "local": r"(?<![0-9+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[.-][0-9]{4}(?![0-9-])",
     "social": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-    "card": r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9])",
+    "card": r"(?<![0-9])(?:[0-9]{4}[ -]?[0-9]{6}[ -]?[0-9]{5}|[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7})(?![0-9])",
 }
+# Calling codes of one and two digits; all others have three.
+COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 ANY = "|".join(f"(?:{p})" for p in FORMATS.values())
 # Dates are permuted within these days; their number is DATE_SIDES multiplied.
 FIRST_DATE, DATE_SIDES = "1900-01-01", (270, 271)
@@ -92,9 +94,11 @@ def pseudonym(value: Column, key: str) -> Column:
     date = F.date_add(F.lit(FIRST_DATE).cast("date"), (moved_day["a"] * DATE_SIDES[1] + moved_day["b"]).cast("int")).cast("string")
     name = F.substring(F.sha2(F.concat_ws(":", F.lit(key), F.lower(value)), 256), 1, 12)
 
-    country = F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ .(-])", 0)
-    number = F.substring(value, F.length(country) + 1, F.length(value))
-    phone = F.concat(country, _filled(number, permuted_digits(F.regexp_replace(number, "[^0-9]", ""), key, "phone")))
+    # The same number has the same pseudonym in every notation, with or without its country code.
+    plain = F.regexp_replace(value, "[^0-9+]", "")
+    number = F.regexp_replace(plain, COUNTRY, "")
+    country = F.substring(plain, F.lit(2), F.length(plain) - F.length(number) - 1)
+    phone = _filled(value, F.concat(F.when(value.startswith("+"), country).otherwise(""), permuted_digits(number, key, "phone")))
     return (F.when(_is_kind(value, "email"), F.concat(name, F.lit("@"), F.substring_index(value, "@", -1)))
             .when(_is_kind(value, "address"), address)
             .when(_is_kind(value, "date"), date)
@@ -110,7 +114,8 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     and card numbers. The country code of a phone number and the domain of an
     email address stay. So do digits that only look like a date or a card
     number. A null text stays null with 0 replaced. A column ``n_replaced``
-    of ``docs`` is replaced. ``key`` decides the pseudonyms;
+    of ``docs`` is replaced. Repeated rows are changed alike, and an empty
+    table gives an empty result. ``key`` decides the pseudonyms;
     who has it can undo those of numbers and dates.
     """
     found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,8 +82,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with personal data replaced, by the key that the session's
-    setting spark.spokes.pseudonymKey holds."""
-    key = spark.conf.get("spark.spokes.pseudonymKey", "corpus")
+    setting spark.spokes.pseudonymKey holds. Without one, a key is made for this
+    run and forgotten, so nobody can undo the pseudonyms."""
+    key = spark.conf.get("spark.spokes.pseudonymKey", None) or token_hex(32)
     return pseudonymize(table(spark, data_dir, "documents").select("doc_id", "text"), key)
 
 
