@@ -136,7 +136,7 @@ def best_path(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndar
     """The state of each word on its row's best path: the highest sum of
     scores less ``penalty`` for each change of state. Row i has the words
     from bounds[i] to bounds[i + 1]; all rows advance by a word at a time."""
-    path = np.zeros(len(scores), np.uint8)
+    path = np.zeros(len(scores), np.uint16)
     lengths = np.diff(bounds)
     order = np.argsort(-lengths, kind="stable")
     order = order[:np.count_nonzero(lengths)]
@@ -146,7 +146,7 @@ def best_path(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndar
     active = len(order) - np.searchsorted(length[::-1], np.arange(length[0]), "right")
     total = np.zeros((len(order), scores.shape[1]), np.float32)
     stay = np.ones(scores.shape, bool)
-    came = np.zeros(len(scores), np.uint8)
+    came = np.zeros(len(scores), np.uint16)
     for t in range(int(length[0])):
         m = active[t]
         at, now = start[:m] + t, total[:m]
@@ -156,7 +156,7 @@ def best_path(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndar
             stay[at] = now >= jump
             np.maximum(now, jump, out=now)
         now += scores[at]
-    state = total.argmax(1).astype(np.uint8)
+    state = total.argmax(1).astype(np.uint16)
     for t in range(int(length[0]) - 1, -1, -1):
         at = start[:active[t]] + t
         now = state[:active[t]]

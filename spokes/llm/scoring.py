@@ -51,6 +51,11 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def either(chance: np.ndarray, spelt: np.ndarray) -> np.ndarray:
+    """log10 of ``chance`` plus a probability given by its log10, however small."""
+    return np.where(chance > 0, np.log10(np.maximum(chance, 1e-300) + 10.0 ** spelt), spelt)
+
+
 def score_texts(docs: DataFrame, learn: Column, tokenizer_dir: str | None = None, id_column: str = "doc_id") -> DataFrame:
     """(id, n_tokens, n_known, train_tokens, base_score, score) of each row's whole ``text``.
 
@@ -90,10 +95,10 @@ def score_texts(docs: DataFrame, learn: Column, tokenizer_dir: str | None = None
                     # A word is its subwords, given that a word begins, and that another begins after them.
                     spelt = np.add.reduceat(chance[at:at + first[-1] + 1], first) - begin[at + first]
                     spelt[:-1] += begin[at + first[1:]]
-                    spelt = (1 - share) * np.exp(np.maximum(spelt, -600))
+                    spelt = (spelt + np.log(1 - share)) / np.log(10)
                     known = n > 0
                     known[-1] = True
-                    out["score"].append(float(np.log10(share * n / max(total, 1) + spelt)[known].sum()))
+                    out["score"].append(float(either(share * n / max(total, 1), spelt)[known].sum()))
                     out["known"].append(float(np.log10(n + 1).sum()))
                     out["n_known"].append(int(np.count_nonzero(n)))
                     out["n_tokens"].append(len(words) + 1)
@@ -110,7 +115,8 @@ def score_texts(docs: DataFrame, learn: Column, tokenizer_dir: str | None = None
     times = F.coalesce("n", F.lit(0))
     rare = (rated.select("row", F.inline("rare")).join(counts, "word", "left").groupBy("row")
             .agg(F.count("n").alias("more"), F.sum(F.log10(times + 1)).alias("more_known"),
-                 F.sum(F.log10(share / max(total, 1) * times + F.col("spelt"))).alias("more_score")))
+                 F.sum(F.when(times > 0, F.log10(share / max(total, 1) * times + F.pow(F.lit(10.0), "spelt")))
+                       .otherwise(F.col("spelt"))).alias("more_score")))
     return rated.join(rare, "row", "left").select(
         F.col("id").alias(id_column), "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
