@@ -26,10 +26,10 @@ DEFAULT_TEST_START = "2020-03-01"
 
 
 def _categorical(columns):
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in columns]
+    idx = StringIndexer(inputCols=columns, outputCols=[f"{c}_idx" for c in columns], handleInvalid="keep")
     enc = OneHotEncoder(inputCols=[f"{c}_idx" for c in columns],
                         outputCols=[f"{c}_vec" for c in columns], handleInvalid="keep")
-    return idx + [enc], [f"{c}_vec" for c in columns]
+    return [idx, enc], [f"{c}_vec" for c in columns]
 
 
 def ride_features(rides: DataFrame) -> DataFrame:
@@ -96,11 +96,14 @@ def trip_duration_regression(trips: DataFrame, test_start: str = DEFAULT_TEST_ST
     close to the absolute error in log space the predictions are measured
     by. Per-station terms are left out: with few trips per station and
     period they overfit. The end of the trip is never a feature.
+
+    Trips that agree in all features and in duration train as one row with
+    their number as its weight, so the passes of the fit neither read the
+    trips again nor grow with trips of a kind already seen.
     """
     kept = trips.where(F.col("start_date").isNotNull() & F.col("tripduration").between(60, 86400))
     feats = kept.select(
         "ride_id", "start_date", "tripduration",
-        F.log("tripduration").alias("y"),
         F.hour("started_at").cast("string").alias("f_hour"),
         (F.weekday("started_at") + 1).cast("string").alias("f_weekday"),
         F.coalesce(rider_class("member_casual"), F.lit("?")).alias("f_class"),
@@ -111,11 +114,14 @@ def trip_duration_regression(trips: DataFrame, test_start: str = DEFAULT_TEST_ST
     )
     stages, vecs = _categorical(["f_hour", "f_weekday", "f_class", "f_type", "f_gender"])
     assemble = VectorAssembler(inputCols=vecs + ["f_age", "f_no_age"], outputCol="features")
-    lr = LinearRegression(featuresCol="features", labelCol="y", maxIter=100, regParam=0.001, loss="huber")
+    lr = LinearRegression(featuresCol="features", labelCol="y", weightCol="n", maxIter=100, regParam=0.001, loss="huber")
     start = F.to_date(F.lit(test_start))
-    train = feats.where(F.col("start_date") < start)
+    train = (feats.where(F.col("start_date") < start).drop("ride_id", "start_date")
+             .groupBy(*[c for c in feats.columns if c.startswith("f_")], "tripduration").agg(F.count(F.lit(1)).alias("n"))
+             .withColumn("y", F.log("tripduration")).persist())
     test = feats.where(F.col("start_date") >= start)
     model = Pipeline(stages=stages + [assemble, lr]).fit(train)
+    train.unpersist()
     return model.transform(test).select(
         "ride_id", F.col("tripduration").alias("actual_duration"),
         F.exp("prediction").alias("predicted_duration"))

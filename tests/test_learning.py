@@ -5,9 +5,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from conftest import scale_dir
+from spokes.operators.learning import trip_duration_regression
 from spokes.plans import learning
 from spokes.plans.common import enriched_from_tables
 
@@ -49,6 +51,16 @@ def test_duration_regression_beats_median(spark):
     assert model <= 0.98 * base
 
 
+def test_duration_regression_trains_on_each_kind_of_trip_once(spark, monkeypatch):
+    trips = enriched_from_tables(spark, scale_dir("sf0.001"))
+    rows, fit = [], LinearRegression.fit
+    monkeypatch.setattr(LinearRegression, "fit", lambda self, df, *a: rows.append(df.count()) or fit(self, df, *a))
+    once = trip_duration_regression(trips).toPandas().drop_duplicates().set_index("ride_id").predicted_duration
+    many = trip_duration_regression(trips.crossJoin(spark.range(5))).toPandas()
+    assert rows[0] == rows[1] > 0 and len(many) > len(once)
+    assert np.allclose(np.log(many.predicted_duration), np.log(once.groupby(level=0).first().reindex(many.ride_id)), atol=0.01)
+
+
 def test_forecast_is_weekday_mean_of_last_four_weeks(spark):
     data_dir = scale_dir("sf0.001")
     trips = enriched_from_tables(spark, data_dir)
