@@ -16,11 +16,12 @@ import numpy as np
 # Subwords in a window, and those of them that it scores.
 WINDOW, SCORED = 32, 16
 WIDTH, HIDDEN = 16, 32
-# The first half of the classes holds subwords that begin a word.
-CLASSES = 256
+# Classes lie in groups of GROUP; those of the first half of the groups hold subwords that begin a word.
+GROUPS, GROUP = 32, 16
+CLASSES = GROUPS * GROUP
 # Neighbours are told apart by so many buckets on each side.
 BUCKETS = 64
-BATCH_WINDOWS, RATE = 256, 0.01
+BATCH_WINDOWS, RATE = 256, 0.02
 WINDOWS_AT_ONCE = 512
 
 
@@ -46,22 +47,32 @@ def neighbours(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([ids * 2 * BUCKETS + before % BUCKETS, before * 2 * BUCKETS + BUCKETS + ids % BUCKETS])
 
 
+def nearest(near: np.ndarray, times: np.ndarray, parts: int, rng: np.random.Generator) -> np.ndarray:
+    """The part of each row, by k-means; each row counts ``times``."""
+    if len(near) <= parts:
+        return np.arange(len(near))
+    centre = near[rng.choice(len(near), parts, replace=False, p=times / times.sum())]
+    for _ in range(12):
+        best = (near @ centre.T * 2 - (centre ** 2).sum(1)).argmax(1)
+        member = np.zeros((parts, len(near)), np.float32)
+        member[best, np.arange(len(near))] = times
+        weight = member.sum(1, keepdims=True)
+        centre = np.where(weight > 0, member @ near / np.maximum(weight, 1), centre)
+    return best
+
+
 def neighbour_classes(near: np.ndarray, begins_word: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """A class for each subword of the vocabulary, by k-means over the counts of its neighbours."""
+    """A class for each subword of the vocabulary, by the counts of its neighbours:
+    first its group of classes, then the class in it."""
     times = near.sum(1)
     near = np.sqrt(near / np.maximum(times, 1)[:, None])
     kind = np.where(begins_word, 0, CLASSES // 2)
     for side, first in ((begins_word, 0), (~begins_word, CLASSES // 2)):
         seen = np.flatnonzero(side & (times > 0))
-        if len(seen) < CLASSES:
-            continue
-        centre = near[rng.choice(seen, CLASSES // 2, replace=False, p=times[seen] / times[seen].sum())]
-        for _ in range(12):
-            best = (near[seen] @ centre.T * 2 - (centre ** 2).sum(1)).argmax(1)
-            weight = np.bincount(best, times[seen], CLASSES // 2)
-            sums = np.stack([np.bincount(best, near[seen, k] * times[seen], CLASSES // 2) for k in range(near.shape[1])], 1)
-            centre = np.where(weight[:, None] > 0, sums / np.maximum(weight, 1)[:, None], centre).astype(np.float32)
-        kind[seen] = first + best
+        group = nearest(near[seen], times[seen], GROUPS // 2, rng)
+        for k in range(GROUPS // 2):
+            some = seen[group == k]
+            kind[some] = first + k * GROUP + nearest(near[some], times[some], GROUP, rng)
     return kind
 
 
@@ -76,7 +87,9 @@ def windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.where(valid, inside + (np.cumsum(lengths) - lengths)[row][:, None], 0), valid
 
 
-_FUTURE = np.arange(WINDOW)[None, :] > np.arange(WINDOW - SCORED, WINDOW)[:, None]
+# Added to the scores of what may not be seen.
+HIDE = np.float32(-1e9)
+_FUTURE = np.where(np.arange(WINDOW)[None, :] > np.arange(WINDOW - SCORED, WINDOW)[:, None], HIDE, np.float32(0))
 
 
 def product(rows: np.ndarray, by: np.ndarray) -> np.ndarray:
@@ -84,56 +97,91 @@ def product(rows: np.ndarray, by: np.ndarray) -> np.ndarray:
     return (rows.reshape(-1, rows.shape[-1]) @ by).reshape(*rows.shape[:-1], by.shape[1])
 
 
+def exponentials(a: np.ndarray) -> np.ndarray:
+    """Turns ``a`` into its exponentials in place; returns their sums over the last axis."""
+    np.exp(a, out=a)
+    return product(a, np.ones((a.shape[-1], 1), np.float32))
+
+
 def context(w: dict[str, np.ndarray], inputs: np.ndarray, valid: np.ndarray) -> tuple[np.ndarray, ...]:
     """The hidden layer at each scored place, last of all that training needs."""
-    x = w["subword"][inputs] + w["place"]
-    late = x[:, -SCORED:]
-    q, k, v = product(late, w["query"]), product(x, w["key"]), product(x, w["value"])
-    scores = q @ k.transpose(0, 2, 1) / np.float32(np.sqrt(WIDTH))
-    scores[_FUTURE | ~valid[:, None, :]] = -1e9
+    x = w["subword"][inputs]
+    x += w["place"]
+    late = np.ascontiguousarray(x[:, -SCORED:])
+    q = product(late, w["query"])
+    scores = q @ x.transpose(0, 2, 1)
+    scores += _FUTURE
+    if not valid.all():
+        scores += np.where(valid, np.float32(0), HIDE)[:, None, :]
     scores -= scores.max(2, keepdims=True)
-    np.exp(scores, out=scores)
-    scores /= scores.sum(2, keepdims=True)
-    both = np.concatenate([late, scores @ v], 2)
-    return x, late, q, k, v, scores, both, np.tanh(product(both, w["mix"]) + w["mix_bias"])
+    scores /= exponentials(scores)
+    both = np.concatenate([late, scores @ x], 2)
+    hidden = product(both, w["mix"])
+    hidden += w["mix_bias"]
+    return x, late, q, scores, both, np.tanh(hidden, out=hidden)
+
+
+def by_group(kind: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """(order of places by the group of their class, the slice of each group in it)."""
+    group = (kind // GROUP).astype(np.uint8)
+    ends = np.cumsum(np.bincount(group, minlength=GROUPS)).tolist()
+    return np.argsort(group, kind="stable"), [(k, slice(a, b)) for k, (a, b) in enumerate(zip([0, *ends], ends)) if b > a]
 
 
 def gradients(w: dict[str, np.ndarray], inputs: np.ndarray, valid: np.ndarray, wanted: np.ndarray) -> dict[str, np.ndarray]:
-    """Of the mean loss over the scored places."""
-    x, late, q, k, v, attention, both, hidden = context(w, inputs, valid)
-    counted = valid[:, -SCORED:, None]
-    share = (counted / counted.sum()).astype(np.float32)
-    d = product(hidden, w["out"])
-    d += w["out_bias"]
-    np.exp(d, out=d)
-    d *= share / d.sum(2, keepdims=True)
-    np.put_along_axis(d, wanted[:, :, None], np.take_along_axis(d, wanted[:, :, None], 2) - share, 2)
+    """Of the mean loss over the scored places; those of ``subword`` only for the subwords ``seen``."""
+    x, late, q, attention, both, hidden = context(w, inputs, valid)
     flat = lambda a: a.reshape(-1, a.shape[-1])
-    g = {"out": flat(hidden).T @ flat(d), "out_bias": flat(d).sum(0)}
-    d = product(d, w["out"].T) * (1 - hidden ** 2)
-    g |= {"mix": flat(both).T @ flat(d), "mix_bias": flat(d).sum(0)}
-    d = product(d, w["mix"].T)
-    d_late, d_context = d[..., :WIDTH], d[..., WIDTH:]
-    d_v = attention.transpose(0, 2, 1) @ d_context
-    d_scores = d_context @ v.transpose(0, 2, 1)
-    d_scores = attention * (d_scores - (d_scores * attention).sum(2, keepdims=True)) / np.float32(np.sqrt(WIDTH))
-    d_q, d_k = d_scores @ k, d_scores.transpose(0, 2, 1) @ q
-    g |= {"query": flat(late).T @ flat(d_q), "key": flat(x).T @ flat(d_k), "value": flat(x).T @ flat(d_v)}
-    d_x = product(d_k, w["key"].T) + product(d_v, w["value"].T)
+    order, slices = by_group(wanted.ravel())
+    h, kind = flat(hidden)[order], wanted.ravel()[order]
+    counted = valid[:, -SCORED:].reshape(-1, 1)[order]
+    share, place = (counted / counted.sum()).astype(np.float32), np.arange(len(h))
+    d = h @ w["group"]
+    d += w["group_bias"]
+    d *= share / exponentials(d)
+    d[place, kind // GROUP] -= share[:, 0]
+    g = {"group": h.T @ d, "group_bias": d.sum(0)}
+    d_h = d @ w["group"].T
+    d = np.empty((len(h), GROUP), np.float32)
+    for i, at in slices:
+        np.matmul(h[at], w["out"][i], out=d[at])
+        d[at] += w["out_bias"][i]
+    d *= share / exponentials(d)
+    d[place, kind % GROUP] -= share[:, 0]
+    g |= {"out": np.zeros_like(w["out"]), "out_bias": np.zeros_like(w["out_bias"])}
+    for i, at in slices:
+        g["out"][i], g["out_bias"][i] = h[at].T @ d[at], d[at].sum(0)
+        d_h[at] += d[at] @ w["out"][i].T
+    d_h *= 1 - h * h
+    d = np.empty_like(d_h)
+    d[order] = d_h
+    g |= {"mix": flat(both).T @ d, "mix_bias": d.sum(0)}
+    d = (d @ w["mix"].T).reshape(both.shape)
+    d_late, d_context = d[..., :WIDTH], np.ascontiguousarray(d[..., WIDTH:])
+    d_scores = d_context @ x.transpose(0, 2, 1)
+    d_scores -= (d_context * both[..., WIDTH:]).sum(2, keepdims=True)
+    d_scores *= attention
+    d_q = d_scores @ x
+    g["query"] = flat(late).T @ flat(d_q)
+    d_x = attention.transpose(0, 2, 1) @ d_context
+    d_x += d_scores.transpose(0, 2, 1) @ q
     d_x[:, -SCORED:] += product(d_q, w["query"].T) + d_late
-    d_x *= valid[:, :, None]
+    if not valid.all():
+        d_x *= valid[:, :, None]
     g["place"] = d_x.sum(0)
-    seen, row = np.unique(inputs.ravel(), return_inverse=True)
-    g["subword"] = np.zeros_like(w["subword"])
-    g["subword"][seen] = np.stack([np.bincount(row, flat(d_x)[:, c], len(seen)) for c in range(WIDTH)], 1)
-    return g
+    ids = inputs.ravel().astype(np.min_scalar_type(len(w["subword"])))  # short numbers are sorted faster
+    order = np.argsort(ids, kind="stable")
+    ids = ids[order]
+    first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+    return g | {"seen": ids[first].astype(np.int64), "subword": np.add.reduceat(flat(d_x)[order], first, axis=0)}
 
 
 def first_weights(size: int) -> dict[str, np.ndarray]:
     """Random weights for a vocabulary of ``size`` subwords, always the same."""
     rng = np.random.default_rng(0)
-    shapes = {"subword": (size, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
-              "value": (WIDTH, WIDTH), "mix": (2 * WIDTH, HIDDEN), "mix_bias": (HIDDEN,), "out": (HIDDEN, CLASSES), "out_bias": (CLASSES,)}
+    shapes = {"subword": (size, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH),
+              "mix": (2 * WIDTH, HIDDEN), "mix_bias": (HIDDEN,), "group": (HIDDEN, GROUPS), "group_bias": (GROUPS,),
+              "out": (GROUPS, HIDDEN, GROUP), "out_bias": (GROUPS, GROUP)}
     return {k: rng.normal(0, 0.0 if "bias" in k else 0.3, s).astype(np.float32) for k, s in shapes.items()}
 
 
@@ -170,27 +218,24 @@ class Learner:
 
     def _move(self, g: dict[str, np.ndarray], rate: float) -> None:
         self.step += 1
-        w, mean, square = self.w, self.mean, self.square
-        size = rate * np.sqrt(1 - 0.99 ** self.step) / (1 - 0.9 ** self.step)
-        for k in w:
-            mean[k] *= 0.9
-            mean[k] += 0.1 * g[k]
-            square[k] *= 0.99
-            square[k] += 0.01 * np.square(g[k])
-            move = np.sqrt(square[k])
-            move += 1e-8
-            np.divide(mean[k], move, out=move)
-            move *= np.float32(size)
-            w[k] -= move
+        w, seen = self.w, g.pop("seen")
+        size = np.float32(rate * np.sqrt(1 - 0.99 ** self.step) / (1 - 0.9 ** self.step))
+        for k, change in g.items():
+            at = seen if k == "subword" else ...
+            mean = self.mean[k][at] * np.float32(0.9) + change * np.float32(0.1)
+            square = self.square[k][at] * np.float32(0.99) + np.square(change) * np.float32(0.01)
+            self.mean[k][at], self.square[k][at] = mean, square
+            w[k][at] -= mean * size / (np.sqrt(square) + np.float32(1e-8))
         # Hidden values lie between -1 and 1, so no class's sum can overflow its exponential.
-        w["out"] *= np.minimum(1, 70 / np.maximum(np.abs(w["out"]).sum(0), 1e-6))
-        np.clip(w["out_bias"], -15, 15, out=w["out_bias"])
+        for k in ("group", "out"):
+            w[k] *= np.minimum(1, 70 / np.maximum(np.abs(w[k]).sum(-2, keepdims=True), 1e-6))
+            np.clip(w[k + "_bias"], -15, 15, out=w[k + "_bias"])
 
     def weighted(self) -> np.ndarray:
         """Windows seen, each subword's count, and all weights times the windows; a
         subword's own weights times its count, as only tasks that saw it moved them."""
-        parts = [v * self.times[:, None] if k == "subword" else v * np.float64(self.seen) for k, v in self.w.items()]
-        return np.concatenate([[self.seen], self.times, *(x.ravel() for x in parts)])
+        parts = [v * self.times[:, None] if k == "subword" else v * self.seen for k, v in self.w.items()]
+        return np.concatenate([[self.seen], self.times, *(x.ravel() for x in parts)]).astype(np.float32)
 
 
 def previous(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -206,15 +251,21 @@ def score(model: AttentionModel, ids: np.ndarray, lengths: np.ndarray) -> tuple[
     before = previous(ids, lengths)
     chance, begin = np.zeros(len(ids)), np.zeros(len(ids))
     w = model.weights
-    # One product gives the sums over all classes and over those that begin words.
-    sums = np.stack([np.ones(CLASSES), np.arange(CLASSES) < CLASSES // 2], 1).astype(np.float32)
+    # One product gives the sums over all groups and over those that begin words.
+    sums = np.stack([np.ones(GROUPS), np.arange(GROUPS) < GROUPS // 2], 1).astype(np.float32)
     for lo in range(0, len(places), WINDOWS_AT_ONCE):
         at, ok = places[lo:lo + WINDOWS_AT_ONCE], valid[lo:lo + WINDOWS_AT_ONCE]
-        hidden = context(w, before[at], ok)[-1][ok[:, -SCORED:]]
         here = at[:, -SCORED:][ok[:, -SCORED:]]
-        out = hidden @ w["out"] + w["out_bias"]
-        own = out[np.arange(len(out)), model.kind[ids[here]]]
-        total = np.log(np.exp(out, out=out) @ sums)
-        chance[here] = own - total[:, 0]
+        order, slices = by_group(model.kind[ids[here]])
+        here = here[order]
+        hidden, kind = context(w, before[at], ok)[-1][ok[:, -SCORED:]][order], model.kind[ids[here]]
+        group, out = hidden @ w["group"] + w["group_bias"], np.empty((len(here), GROUP), np.float32)
+        for i, some in slices:
+            np.matmul(hidden[some], w["out"][i], out=out[some])
+            out[some] += w["out_bias"][i]
+        place = np.arange(len(here))
+        own = group[place, kind // GROUP] + out[place, kind % GROUP]
+        total = np.log(np.exp(group, out=group) @ sums)
+        chance[here] = own - total[:, 0] - np.log(exponentials(out)[:, 0])
         begin[here] = total[:, 1] - total[:, 0]
     return chance + model.within[ids], begin

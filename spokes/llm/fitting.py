@@ -15,77 +15,87 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokes.llm.attention import BATCH_WINDOWS, BUCKETS, SCORED, AttentionModel, Learner, class_model, first_weights, neighbours
-from spokes.llm.subwords import Subwords
+from spokes.llm.spelling import FIRST, Spelling, spelling
 from spokes.llm.words import row_groups, text_bytes
 from spokes.llm.work import staged
 
 ROUNDS = 5
 # Fewest windows in a task over all rounds; with fewer steps between means, tasks learn less than one alone.
-TASK_WINDOWS = 100_000
+TASK_WINDOWS = 200_000
 # Few texts are gone over again until the model has taken so many steps.
 LEAST_STEPS = 500
 GROUP_BYTES = 2 << 20
 
 
-def word_ids(subwords: Subwords, words: list[bytes], end: int) -> tuple[np.ndarray, np.ndarray]:
-    """(subword ids of words and a closing end, the first id's place of each)."""
-    cuts = list(map(subwords.cuts.__getitem__, b" ".join(words).decode("utf-8", "replace").split(" "))) if words else []
-    sizes = np.fromiter(map(len, cuts), np.int64, len(cuts)) // 4
-    return np.append(np.frombuffer(b"".join(cuts), "<u4"), end).astype(np.int64), np.append(0, np.cumsum(sizes))
+def encode_texts(texts: DataFrame, how: Spelling) -> DataFrame:
+    """(id, turn, windows, codes, places, others) of each row (id, text, learn).
 
-
-def begin_words(subwords: Subwords) -> np.ndarray:
-    """Whether each subword begins a word, by its id; the end of a text, the last one, does."""
-    fast = subwords.cuts.fast
-    return np.array([*(fast.decode_single_token_bytes(i)[:1] == b" " for i in range(fast.n_vocab - 1)), True])
-
-
-def encode_texts(texts: DataFrame, folder: str, end: int) -> DataFrame:
-    """(turn, windows, ids) of each text; ``turn`` counts the rows of a partition."""
+    ``turn`` counts the rows of a partition to learn from and is -1 for the
+    others; ``places`` are those of the words and the end in the list of
+    frequent words, ``others`` the words that are not in it.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(how)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords, turn = Subwords(folder), 0
+        turn = 0
         for whole in batches:
             for lo, hi in row_groups(text_bytes(whole.column("text"))[1], GROUP_BYTES):
-                rows = [word_ids(subwords, (x.as_py() or b"").lower().split(), end)[0]
-                        for x in whole.column("text").slice(lo, hi - lo).cast(pa.binary())]
+                batch = whole.slice(lo, hi - lo)
+                codes, lengths, places, words, others = shared.value.encode(x.as_py() or b"" for x in batch.column("text").cast(pa.binary()))
+                learn = batch.column("learn").fill_null(False).to_numpy(zero_copy_only=False)
+                turns = np.where(learn, turn + np.cumsum(learn) - 1, -1)
+                turn += np.count_nonzero(learn)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(turn, turn + len(rows))), pa.array([-(-len(x) // SCORED) for x in rows], pa.int64()),
-                     pa.array([x.astype("<u4").tobytes() for x in rows], pa.binary())], ["turn", "windows", "ids"])
-                turn += len(rows)
+                    [batch.column("id"), pa.array(turns), pa.array(-(-lengths // SCORED)), packed(codes, lengths), packed(places, words),
+                     pa.array(others, pa.list_(pa.binary()))], ["id", "turn", "windows", "codes", "places", "others"])
+
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.select("id", "text", "learn").mapInArrow(
+        encode, f"id {kind}, turn bigint, windows bigint, codes binary, places binary, others array<binary>")
 
-    return texts.select("text").mapInArrow(encode, "turn bigint, windows bigint, ids binary")
+
+def packed(numbers: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Runs of 4-byte numbers as one binary value each."""
+    offsets = np.append(0, np.cumsum(lengths) * 4).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(numbers.astype("<u4"))])
 
 
 def id_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(ids, length of each text) of a few texts at a time."""
     for batch in batches:
-        data, offsets = text_bytes(batch.column("ids"))
+        data, offsets = text_bytes(batch.column("codes"))
         for lo, hi in row_groups(offsets, GROUP_BYTES):
-            yield data[offsets[lo]:offsets[hi]].view("<u4").astype(np.int64), np.diff(offsets[lo:hi + 1]) // 4
+            yield (data[offsets[lo]:offsets[hi]].view("<u4") & ~FIRST).astype(np.int64), np.diff(offsets[lo:hi + 1]) // 4
 
 
 def count_neighbours(encoded: DataFrame, size: int) -> np.ndarray:
-    """How often each subword has a neighbour of each bucket, over all texts."""
+    """How often each id has a neighbour of each bucket, over all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size * 2 * BUCKETS, np.int64)
+        total = np.zeros(size * 2 * BUCKETS, np.int32)
         for ids, lengths in id_groups(batches):
-            np.add.at(total, neighbours(ids, lengths), 1)
+            np.add.at(total, neighbours(ids, lengths), np.int32(1))
         at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["place", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(total[at])], ["place", "n"])
 
-    sums = encoded.select("ids").mapInArrow(count, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    sums = (encoded.select("codes").mapInArrow(count, "place int, n int").groupBy("place")
+            .agg(F.sum("n").cast("float").alias("n")).toArrow())
     near = np.zeros(size * 2 * BUCKETS, np.float32)
-    near[sums["place"].to_numpy(np.int64)] = sums["n"]
+    near[sums["place"].to_numpy()] = sums["n"].to_numpy()
     return near.reshape(size, 2 * BUCKETS)
 
 
 def fit_attention(texts: DataFrame, folder: str) -> AttentionModel:
-    """The model of all rows' ``text``; without rows, one that knows nothing."""
-    context, begins_word = texts.sparkSession.sparkContext, begin_words(Subwords(folder))
-    size = len(begins_word)
-    encoded = staged(encode_texts(texts, folder, size - 1), "subword_ids")
+    """The model of all rows' ``text``, spelled by subwords only."""
+    how = spelling(folder)
+    rows = texts.select(F.lit(0).alias("id"), "text", F.lit(True).alias("learn"))
+    return fit_encoded(staged(encode_texts(rows, how), "word_codes", "zstd"), how.begins)
+
+
+def fit_encoded(encoded: DataFrame, begins_word: np.ndarray) -> AttentionModel:
+    """The model of the encoded texts with a turn; without any, one that knows nothing."""
+    context, size = encoded.sparkSession.sparkContext, len(begins_word)
+    encoded = encoded.where("turn >= 0")
     model = class_model(first_weights(size), count_neighbours(encoded, size), begins_word)
     windows = encoded.agg(F.sum("windows")).first()[0] or 0
     if not windows:
@@ -104,8 +114,8 @@ def fit_attention(texts: DataFrame, folder: str) -> AttentionModel:
             if learner.seen:
                 yield pa.RecordBatch.from_arrays([pa.array([learner.weighted().tobytes()], pa.binary())], ["sums"])
 
-        part = encoded.where(F.col("turn") % rounds == k).select("ids").coalesce(tasks).mapInArrow(learn, "sums binary")
-        sums = part.rdd.map(lambda row: np.frombuffer(row.sums, np.float64)).treeAggregate(0.0, np.add, np.add)
+        part = encoded.where(F.col("turn") % rounds == k).select("codes").coalesce(tasks).mapInArrow(learn, "sums binary")
+        sums = part.rdd.map(lambda row: np.frombuffer(row.sums, np.float32)).treeAggregate(0.0, np.add, np.add)
         if np.ndim(sums):
             model = model.mean_of(sums)
         shared.unpersist()

@@ -1,7 +1,7 @@
 """Probability of whole texts under a language model trained on the corpus.
 
-The attention model spells words out of subwords. A word that the training
-texts hold also gets its share of their words, so the model joins
+The attention model takes frequent words whole and spells others out of
+subwords. A word that the training texts hold also gets its share of their words, so the model joins
 what the whole corpus says about words with what the context says about
 spelling. Both learn from all training texts.
 """
@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokes.llm.attention import score
-from spokes.llm.fitting import fit_attention, word_ids
-from spokes.llm.subwords import Subwords
+from spokes.llm.fitting import encode_texts, fit_encoded
+from spokes.llm.spelling import FIRST, OTHER, spelling
 from spokes.llm.words import row_groups, text_bytes
 from spokes.llm.work import staged
 
@@ -28,7 +28,7 @@ from spokes.llm.work import staged
 FREQUENT_WORDS = 100_000
 # How much of a word's probability comes from the word counts.
 WORD_SHARE = 0.5
-COUNTED_AT_ONCE = 1_000_000
+COUNTED_AT_ONCE = 250_000
 GROUP_BYTES = 2 << 20
 
 
@@ -56,6 +56,12 @@ def either(chance: np.ndarray, spelt: np.ndarray) -> np.ndarray:
     return np.where(chance > 0, np.log10(np.maximum(chance, 1e-300) + 10.0 ** spelt), spelt)
 
 
+def unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(4-byte numbers of all rows, how many each row has)."""
+    data, offsets = text_bytes(column)
+    return data[offsets[0]:offsets[-1]].view("<u4"), np.diff(offsets) // 4
+
+
 def score_texts(docs: DataFrame, learn: Column, tokenizer_dir: str | None = None, id_column: str = "doc_id") -> DataFrame:
     """(id, n_tokens, n_known, train_tokens, base_score, score) of each row's whole ``text``.
 
@@ -71,47 +77,42 @@ def score_texts(docs: DataFrame, learn: Column, tokenizer_dir: str | None = None
     words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     total, base = words + ends, np.log10(words + ends + distinct + (ends > 0) + 1)
     share = WORD_SHARE if total else 0.0
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
-    frequent = dict(zip(map(bytes, top["word"]), top["n"].tolist()))
-
-    subwords = Subwords(folder)
-    end = subwords.cuts.fast.n_vocab - 1
-    model = fit_attention(docs.where("learn"), folder)
-    shared = spark.sparkContext.broadcast((model, frequent))
+    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
+    times = top["n"].to_numpy()
+    how = spelling(folder, top["word"].to_pylist(), times)
+    encoded = staged(encode_texts(docs, how), "word_codes", "zstd")
+    shared = spark.sparkContext.broadcast((fit_encoded(encoded, how.begins), np.concatenate([[0, ends], times]).astype(np.float64)))
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (model, frequent), subwords = shared.value, Subwords(folder)
+        model, times = shared.value
         row = TaskContext.get().partitionId() << 40
         for whole in batches:
-            for lo, hi in row_groups(text_bytes(whole.column("text"))[1], GROUP_BYTES):
+            for lo, hi in row_groups(text_bytes(whole.column("codes"))[1], GROUP_BYTES):
                 batch = whole.slice(lo, hi - lo)
-                out: dict[str, list] = {k: [] for k in ("row", "n_tokens", "n_known", "known", "score", "rare")}
-                texts = [(x.as_py() or b"").lower().split() for x in batch.column("text").cast(pa.binary())]
-                encoded = [word_ids(subwords, x, end) for x in texts]
-                lengths = np.array([len(x[0]) for x in encoded], np.int64)
-                chance, begin = score(model, np.concatenate([x[0] for x in encoded]), lengths)
-                for words, (_, first), at in zip(texts, encoded, np.cumsum(lengths) - lengths):
-                    n = np.array([frequent.get(w, 0) for w in words] + [ends], np.float64)
-                    # A word is its subwords, given that a word begins, and that another begins after them.
-                    spelt = np.add.reduceat(chance[at:at + first[-1] + 1], first) - begin[at + first]
-                    spelt[:-1] += begin[at + first[1:]]
-                    spelt = (spelt + np.log(1 - share)) / np.log(10)
-                    known = n > 0
-                    known[-1] = True
-                    out["score"].append(float(either(share * n / max(total, 1), spelt)[known].sum()))
-                    out["known"].append(float(np.log10(n + 1).sum()))
-                    out["n_known"].append(int(np.count_nonzero(n)))
-                    out["n_tokens"].append(len(words) + 1)
-                    out["rare"].append([(words[i], float(spelt[i])) for i in np.flatnonzero(~known).tolist()])
-                    out["row"].append(row)
-                    row += 1
-                rare = pa.array(out.pop("rare"), pa.list_(pa.struct([("word", pa.binary()), ("spelt", pa.float64())])))
-                yield pa.RecordBatch.from_arrays([batch.column("id"), *map(pa.array, out.values()), rare], ["id", *out, "rare"])
+                (codes, lengths), (places, words) = (unpacked(batch.column(x)) for x in ("codes", "places"))
+                chance, begin = score(model, (codes & ~FIRST).astype(np.int64), lengths)
+                first, text = np.flatnonzero(codes & FIRST), np.cumsum(words) - words
+                # A word is its ids, given that a word begins, and that another begins after them.
+                begin = begin[first]
+                spelt = np.add.reduceat(chance, first) - begin + np.append(begin[1:], 0)
+                spelt[text[1:] - 1] -= begin[text[1:]]
+                spelt = (spelt + np.log(1 - share)) / np.log(10)
+                n, other = times[places], places == OTHER
+                own = np.where(other, 0, either(share * n / max(total, 1), spelt))
+                others = batch.column("others")
+                rare = pa.StructArray.from_arrays([others.flatten(), pa.array(spelt[other])], ["word", "spelt"])
+                ends_at = np.append(0, np.cumsum(np.add.reduceat(other, text, dtype=np.int64))).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id"), pa.array(np.arange(row, row + len(words))), pa.array(words),
+                     pa.array(np.add.reduceat(n > 0, text, dtype=np.int64)), pa.array(np.add.reduceat(np.log10(n + 1), text)),
+                     pa.array(np.add.reduceat(own, text)), pa.ListArray.from_arrays(ends_at, rare)],
+                    ["id", "row", "n_tokens", "n_known", "known", "score", "rare"])
+                row += len(words)
 
     kind = docs.schema["id"].dataType.simpleString()
-    rated = staged(docs.select("id", "text").mapInArrow(
+    rated = staged(encoded.select("id", "codes", "places", "others").mapInArrow(
         rate, f"id {kind}, row bigint, n_tokens bigint, n_known bigint, known double, score double, rare array<struct<word:binary,spelt:double>>"),
-        "text_scores")
+        "text_scores", "zstd")
     times = F.coalesce("n", F.lit(0))
     rare = (rated.select("row", F.inline("rare")).join(counts, "word", "left").groupBy("row")
             .agg(F.count("n").alias("more"), F.sum(F.log10(times + 1)).alias("more_known"),

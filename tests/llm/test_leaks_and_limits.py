@@ -5,6 +5,7 @@ All credentials, numbers and addresses are invented.
 
 from __future__ import annotations
 
+import os
 import time
 
 import numpy as np
@@ -13,6 +14,8 @@ from spokes.llm import secrets
 from spokes.llm.language import best_path
 from spokes.llm.pseudonyms import pseudonymize
 from spokes.llm.scoring import either
+from spokes.llm.spelling import FIRST, spelling
+from spokes.llm.subwords import Subwords
 
 
 def test_encrypted_key_is_covered_whole(spark, scratch):
@@ -61,3 +64,19 @@ def test_more_languages_than_a_byte_holds():
 def test_very_unlikely_words_keep_their_probability():
     got = either(np.array([0.0, 0.5, 1e-3]), np.array([-5000.0, -5000.0, -3.0]))
     assert np.allclose(got, [-5000, np.log10(0.5), np.log10(2e-3)])
+
+
+def test_frequent_words_have_one_id_and_others_those_of_their_subwords():
+    folder = os.environ["TOKENIZER_DIR"]
+    cuts, end = Subwords(folder).cuts, Subwords(folder).cuts.fast.n_vocab - 1
+    how = spelling(folder, [b"the", b"unforeseeable", b"zyzzyva"], np.array([900, 500, 2]))
+    # Made-up texts, one with white space that only some rules take for a space.
+    texts = ["the Unforeseeable  zyzzyva", "", "a   b <|endoftext|> the", "中文 unforeseeable"]
+    codes, lengths, places, words, others = how.encode(x.encode() for x in texts)
+    ids = np.split(codes & ~FIRST, np.cumsum(lengths)[:-1])
+    for text, got, other in zip(texts, ids, others):
+        spelt = [w.encode() for w in text.lower().split(" ") if w]
+        want = [np.array([end + 1], "<u4").tobytes() if w == b"unforeseeable" else cuts.ids(" " + w.decode()) for w in spelt]
+        assert got.astype("<u4").tobytes() == b"".join(want) + np.array([end], "<u4").tobytes()
+        assert other == [w for w in spelt if w not in how.place]
+    assert np.count_nonzero(codes & FIRST) == words.sum() == len(places) and words.tolist() == [4, 1, 5, 3]
