@@ -22,7 +22,8 @@ CLASSES = GROUPS * GROUP
 # Neighbours are told apart by so many buckets on each side.
 BUCKETS = 64
 BATCH_WINDOWS, RATE = 256, 0.02
-WINDOWS_AT_ONCE = 512
+# Windows that follow one another are computed together, as each is the next one's context.
+RUN = 8
 
 
 @dataclass
@@ -31,16 +32,31 @@ class AttentionModel:
     kind: np.ndarray  # class of each subword
     within: np.ndarray  # log probability of each subword in its class
 
-    def mean_of(self, sums: np.ndarray) -> AttentionModel:
-        """The model with the mean weights of learners, from the sum of their ``weighted``."""
-        n, times, rest = sums[0], sums[1:len(self.kind) + 1], sums[len(self.kind) + 1:]
-        w = {}
-        for k, old in self.weights.items():
-            part, rest = rest[:old.size].reshape(old.shape), rest[old.size:]
-            w[k] = (np.where(times[:, None] > 0, part / np.maximum(times, 1)[:, None], old) if k == "subword" else part / n).astype(np.float32)
+    def with_learned(self, means: Means) -> AttentionModel:
+        """The model with the mean weights of all learners; subwords that none has seen keep theirs."""
+        w = {"subword": np.where(means.times[:, None] > 0, means.subword, self.weights["subword"]).astype(np.float32)}
+        ends = np.cumsum([v.size for k, v in self.weights.items() if k != "subword"])
+        for (k, v), end in zip([x for x in self.weights.items() if x[0] != "subword"], ends):
+            w[k] = means.row[end - v.size:end].reshape(v.shape).astype(np.float32)
         return AttentionModel(w, self.kind, self.within)
 
 
+@dataclass
+class Means:
+    """Mean weights of learners: those of a subword by how often each has seen it, the others by windows."""
+
+    seen: float
+    times: np.ndarray
+    subword: np.ndarray  # short numbers while they travel
+    row: np.ndarray
+
+    def joined(self, other: Means) -> Means:
+        times, seen = self.times + other.times, self.seen + other.seen
+        part = (self.times / np.maximum(times, 1))[:, None]
+        return Means(seen, times, self.subword * part + other.subword * (other.times / np.maximum(times, 1))[:, None],
+                     (self.row * self.seen + other.row * other.seen) / seen)
+
+
 def neighbours(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Places in a table (subword, 2 * BUCKETS), one for each neighbour before and after a subword."""
     before = previous(ids, lengths)
@@ -76,49 +92,75 @@ def neighbour_classes(near: np.ndarray, begins_word: np.ndarray, rng: np.random.
     return kind
 
 
-def windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(places, valid) of all windows over rows that lie one after another: the
-    place of each input, and whether it belongs to the window's row."""
+def blocks(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(places, counted, first) of the blocks of rows that lie one after another:
+    the place of each of a block's ``SCORED`` ids, whether it belongs to the
+    row, and whether the row begins there. Empty blocks fill up the last run."""
     per_row = -(-lengths // SCORED)
     row = np.repeat(np.arange(len(lengths)), per_row)
     number = np.arange(len(row)) - np.repeat(np.cumsum(per_row) - per_row, per_row)
-    inside = (number * SCORED - (WINDOW - SCORED))[:, None] + np.arange(WINDOW)
-    valid = (inside >= 0) & (inside < lengths[row][:, None])
-    return np.where(valid, inside + (np.cumsum(lengths) - lengths)[row][:, None], 0), valid
+    inside = (number * SCORED)[:, None] + np.arange(SCORED)
+    counted = inside < lengths[row][:, None]
+    places = np.where(counted, inside + (np.cumsum(lengths) - lengths)[row][:, None], 0)
+    more = -len(row) % RUN
+    return np.pad(places, ((0, more), (0, 0))), np.pad(counted, ((0, more), (0, 0))), np.pad(number == 0, (0, more), constant_values=True)
+
 
+def with_blocks_before(runs: np.ndarray) -> np.ndarray:
+    """The numbers of the blocks of each run, after that of the block before them."""
+    return np.maximum(runs[:, None] * RUN + np.arange(-1, RUN), 0)
 
-# Added to the scores of what may not be seen.
-HIDE = np.float32(-1e9)
-_FUTURE = np.where(np.arange(WINDOW)[None, :] > np.arange(WINDOW - SCORED, WINDOW)[:, None], HIDE, np.float32(0))
+
+# Scores of places lie between -LIMIT and LIMIT, so that their exponentials and sums are ordinary numbers.
+LIMIT = np.float32(40)
+_PAST = (np.arange(WINDOW)[None, :] <= np.arange(WINDOW - SCORED, WINDOW)[:, None]).astype(np.float32)
+# Rows that are multiplied at once: small products stay in the processor's cache.
+ROWS = RUN * SCORED
 
 
 def product(rows: np.ndarray, by: np.ndarray) -> np.ndarray:
-    """``rows @ by`` as one product over all windows, which is faster than one for each."""
-    return (rows.reshape(-1, rows.shape[-1]) @ by).reshape(*rows.shape[:-1], by.shape[1])
+    """``rows @ by`` for any number of runs."""
+    return (rows.reshape(-1, ROWS, rows.shape[-1]) @ np.ascontiguousarray(by)).reshape(*rows.shape[:-1], by.shape[1])
+
 
+def total(rows: np.ndarray) -> np.ndarray:
+    """The sum of all rows, as a product, which is faster than ``sum``."""
+    return np.ones(rows.size // rows.shape[-1], np.float32) @ rows.reshape(-1, rows.shape[-1])
 
-def exponentials(a: np.ndarray) -> np.ndarray:
-    """Turns ``a`` into its exponentials in place; returns their sums over the last axis."""
-    np.exp(a, out=a)
-    return product(a, np.ones((a.shape[-1], 1), np.float32))
 
+def crossed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The sum over all places of each value of ``a`` times each of ``b``."""
+    return (a.reshape(-1, ROWS, a.shape[-1]).transpose(0, 2, 1) @ b.reshape(-1, ROWS, b.shape[-1])).sum(0)
 
-def context(w: dict[str, np.ndarray], inputs: np.ndarray, valid: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The hidden layer at each scored place, last of all that training needs."""
-    x = w["subword"][inputs]
-    x += w["place"]
-    late = np.ascontiguousarray(x[:, -SCORED:])
+
+def summed(a: np.ndarray, width: int) -> np.ndarray:
+    """The sums over the last axis, each ``width`` times: arrays of one shape are the fastest to join."""
+    return product(a, np.ones((a.shape[-1], width), np.float32))
+
+
+def context(w: dict[str, np.ndarray], inputs: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The hidden layer at each scored place, last of all that training needs.
+
+    ``inputs`` are the ids of runs of blocks, each run after the block before it.
+    """
+    own = w["subword"].take(inputs, 0)
+    x = np.empty((len(inputs), RUN, WINDOW, WIDTH), np.float32)
+    np.add(own[:, :-1], w["place"][:-SCORED], out=x[:, :, :-SCORED])
+    np.add(own[:, 1:], w["place"][-SCORED:], out=x[:, :, -SCORED:])
+    x = x.reshape(-1, WINDOW, WIDTH)
+    turned, late = np.ascontiguousarray(x.transpose(0, 2, 1)), np.ascontiguousarray(x[:, -SCORED:])
     q = product(late, w["query"])
-    scores = q @ x.transpose(0, 2, 1)
-    scores += _FUTURE
-    if not valid.all():
-        scores += np.where(valid, np.float32(0), HIDE)[:, None, :]
-    scores -= scores.max(2, keepdims=True)
-    scores /= exponentials(scores)
-    both = np.concatenate([late, scores @ x], 2)
-    hidden = product(both, w["mix"])
+    scores = q @ turned
+    np.clip(scores, -LIMIT, LIMIT, out=scores)
+    np.exp(scores, out=scores)
+    scores *= _PAST
+    scores[first, :, :-SCORED] = 0
+    sums, seen = summed(scores, WIDTH), scores @ x
+    seen /= sums
+    hidden = product(late, w["mix"][:WIDTH])
+    hidden += product(seen, w["mix"][WIDTH:])
     hidden += w["mix_bias"]
-    return x, late, q, scores, both, np.tanh(hidden, out=hidden)
+    return x, turned, late, q, scores, sums, seen, np.tanh(hidden, out=hidden)
 
 
 def by_group(kind: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
@@ -128,52 +170,66 @@ def by_group(kind: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
     return np.argsort(group, kind="stable"), [(k, slice(a, b)) for k, (a, b) in enumerate(zip([0, *ends], ends)) if b > a]
 
 
-def gradients(w: dict[str, np.ndarray], inputs: np.ndarray, valid: np.ndarray, wanted: np.ndarray) -> dict[str, np.ndarray]:
-    """Of the mean loss over the scored places; those of ``subword`` only for the subwords ``seen``."""
-    x, late, q, attention, both, hidden = context(w, inputs, valid)
-    flat = lambda a: a.reshape(-1, a.shape[-1])
-    order, slices = by_group(wanted.ravel())
-    h, kind = flat(hidden)[order], wanted.ravel()[order]
-    counted = valid[:, -SCORED:].reshape(-1, 1)[order]
-    share, place = (counted / counted.sum()).astype(np.float32), np.arange(len(h))
-    d = h @ w["group"]
-    d += w["group_bias"]
-    d *= share / exponentials(d)
-    d[place, kind // GROUP] -= share[:, 0]
-    g = {"group": h.T @ d, "group_bias": d.sum(0)}
-    d_h = d @ w["group"].T
-    d = np.empty((len(h), GROUP), np.float32)
+def class_scores(w: dict[str, np.ndarray], hidden: np.ndarray, slices: list[tuple[int, slice]]) -> tuple[np.ndarray, np.ndarray]:
+    """(scores of all groups, scores of the classes in its own group) of places sorted by group."""
+    group, out = product(hidden, w["group"]), np.empty((len(hidden), GROUP), np.float32)
+    group += w["group_bias"]
     for i, at in slices:
-        np.matmul(h[at], w["out"][i], out=d[at])
-        d[at] += w["out_bias"][i]
-    d *= share / exponentials(d)
-    d[place, kind % GROUP] -= share[:, 0]
-    g |= {"out": np.zeros_like(w["out"]), "out_bias": np.zeros_like(w["out_bias"])}
+        np.matmul(hidden[at], w["out"][i], out=out[at])
+        out[at] += w["out_bias"][i]
+    return group, out
+
+
+def gradients(w: dict[str, np.ndarray], inputs: np.ndarray, first: np.ndarray, wanted: np.ndarray, counted: np.ndarray) -> dict[str, np.ndarray]:
+    """Of the mean loss over the counted places; those of ``subword`` only for the subwords ``seen``."""
+    x, turned, late, q, attention, sums, seen, hidden = context(w, inputs, first)
+    order, slices = by_group(wanted)
+    h, kind, place = hidden.reshape(-1, HIDDEN).take(order, 0), wanted.take(order), np.arange(len(order))
+    group, out = class_scores(w, h, slices)
+    others = np.flatnonzero(~counted.take(order))
+    for d, own in ((group, kind // GROUP), (out, kind % GROUP)):
+        np.exp(d, out=d)
+        d /= summed(d, d.shape[1])
+        d.reshape(-1)[place * d.shape[1] + own] -= 1
+        d[others] = 0
+    g = {"group": crossed(h, group), "group_bias": total(group), "out": np.zeros_like(w["out"]), "out_bias": np.zeros_like(w["out_bias"])}
+    back, d_h = np.ascontiguousarray(w["out"].transpose(0, 2, 1)), np.empty_like(h)
     for i, at in slices:
-        g["out"][i], g["out_bias"][i] = h[at].T @ d[at], d[at].sum(0)
-        d_h[at] += d[at] @ w["out"][i].T
-    d_h *= 1 - h * h
-    d = np.empty_like(d_h)
-    d[order] = d_h
-    g |= {"mix": flat(both).T @ d, "mix_bias": d.sum(0)}
-    d = (d @ w["mix"].T).reshape(both.shape)
-    d_late, d_context = d[..., :WIDTH], np.ascontiguousarray(d[..., WIDTH:])
-    d_scores = d_context @ x.transpose(0, 2, 1)
-    d_scores -= (d_context * both[..., WIDTH:]).sum(2, keepdims=True)
+        np.matmul(h[at].T, out[at], out=g["out"][i])
+        np.matmul(out[at], back[i], out=d_h[at])
+    g["out_bias"][[i for i, _ in slices]] = np.add.reduceat(out, [at.start for _, at in slices])
+    d_h += product(group, w["group"].T)
+    h *= h
+    d_h *= np.subtract(1, h, out=h)
+    place[order] = np.arange(len(order))
+    d = d_h.take(place, 0)
+    g |= {"mix": np.concatenate([crossed(late, d), crossed(seen, d)]), "mix_bias": total(d)}
+    d_late, d_context = product(d, w["mix"][:WIDTH].T).reshape(late.shape), product(d, w["mix"][WIDTH:].T).reshape(late.shape)
+    d_context /= sums
+    d_scores = d_context @ turned
+    d_scores -= summed(d_context * seen, WINDOW)
     d_scores *= attention
     d_q = d_scores @ x
-    g["query"] = flat(late).T @ flat(d_q)
+    g["query"] = crossed(late, d_q)
     d_x = attention.transpose(0, 2, 1) @ d_context
     d_x += d_scores.transpose(0, 2, 1) @ q
-    d_x[:, -SCORED:] += product(d_q, w["query"].T) + d_late
-    if not valid.all():
-        d_x *= valid[:, :, None]
+    d_late += product(d_q, w["query"].T)
+    d_x[:, -SCORED:] += d_late
     g["place"] = d_x.sum(0)
-    ids = inputs.ravel().astype(np.min_scalar_type(len(w["subword"])))  # short numbers are sorted faster
-    order = np.argsort(ids, kind="stable")
-    ids = ids[order]
-    first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
-    return g | {"seen": ids[first].astype(np.int64), "subword": np.add.reduceat(flat(d_x)[order], first, axis=0)}
+    d_x = d_x.reshape(len(inputs), RUN, WINDOW, WIDTH)
+    own = np.zeros((*inputs.shape, WIDTH), np.float32)
+    own[:, :-1] = d_x[:, :, :-SCORED]
+    own[:, 1:] += d_x[:, :, -SCORED:]
+    # Ids are sorted together with their places, as plain numbers.
+    ids = np.sort(inputs.ravel() << 32 | np.arange(inputs.size))
+    at, ids = ids & 0xFFFFFFFF, ids >> 32
+    new = np.append(True, ids[1:] != ids[:-1])
+    rank = np.empty(len(ids), np.int64)
+    rank[at] = np.cumsum(new) - 1
+    into = (rank[:, None] * WIDTH + np.arange(WIDTH)).ravel()
+    g["subword"] = np.bincount(into, own.ravel()).reshape(-1, WIDTH)
+    n = np.count_nonzero(counted)
+    return {k: (v / n).astype(np.float32) for k, v in g.items()} | {"seen": ids[new]}
 
 
 def first_weights(size: int) -> dict[str, np.ndarray]:
@@ -196,8 +252,12 @@ class Learner:
     """Takes Adam steps from a model's weights over the windows of texts."""
 
     def __init__(self, model: AttentionModel):
-        self.w, self.kind = {k: v.copy() for k, v in model.weights.items()}, model.kind
-        self.mean, self.square = ({k: np.zeros_like(v) for k, v in self.w.items()} for _ in range(2))
+        # All weights but those of subwords lie in one row, and each subword's two means side by side.
+        rest = {k: v for k, v in model.weights.items() if k != "subword"}
+        self.row, self.kind, self.w = np.concatenate([v.ravel() for v in rest.values()]), model.kind, {"subword": model.weights["subword"].copy()}
+        for (k, v), end in zip(rest.items(), np.cumsum([v.size for v in rest.values()])):
+            self.w[k] = self.row[end - v.size:end].reshape(v.shape)
+        self.means, self.subword_means = np.zeros((2, self.row.size), np.float32), np.zeros((len(self.kind), 2 * WIDTH), np.float32)
         self.times = np.zeros(len(self.kind))
         self.step = self.seen = 0
         self.rng = np.random.default_rng(2)
@@ -207,35 +267,40 @@ class Learner:
 
         ``progress`` gives the part of all learning that is done, from the windows seen.
         """
-        places, valid = windows(lengths)
+        places, counted, first = blocks(lengths)
         before = previous(ids, lengths)
         self.times += np.bincount(before, minlength=len(self.times)) * passes
+        inputs, wanted, runs = before.take(places), self.kind.take(ids.take(places)), len(places) // RUN
+        wanted, counted, first = (a.reshape(runs, -1) for a in (wanted, counted, first))
         for _ in range(passes):
-            for some in np.array_split(self.rng.permutation(len(places)), -(-len(places) // BATCH_WINDOWS)):
-                g = gradients(self.w, before[places[some]], valid[some], self.kind[ids[places[some][:, -SCORED:]]])
+            for some in np.array_split(self.rng.permutation(runs), -(-runs * RUN // BATCH_WINDOWS)):
+                now = counted[some]
+                g = gradients(self.w, inputs.take(with_blocks_before(some), 0), first[some].ravel(), wanted[some].ravel(), now.ravel())
                 self._move(g, RATE * min(1.0, 2 * (1 - progress(self.seen)) + 0.02))
-                self.seen += len(some)
+                self.seen += np.count_nonzero(now[:, ::SCORED])
 
     def _move(self, g: dict[str, np.ndarray], rate: float) -> None:
         self.step += 1
-        w, seen = self.w, g.pop("seen")
+        w, seen = self.w, g["seen"]
         size = np.float32(rate * np.sqrt(1 - 0.99 ** self.step) / (1 - 0.9 ** self.step))
-        for k, change in g.items():
-            at = seen if k == "subword" else ...
-            mean = self.mean[k][at] * np.float32(0.9) + change * np.float32(0.1)
-            square = self.square[k][at] * np.float32(0.99) + np.square(change) * np.float32(0.01)
-            self.mean[k][at], self.square[k][at] = mean, square
-            w[k][at] -= mean * size / (np.sqrt(square) + np.float32(1e-8))
+
+        def change(mean: np.ndarray, square: np.ndarray, by: np.ndarray) -> np.ndarray:
+            mean += (by - mean) * np.float32(0.1)
+            square += (by * by - square) * np.float32(0.01)
+            return mean * size / (np.sqrt(square) + np.float32(1e-8))
+
+        self.row -= change(*self.means, np.concatenate([g[k].ravel() for k in w if k != "subword"]))
+        means = self.subword_means.take(seen, 0)
+        w["subword"][seen] = w["subword"].take(seen, 0) - change(means[:, :WIDTH], means[:, WIDTH:], g["subword"])
+        self.subword_means[seen] = means
         # Hidden values lie between -1 and 1, so no class's sum can overflow its exponential.
         for k in ("group", "out"):
             w[k] *= np.minimum(1, 70 / np.maximum(np.abs(w[k]).sum(-2, keepdims=True), 1e-6))
             np.clip(w[k + "_bias"], -15, 15, out=w[k + "_bias"])
 
-    def weighted(self) -> np.ndarray:
-        """Windows seen, each subword's count, and all weights times the windows; a
-        subword's own weights times its count, as only tasks that saw it moved them."""
-        parts = [v * self.times[:, None] if k == "subword" else v * self.seen for k, v in self.w.items()]
-        return np.concatenate([[self.seen], self.times, *(x.ravel() for x in parts)]).astype(np.float32)
+    def learned(self) -> Means:
+        subword = np.where(self.times[:, None] > 0, self.w["subword"], 0)
+        return Means(self.seen, self.times.astype(np.float32), subword.astype(np.float16), self.row)
 
 
 def previous(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -247,25 +312,22 @@ def previous(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def score(model: AttentionModel, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(log probability of each id after those before it, that of a word's beginning there)."""
-    places, valid = windows(lengths)
-    before = previous(ids, lengths)
+    places, counted, first = blocks(lengths)
+    before, kinds = previous(ids, lengths).take(places), model.kind.take(ids.take(places))
     chance, begin = np.zeros(len(ids)), np.zeros(len(ids))
     w = model.weights
     # One product gives the sums over all groups and over those that begin words.
     sums = np.stack([np.ones(GROUPS), np.arange(GROUPS) < GROUPS // 2], 1).astype(np.float32)
-    for lo in range(0, len(places), WINDOWS_AT_ONCE):
-        at, ok = places[lo:lo + WINDOWS_AT_ONCE], valid[lo:lo + WINDOWS_AT_ONCE]
-        here = at[:, -SCORED:][ok[:, -SCORED:]]
-        order, slices = by_group(model.kind[ids[here]])
-        here = here[order]
-        hidden, kind = context(w, before[at], ok)[-1][ok[:, -SCORED:]][order], model.kind[ids[here]]
-        group, out = hidden @ w["group"] + w["group_bias"], np.empty((len(here), GROUP), np.float32)
-        for i, some in slices:
-            np.matmul(hidden[some], w["out"][i], out=out[some])
-            out[some] += w["out_bias"][i]
-        place = np.arange(len(here))
-        own = group[place, kind // GROUP] + out[place, kind % GROUP]
-        total = np.log(np.exp(group, out=group) @ sums)
-        chance[here] = own - total[:, 0] - np.log(exponentials(out)[:, 0])
-        begin[here] = total[:, 1] - total[:, 0]
+    for lo in range(0, len(places), BATCH_WINDOWS):
+        some = slice(lo, min(lo + BATCH_WINDOWS, len(places)))
+        inputs = before.take(with_blocks_before(np.arange(lo // RUN, some.stop // RUN)), 0)
+        order, slices = by_group(kinds[some].ravel())
+        group, out = class_scores(w, context(w, inputs, first[some])[-1].reshape(-1, HIDDEN).take(order, 0), slices)
+        kind, place = kinds[some].take(order), np.arange(len(order))
+        own = group.take(place * GROUPS + kind // GROUP) + out.take(place * GROUP + kind % GROUP)
+        both = np.log(product(np.exp(group, out=group), sums))
+        real = counted[some].take(order)
+        here = places[some].take(order)[real]
+        chance[here] = (own - both[:, 0] - np.log(summed(np.exp(out, out=out), 1)[:, 0]))[real]
+        begin[here] = (both[:, 1] - both[:, 0])[real]
     return chance + model.within[ids], begin

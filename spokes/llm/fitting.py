@@ -7,6 +7,7 @@ the next round. Over all rounds each text takes part, whatever their number.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokes.llm.attention import BATCH_WINDOWS, BUCKETS, SCORED, AttentionModel, Learner, class_model, first_weights, neighbours
+from spokes.llm.attention import BATCH_WINDOWS, BUCKETS, SCORED, AttentionModel, Learner, Means, class_model, first_weights, neighbours
 from spokes.llm.spelling import FIRST, Spelling, spelling
 from spokes.llm.words import row_groups, text_bytes
 from spokes.llm.work import staged
@@ -41,7 +42,7 @@ def encode_texts(texts: DataFrame, how: Spelling) -> DataFrame:
         for whole in batches:
             for lo, hi in row_groups(text_bytes(whole.column("text"))[1], GROUP_BYTES):
                 batch = whole.slice(lo, hi - lo)
-                codes, lengths, places, words, others = shared.value.encode(x.as_py() or b"" for x in batch.column("text").cast(pa.binary()))
+                codes, lengths, places, words, others = shared.value.encode(batch.column("text").cast(pa.binary()))
                 learn = batch.column("learn").fill_null(False).to_numpy(zero_copy_only=False)
                 turns = np.where(learn, turn + np.cumsum(learn) - 1, -1)
                 turn += np.count_nonzero(learn)
@@ -85,6 +86,10 @@ def count_neighbours(encoded: DataFrame, size: int) -> np.ndarray:
     return near.reshape(size, 2 * BUCKETS)
 
 
+def joined(a: Means | None, b: Means | None) -> Means | None:
+    return a.joined(b) if a and b else a or b
+
+
 def fit_attention(texts: DataFrame, folder: str) -> AttentionModel:
     """The model of all rows' ``text``, spelled by subwords only."""
     how = spelling(folder)
@@ -112,11 +117,11 @@ def fit_encoded(encoded: DataFrame, begins_word: np.ndarray) -> AttentionModel:
             for ids, lengths in id_groups(batches):
                 learner.learn(ids, lengths, passes, lambda seen: (k + min(1, seen / share)) / rounds)
             if learner.seen:
-                yield pa.RecordBatch.from_arrays([pa.array([learner.weighted().tobytes()], pa.binary())], ["sums"])
+                yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(learner.learned())], pa.binary())], ["means"])
 
-        part = encoded.where(F.col("turn") % rounds == k).select("codes").coalesce(tasks).mapInArrow(learn, "sums binary")
-        sums = part.rdd.map(lambda row: np.frombuffer(row.sums, np.float32)).treeAggregate(0.0, np.add, np.add)
-        if np.ndim(sums):
-            model = model.mean_of(sums)
+        part = encoded.where(F.col("turn") % rounds == k).select("codes").coalesce(tasks).mapInArrow(learn, "means binary")
+        means = part.rdd.map(lambda row: pickle.loads(row.means)).treeAggregate(None, joined, joined)
+        if means:
+            model = model.with_learned(means)
         shared.unpersist()
     return model

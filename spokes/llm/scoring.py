@@ -9,7 +9,6 @@ spelling. Both learn from all training texts.
 from __future__ import annotations
 
 import os
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,14 +20,14 @@ from pyspark.sql import functions as F
 from spokes.llm.attention import score
 from spokes.llm.fitting import encode_texts, fit_encoded
 from spokes.llm.spelling import FIRST, OTHER, spelling
-from spokes.llm.words import row_groups, text_bytes
+from spokes.llm.words import lower_words, row_groups, text_bytes
 from spokes.llm.work import staged
 
 # Words that every task knows the count of; others are joined.
 FREQUENT_WORDS = 100_000
 # How much of a word's probability comes from the word counts.
 WORD_SHARE = 0.5
-COUNTED_AT_ONCE = 250_000
+COUNTED_BYTES = 16 << 20
 GROUP_BYTES = 2 << 20
 
 
@@ -36,17 +35,11 @@ def count_words(texts: DataFrame) -> DataFrame:
     """(word binary, n) over all rows' ``text``, with A-Z as a-z."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def packed() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(list(sums), pa.binary()), pa.array(list(sums.values()), pa.int64())], ["word", "n"])
-
-        sums: Counter = Counter()
         for batch in batches:
-            for text in batch.column("text").cast(pa.binary()):
-                sums.update((text.as_py() or b"").lower().split())
-                if len(sums) > COUNTED_AT_ONCE:
-                    yield packed()
-                    sums.clear()
-        yield packed()
+            text = batch.column("text")
+            for lo, hi in row_groups(text_bytes(text)[1], COUNTED_BYTES):
+                counts = lower_words(text[lo:hi])[0].value_counts()
+                yield pa.RecordBatch.from_arrays([counts.field("values"), counts.field("counts")], ["word", "n"])
 
     return texts.select("text").mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -100,7 +93,7 @@ def score_texts(docs: DataFrame, learn: Column, tokenizer_dir: str | None = None
                 n, other = times[places], places == OTHER
                 own = np.where(other, 0, either(share * n / max(total, 1), spelt))
                 others = batch.column("others")
-                rare = pa.StructArray.from_arrays([others.flatten(), pa.array(spelt[other])], ["word", "spelt"])
+                rare = pa.StructArray.from_arrays([others.flatten(), pa.array(spelt[other].astype(np.float32))], ["word", "spelt"])
                 ends_at = np.append(0, np.cumsum(np.add.reduceat(other, text, dtype=np.int64))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id"), pa.array(np.arange(row, row + len(words))), pa.array(words),
@@ -111,7 +104,7 @@ def score_texts(docs: DataFrame, learn: Column, tokenizer_dir: str | None = None
 
     kind = docs.schema["id"].dataType.simpleString()
     rated = staged(encoded.select("id", "codes", "places", "others").mapInArrow(
-        rate, f"id {kind}, row bigint, n_tokens bigint, n_known bigint, known double, score double, rare array<struct<word:binary,spelt:double>>"),
+        rate, f"id {kind}, row bigint, n_tokens bigint, n_known bigint, known double, score double, rare array<struct<word:binary,spelt:float>>"),
         "text_scores", "zstd")
     times = F.coalesce("n", F.lit(0))
     rare = (rated.select("row", F.inline("rare")).join(counts, "word", "left").groupBy("row")

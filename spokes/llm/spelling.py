@@ -3,16 +3,21 @@ others are spelled out of subwords."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass, field
-from itertools import repeat
+from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from spokes.llm.subwords import Subwords
+from spokes.llm.words import lower_words
 
 # Words with an id of their own at most, and how often each must occur for it.
-OWN_WORDS, LEAST_TIMES = 30_000, 100
+OWN_WORDS, LEAST_TIMES = 100_000, 100
+# Few, as rare letters make those next to them slower to spell.
+SPELT_AT_ONCE = 200
 # Marks the first id of a word in its code.
 FIRST = np.uint32(1 << 31)
 # Places of words outside the list of frequent ones, and of the end of a text, in that list.
@@ -43,24 +48,26 @@ class Spelling:
         codes[first] |= FIRST
         return codes, sizes
 
-    def encode(self, texts: Iterator[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[list[bytes]]]:
+    @cached_property
+    def frequent(self) -> pa.Array:
+        return pa.array(list(self.place), pa.binary())
+
+    def encode(self, texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[list[bytes]]]:
         """Of all texts one after another: (codes, number of codes of each text,
         places of the words and ends, number of those, other words of each text)."""
-        places, other, spelt = [], [], []
-        for text in texts:
-            words = text.lower().split()
-            at = np.fromiter(map(self.place.get, words, repeat(OTHER)), np.uint32, len(words))
-            other.append([words[i] for i in np.flatnonzero(at == OTHER).tolist()])
-            spelt.append(self.spell(other[-1]))
-            places += [at, np.array([END], np.uint32)]
-        counts = np.array([len(x) + 1 for x in places[::2]])
-        place = np.concatenate(places)
+        words, bounds = lower_words(pa.array(texts, pa.binary()).view(pa.string()))
+        at = pc.index_in(words, value_set=self.frequent).fill_null(OTHER - 2).to_numpy() + 2
+        others = words.filter(pa.array(at == OTHER)).to_pylist()
+        ends = np.append(0, np.cumsum(at == OTHER))[bounds].tolist()
+        spelt = [self.spell(others[i:i + SPELT_AT_ONCE]) for i in range(0, max(1, len(others)), SPELT_AT_ONCE)]
+        place = np.insert(at.astype(np.uint32), bounds[1:], END)
         codes, more = np.concatenate([self.codes, *(x[0] for x in spelt)]), np.concatenate([x[1] for x in spelt])
-        sizes, source = self.sizes[place], (np.cumsum(self.sizes) - self.sizes)[place]
-        sizes[place == OTHER], source[place == OTHER] = more, len(self.codes) + np.cumsum(more) - more
-        ends = np.cumsum(sizes)
-        codes = codes[np.repeat(source - (ends - sizes), sizes) + np.arange(ends[-1])]
-        return codes, np.diff(ends[np.cumsum(counts) - 1], prepend=0), place, counts, other
+        sizes, source = self.sizes.take(place), (np.cumsum(self.sizes) - self.sizes).take(place)
+        other = np.flatnonzero(place == OTHER)
+        sizes[other], source[other] = more, len(self.codes) + np.cumsum(more) - more
+        last, counts = np.cumsum(sizes), np.diff(bounds) + 1
+        codes = codes.take(np.repeat(source - (last - sizes), sizes) + np.arange(last[-1]))
+        return codes, np.diff(last[np.cumsum(counts) - 1], prepend=0), place, counts, [others[i:j] for i, j in zip(ends, ends[1:])]
 
 
 def spelling(folder: str, words: list[bytes] = [], times: np.ndarray | None = None) -> Spelling:

@@ -12,6 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 18
 SPACE = np.zeros(256, bool)
@@ -70,6 +71,14 @@ def row_groups(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
         row = end
 
 
+def lower_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """(words of all texts with A-Z as a-z, bounds): text i has the words from bounds[i] to bounds[i + 1]."""
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
+    words = lists.flatten()
+    real = pc.greater(pc.binary_length(words), 0)
+    return words.filter(real).cast(pa.binary()), np.append(0, np.cumsum(real.to_numpy(zero_copy_only=False)))[lists.offsets.to_numpy()]
+
+
 def _cut(data: np.ndarray, at: int, end: int) -> int:
     """The first white space from ``at`` on, or ``end``."""
     while at < end:
